@@ -9,9 +9,9 @@ The work is split in two so that it can be updated incrementally:
 * ``finish_metrics`` joins those measures to the customers rows and derives
   the fields that depend on the analysis time: recency and tenure.
 
-The null ``customer_id`` group is kept in the aggregates so that the latest
-purchase over *all* rows, which fixes the analysis time, comes from the same
-shuffle instead of a second scan of the purchases.
+The null ``customer_id`` group is kept in the aggregates, so stored
+aggregates still know the latest purchase over *all* rows, which fixes the
+analysis time when they are updated incrementally.
 """
 
 from __future__ import annotations
@@ -93,12 +93,21 @@ def combine_aggregates(*parts: DataFrame) -> DataFrame:
 
 
 def analysis_time(aggregates: DataFrame) -> DataFrame:
-    """One row: the latest purchase over all rows plus one day, time of day kept."""
+    """One row: the latest purchase in ``aggregates`` plus one day, time of day kept."""
     return aggregates.agg(
         F.timestamp_add("DAY", F.lit(1), F.max("last_purchase_date")).alias("analysis_time")
     )
 
 
+def purchases_analysis_time(purchases: DataFrame) -> DataFrame:
+    """One row: the latest purchase over all purchases plus one day.
+
+    A global aggregate over one column: partial maxima per task, no shuffle
+    of rows.
+    """
+    return purchases.agg(F.timestamp_add("DAY", F.lit(1), F.max("transaction_date")).alias("analysis_time"))
+
+
 def finish_metrics(customers: DataFrame, aggregates: DataFrame, as_of: DataFrame) -> DataFrame:
     """One metrics row per customers row, repeats kept, with time-dependent fields.
 
@@ -138,7 +147,7 @@ def customer_metrics(customers: DataFrame, purchases: DataFrame, returns: DataFr
     time, which is the latest purchase plus one day.
     """
     aggregates = customer_aggregates(purchases, returns)
-    return finish_metrics(customers, aggregates, analysis_time(aggregates))
+    return finish_metrics(customers, aggregates, purchases_analysis_time(purchases))
 
 
 def refresh_time_fields(metrics: DataFrame, as_of: DataFrame) -> DataFrame:

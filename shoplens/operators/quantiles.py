@@ -16,7 +16,10 @@ all distinct values in a single executor. ``exact_quantiles`` avoids that:
 
 Every step is a DataFrame operation; nothing is collected to the driver. The
 split points and bucket offsets are broadcast, and their size is fixed by the
-number of groups times the number of buckets.
+number of groups times the number of buckets. The table of distinct values is
+read by several branches of the plan, so it is checkpointed once to the
+session's checkpoint folder: the input pipeline runs a single time and a lost
+executor does not force it to run again.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpoint_root
+
 
 def _window(by: list[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
@@ -38,6 +43,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
     buckets: int = 64,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
@@ -54,6 +60,9 @@ def exact_quantiles(
         .groupBy(*by, "_v")
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
     split_probs = [i / buckets for i in range(1, buckets)]
     splits = counts.groupBy(*by).agg(
         F.percentile_approx(F.col("_v").cast("double"), split_probs, 10 * buckets).alias("_splits")
