@@ -108,15 +108,17 @@ def rfm_long(rfm: DataFrame) -> DataFrame:
     return unpivot_features(rfm, {f: f for f in RFM_FEATURES})
 
 
-def rfm_scaled(rfm: DataFrame) -> DataFrame:
+def rfm_scaled(rfm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Log-transform recency, frequency and monetary value, then standardise each.
 
     Monetary values at or below zero become 0.00001 before the logarithm.
     Standardising uses the mean and the population deviation over all rows,
     from one aggregation broadcast as a single row; a zero deviation counts as 1.
+    Columns named in ``keep`` are carried along unchanged.
     """
     logs = rfm.select(
         "customer_id",
+        *keep,
         F.log(F.col("recency").cast("double")).alias("r"),
         F.log(F.col("frequency").cast("double")).alias("f"),
         F.log(
@@ -134,7 +136,7 @@ def rfm_scaled(rfm: DataFrame) -> DataFrame:
         return (F.col(c) - F.col(f"{c}_mean")) / F.when((sd == 0) | sd.isNull(), F.lit(1.0)).otherwise(sd)
 
     return scaled.select(
-        "customer_id", z("r").alias("recency_z"), z("f").alias("frequency_z"), z("m").alias("monetary_z")
+        "customer_id", z("r").alias("recency_z"), z("f").alias("frequency_z"), z("m").alias("monetary_z"), *keep
     )
 
 
