@@ -53,8 +53,9 @@ def sweep(points: DataFrame, ks: Sequence[int], seed: int = 42, n_init: int = 10
     spark = points.sparkSession
     labelled = points
     sse = {}
+    starts = s.best_starts(points, list(ks), seed, n_init)
     for k in ks:
-        centers = s.kmeans_centers(points, k, seed, n_init)
+        centers = s.lloyd_polish(points, starts[k])
         labelled = labelled.withColumn(f"_k{k}", s.nearest_center(centers))
         sse[k] = s.within_cluster_sse(points.withColumn("cluster", s.nearest_center(centers))).first()["sse"]
     label_cols = [f"_k{k}" for k in ks]
