@@ -138,3 +138,9 @@ INGESTED_CTES: tuple[str, ...] = tuple(_sql_ingested(t) for t in TABLES.values()
 def compose_sql(ctes, select: str) -> str:
     """Join common table expressions and a final SELECT into one statement."""
     return "WITH " + ",\n".join(ctes) + "\n" + select
+
+# DuckDB: each ingested table on its own.
+INGESTED_CUSTOMERS_SQL = compose_sql(INGESTED_CTES, "SELECT * FROM customers_in")
+INGESTED_PURCHASES_SQL = compose_sql(INGESTED_CTES, "SELECT * FROM purchases_in")
+INGESTED_RETURNS_SQL = compose_sql(INGESTED_CTES, "SELECT * FROM product_returns_in")
+INGESTED_MARKETING_SPEND_SQL = compose_sql(INGESTED_CTES, "SELECT * FROM marketing_spend_in")
