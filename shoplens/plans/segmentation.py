@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +55,10 @@ def sweep(points: DataFrame, ks: Sequence[int], seed: int = 42, n_init: int = 10
     labelled = points
     sse = {}
     starts = s.best_starts(points, list(ks), seed, n_init)
+    with ThreadPoolExecutor(max_workers=max(1, len(starts))) as pool:
+        polished = dict(zip(ks, pool.map(lambda k: s.lloyd_polish(points, starts[k]), ks)))
     for k in ks:
-        centers = s.lloyd_polish(points, starts[k])
+        centers = polished[k]
         labelled = labelled.withColumn(f"_k{k}", s.nearest_center(centers))
         sse[k] = s.within_cluster_sse(points.withColumn("cluster", s.nearest_center(centers))).first()["sse"]
     label_cols = [f"_k{k}" for k in ks]
