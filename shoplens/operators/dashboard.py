@@ -19,6 +19,7 @@ from shoplens.functions.columns import double_mean, money_sum
 from shoplens.operators.channels import CHANNEL_PERFORMANCE_CTES
 from shoplens.operators.customers import CUSTOMER_METRICS_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
+from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import compose_sql
 
 TIER_PROBS = (0.33, 0.66)
@@ -53,13 +54,16 @@ def value_tiers(metrics: DataFrame, approximate: bool = False, accuracy: int = 1
 
     The cuts are the 0.33 and 0.66 quantiles of net spend over all rows,
     buyers or not; a value equal to a cut takes the lower tier. When any row
-    has a segment, every row keeps its own. Both one-row inputs (cuts and the
-    all-missing flag) are broadcast.
+    has a segment, every row keeps its own. The metrics are read by three
+    branches (cuts, the all-missing flag and the rows themselves), so they are
+    checkpointed once; both one-row results are broadcast.
     """
+    checkpoint_root(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     if approximate:
         cuts = approx_quantiles(metrics, "net_monetary", TIER_PROBS, ["q33", "q66"], accuracy=accuracy)
     else:
-        cuts = exact_quantiles(metrics, "net_monetary", TIER_PROBS, ["q33", "q66"])
+        cuts = exact_quantiles(metrics, "net_monetary", TIER_PROBS, ["q33", "q66"], materialize=False)
     missing = metrics.agg(F.coalesce(F.bool_and(F.col("customer_segment").isNull()), F.lit(True)).alias("_none"))
     net = F.col("net_monetary").cast("double")
     tier = (
@@ -326,12 +330,15 @@ def return_heatmap(rows: DataFrame, max_sizes: int = 10_000) -> DataFrame:
 
     The size tiers are a small domain: they are collected (with a bound) and
     every category row is expanded over them, which fills the cells that have
-    no purchases. Sizes that differ only in case stay separate.
+    no purchases. Sizes that differ only in case stay separate. The cell
+    table (categories x sizes) is checkpointed, so the fact is aggregated once
+    for both the size domain and the matrix.
     """
     both = rows.where(F.col("product_category").isNotNull() & F.col("size_tier").isNotNull())
+    checkpoint_root(rows.sparkSession)
     cells = both.groupBy("product_category", "size_tier").agg(
         (F.count(F.when(F.col("is_returned"), 1)) / F.count(F.lit(1))).alias("return_rate")
-    )
+    ).checkpoint(eager=True)
     sizes = [r[0] for r in cells.select("size_tier").distinct().limit(max_sizes + 1).collect()]
     if len(sizes) > max_sizes:
         raise ValueError(f"more than {max_sizes} size tiers; the heatmap expects a small domain")
