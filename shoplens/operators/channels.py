@@ -132,6 +132,35 @@ def channel_roi(metrics: DataFrame, performance: DataFrame) -> DataFrame:
     )
 
 
+def monthly_cac(marketing_spend: DataFrame, customers: DataFrame) -> DataFrame:
+    """Spend, signups and CAC per exact channel and calendar month.
+
+    Spend is bucketed by the month of ``spend_date`` and signups by the month
+    of ``signup_date``; a channel-month found on one side only gets 0 for the
+    other. CAC is rounded half to even to 2 places and is 0 without signups.
+    """
+    spend = (
+        marketing_spend.where(F.col("channel").isNotNull() & F.col("spend_date").isNotNull())
+        .groupBy("channel", F.trunc("spend_date", "month").alias("month"))
+        .agg(F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(20,2)").alias("spend"))
+    )
+    signups = (
+        customers.where(F.col("acquisition_channel").isNotNull() & F.col("signup_date").isNotNull())
+        .groupBy(F.col("acquisition_channel").alias("channel"), F.trunc("signup_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("signups"))
+    )
+    joined = spend.join(signups, ["channel", "month"], "full")
+    spend_col = F.coalesce(F.col("spend"), F.lit(0).cast("decimal(20,2)"))
+    signup_col = F.coalesce(F.col("signups"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "channel",
+        "month",
+        spend_col.alias("spend"),
+        signup_col.alias("signups"),
+        round_half_even(safe_ratio(spend_col, signup_col), 2).alias("cac"),
+    )
+
+
 def _round_sql(expr: str, places: int) -> str:
     scale = 10**places
     return f"(round_even(({expr}) * {scale}, 0) / {scale})"
@@ -188,3 +217,19 @@ CHANNEL_ROI_CTES: tuple[str, ...] = CUSTOMER_METRICS_CTES + CHANNEL_PERFORMANCE_
 )
 
 CHANNEL_ROI_SQL = compose_sql(CHANNEL_ROI_CTES, "SELECT * FROM channel_roi")
+
+CHANNEL_CAC_BY_MONTH_SQL = compose_sql(
+    INGESTED_CTES
+    + (
+        """s AS (SELECT channel, date_trunc('month', spend_date)::DATE AS month,
+    CAST(coalesce(sum(spend), 0) AS DECIMAL(20,2)) AS spend
+  FROM marketing_spend_in WHERE channel IS NOT NULL AND spend_date IS NOT NULL GROUP BY 1, 2)""",
+        """g AS (SELECT acquisition_channel AS channel, date_trunc('month', signup_date)::DATE AS month,
+    count(*) AS signups
+  FROM customers_in WHERE acquisition_channel IS NOT NULL AND signup_date IS NOT NULL GROUP BY 1, 2)""",
+    ),
+    f"""SELECT coalesce(s.channel, g.channel) AS channel, coalesce(s.month, g.month) AS month,
+       CAST(coalesce(s.spend, 0) AS DECIMAL(20,2)) AS spend, CAST(coalesce(g.signups, 0) AS BIGINT) AS signups,
+       {_round_sql(_guarded('coalesce(s.spend, 0)', 'coalesce(g.signups, 0)'), 2)} AS cac
+FROM s FULL OUTER JOIN g ON s.channel = g.channel AND s.month = g.month""",
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
@@ -53,6 +53,35 @@ def return_hotspots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     return cells.select("*", F.row_number().over(order).alias("rank")).crossJoin(F.broadcast(overall))
 
 
+# Discount bands, as (label, lower bound inclusive, upper bound exclusive) in percent.
+DISCOUNT_BANDS = (("none", 0, 0.005), ("1-19", 0.005, 20), ("20-39", 20, 40), ("40-100", 40, 100.005))
+
+
+def discount_band(col):
+    """Band of a discount in percent; 'invalid' outside 0-100 and 'unknown' when null."""
+    expr = F.when(col.isNull(), F.lit("unknown"))
+    for label, lo, hi in DISCOUNT_BANDS:
+        expr = expr.when((col >= F.lit(lo)) & (col < F.lit(hi)), F.lit(label))
+    return expr.otherwise(F.lit("invalid"))
+
+
+def returns_by_discount_band(purchases: DataFrame, returns: DataFrame) -> DataFrame:
+    """Purchases, returned purchases and return rate per discount band and exact sales channel.
+
+    A purchase is returned when any return names its transaction_id; rows with
+    a null sales channel are kept under a null channel.
+    """
+    flagged = returned_flag(purchases, returns)
+    return (
+        flagged.groupBy(discount_band(F.col("discount_percent")).alias("discount_band"), "sales_channel")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.count(F.when(F.col("is_returned"), 1)).alias("returned"),
+        )
+        .withColumn("return_rate", F.col("returned") / F.col("purchases"))
+    )
+
+
 def model_rows(purchases: DataFrame, returns: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per purchase and matching customers row, with the channel and the returned label."""
     channels = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "acquisition_channel")
@@ -232,3 +261,15 @@ RETURN_HOTSPOTS_SQL = compose_sql(
        (SELECT (count(*) FILTER (WHERE is_returned))::DOUBLE / count(*) FROM flagged) AS overall_return_rate
 FROM cells""",
 )
+
+RETURNS_BY_DISCOUNT_BAND_SQL = compose_sql(
+    INGESTED_CTES
+    + (
+        """flagged AS (SELECT p.*, p.transaction_id IN (SELECT transaction_id FROM product_returns_in
+      WHERE transaction_id IS NOT NULL) AS is_returned FROM purchases_in p)""",
+    ),
+    """SELECT CASE WHEN discount_percent IS NULL THEN 'unknown' WHEN discount_percent >= 0 AND discount_percent < 0.005 THEN 'none' WHEN discount_percent >= 0.005 AND discount_percent < 20 THEN '1-19' WHEN discount_percent >= 20 AND discount_percent < 40 THEN '20-39' WHEN discount_percent >= 40 AND discount_percent < 100.005 THEN '40-100' ELSE 'invalid' END AS discount_band,
+       sales_channel, count(*) AS purchases, count(*) FILTER (WHERE is_returned) AS returned,
+       (count(*) FILTER (WHERE is_returned))::DOUBLE / count(*) AS return_rate
+FROM flagged GROUP BY 1, 2""",
+)

@@ -10,7 +10,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators import dashboard as d
 from shoplens.operators.customers import customer_metrics

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators.channels import channel_performance, channel_roi
+from shoplens.operators.channels import channel_performance, channel_roi, monthly_cac
 from shoplens.operators.customers import customer_metrics, rfm_table
 from shoplens.plans.tables import write_table
 from shoplens.sources.ingest import load_table
@@ -52,3 +52,8 @@ def run_channel_roi(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_rfm_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and net monetary value of every buying customer."""
     return rfm_table(compute_customer_metrics(spark, source_dir))
+
+
+def run_channel_cac_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acquisition cost per channel and calendar month, to see whether CAC drifts."""
+    return monthly_cac(load_table(spark, source_dir, "marketing_spend"), load_table(spark, source_dir, "customers"))

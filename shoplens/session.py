@@ -11,7 +11,6 @@ machine-local folder would not survive the loss of that machine.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,11 +46,6 @@ def table_path(spark: SparkSession, name: str, output_dir: str | None = None) ->
     return f"{base}/{name}"
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder for the intermediate files of one run."""
-    return f"{checkpoint_root(spark)}/shoplens-runs/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system object and ``Path`` for ``path``."""
     jvm = spark.sparkContext._jvm

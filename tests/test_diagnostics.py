@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import diagnostics as dg
@@ -58,3 +57,8 @@ def test_tree_finds_a_planted_hotspot(spark, small_dir):
     assert report["accuracy"]["support"] == report["0"]["support"] + report["1"]["support"]
     rules = jobs.run_return_tree_rules(spark, small_dir).collect()
     assert 0 < len(rules) <= 20
+
+
+def test_returns_by_discount_band_matches_sql(spark, sf_dir, odd_dir):
+    assert_matches_sql(jobs.run_returns_by_discount_band(spark, sf_dir), dg.RETURNS_BY_DISCOUNT_BAND_SQL, sf_dir)
+    assert_matches_sql(jobs.run_returns_by_discount_band(spark, odd_dir), dg.RETURNS_BY_DISCOUNT_BAND_SQL, odd_dir)

@@ -3,7 +3,6 @@ from collections import Counter
 
 import pytest
 
-from shoplens.operators.customers import CUSTOMER_METRICS_SQL
 from shoplens.plans import incremental, ingestion
 from shoplens.plans.metrics import compute_customer_metrics
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql, ingest, load_table

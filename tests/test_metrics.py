@@ -30,3 +30,11 @@ def test_channel_roi_matches_sql(spark, sf_dir, odd_dir):
 
 def test_rfm_table_matches_sql(spark, sf_dir):
     assert_matches_sql(run_rfm_table(spark, sf_dir), RFM_TABLE_SQL, sf_dir)
+
+
+def test_channel_cac_by_month_matches_sql(spark, sf_dir, odd_dir):
+    from shoplens.operators.channels import CHANNEL_CAC_BY_MONTH_SQL
+    from shoplens.plans.metrics import run_channel_cac_by_month
+
+    assert_matches_sql(run_channel_cac_by_month(spark, sf_dir), CHANNEL_CAC_BY_MONTH_SQL, sf_dir)
+    assert_matches_sql(run_channel_cac_by_month(spark, odd_dir), CHANNEL_CAC_BY_MONTH_SQL, odd_dir)

@@ -2,7 +2,6 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.channels import channel_performance
@@ -10,8 +9,6 @@ from shoplens.operators.customers import customer_metrics
 from shoplens.sources.ingest import load_table
 from shoplens.streaming import jobs
 
-from .oracle import assert_matches_sql
-
 
 def _rows(df):
     return Counter(tuple(r) for r in df.collect())
