@@ -60,6 +60,12 @@ def double_mean(col: Column) -> Column:
     return F.sum(col).cast("double") / F.count(col)
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal from a date or datetime, independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.to_timestamp_ntz(F.lit(text))
+
+
 def money_sum(col: Column, precision: int = 20) -> Column:
     """Sum of a money column as ``decimal(precision, 2)``; 0.00 when there is nothing to sum."""
     return F.coalesce(F.sum(col), F.lit(0)).cast(f"decimal({precision},2)")

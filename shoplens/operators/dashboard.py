@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import double_mean, money_sum
+from shoplens.functions.columns import double_mean, money_sum, wall_clock
 from shoplens.operators.channels import CHANNEL_PERFORMANCE_CTES
 from shoplens.operators.customers import CUSTOMER_METRICS_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
@@ -160,9 +160,9 @@ def _day_range(column: str, start: dt.date | None, end: dt.date | None):
     c = F.col(column)
     cond = c.isNotNull()
     if start is not None:
-        cond = cond & (c >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (c >= wall_clock(start))
     if end is not None:
-        cond = cond & (c < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+        cond = cond & (c < wall_clock(end + dt.timedelta(days=1)))
     return cond
 
 

@@ -22,6 +22,7 @@ from shoplens.operators.customers import (
     finish_metrics,
     refresh_time_fields,
 )
+from shoplens.functions.columns import wall_clock
 from shoplens.plans.metrics import metrics_inputs
 from shoplens.session import move_folder, remove_own_folder, table_path
 
@@ -55,7 +56,7 @@ def run_customer_metrics_merge(
     customers, purchases, returns = metrics_inputs(spark, source_dir)
     base = output_dir or table_path(spark, "customer_metrics_merge")
     state_path, table = f"{base}/aggregates", f"{base}/customer_metrics"
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = wall_clock(cutoff)
 
     first = customer_aggregates(purchases.where(F.col("transaction_date") < cut), returns)
     first.write.mode("overwrite").parquet(state_path)
