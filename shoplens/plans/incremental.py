@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import wall_clock
 from shoplens.operators.customers import (
     METRIC_COLUMNS,
     analysis_time,
@@ -22,7 +23,6 @@ from shoplens.operators.customers import (
     finish_metrics,
     refresh_time_fields,
 )
-from shoplens.functions.columns import wall_clock
 from shoplens.plans.metrics import metrics_inputs
 from shoplens.session import move_folder, remove_own_folder, table_path
 
@@ -51,7 +51,8 @@ def run_customer_metrics_merge(
 ) -> DataFrame:
     """Build customer metrics from purchases before ``cutoff``, then upsert the later ones in place.
 
-    Returns that all-at-once recomputation would give, as the written table.
+    The merged table, which equals a recomputation over all purchases, is
+    written in place of the first one and returned.
     """
     customers, purchases, returns = metrics_inputs(spark, source_dir)
     base = output_dir or table_path(spark, "customer_metrics_merge")

@@ -79,3 +79,12 @@ def test_sweep_scores_are_in_range(spark, small_dir):
     out = jobs.run_kmeans_sweep(spark, small_dir, ks=[2, 3], n_init=2).collect()
     assert [r["k"] for r in out] == [2, 3]
     assert all(r["sse"] >= 0 and -1 <= r["silhouette"] <= 1 for r in out)
+
+
+def test_polish_refills_an_empty_cluster(spark):
+    # Made-up points: two tight groups and an outlier; the third start is far from every point.
+    pts = [(0.0, 0.0, 0.0), (0.1, 0.0, 0.0), (5.0, 5.0, 5.0), (5.1, 5.0, 5.0), (9.0, 0.0, 0.0)]
+    df = spark.createDataFrame(pts, "recency_z double, frequency_z double, monetary_z double")
+    centers = s.lloyd_polish(df, [(0.0, 0.0, 0.0), (5.0, 5.0, 5.0), (100.0, 100.0, 100.0)])
+    labels = [r[0] for r in df.select(s.nearest_center(centers)).collect()]
+    assert len(set(labels)) == 3
