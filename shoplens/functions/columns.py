@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
@@ -66,6 +66,16 @@ def wall_clock(value) -> Column:
     return F.to_timestamp_ntz(F.lit(text))
 
 
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row aggregate as a scalar subquery column.
+
+    The aggregate runs once (the optimizer merges sibling scalar subqueries
+    over the same input) and its values are attached to every row without a
+    join.
+    """
+    return {c: one_row.select(c).scalar() for c in one_row.columns}
+
+
 def money_sum(col: Column, precision: int = 20) -> Column:
     """Sum of a money column as ``decimal(precision, 2)``; 0.00 when there is nothing to sum."""
     return F.coalesce(F.sum(col), F.lit(0)).cast(f"decimal({precision},2)")

@@ -1,8 +1,10 @@
 """Marketing channel economics: acquisition cost, conversion rates and return on spend.
 
-Channel tables are tiny (one row per channel name), so joins against them use
-broadcast hints; the inputs they are built from are aggregated first, with
-map-side partial aggregation, and never shuffled row by row.
+Channel tables hold one row per channel name. Their inputs are aggregated
+first, with map-side partial aggregation, and never shuffled row by row;
+joins against them carry no broadcast hint, because the number of channel
+names is a property of the data, and the planner's size check (and adaptive
+execution's runtime statistics) broadcast them when they are small.
 """
 
 from __future__ import annotations
@@ -117,7 +119,7 @@ def channel_roi(metrics: DataFrame, performance: DataFrame) -> DataFrame:
         )
     )
     costs = performance.select("channel", "total_spend", "cac")
-    joined = value.join(F.broadcast(costs), "channel")
+    joined = value.join(costs, "channel")
     return joined.select(
         "channel",
         "customer_count",

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import elapsed_days
+from shoplens.functions.columns import elapsed_days, scalars
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 from shoplens.sources.schemas import CUSTOMERS
 
@@ -111,10 +111,10 @@ def purchases_analysis_time(purchases: DataFrame) -> DataFrame:
 def finish_metrics(customers: DataFrame, aggregates: DataFrame, as_of: DataFrame) -> DataFrame:
     """One metrics row per customers row, repeats kept, with time-dependent fields.
 
-    ``as_of`` is a one-row table, so broadcasting it is bounded.
+    ``as_of`` is a one-row table; its value is attached as a scalar subquery.
     """
     known = aggregates.where(F.col("customer_id").isNotNull())
-    joined = customers.join(known, "customer_id", "left").crossJoin(F.broadcast(as_of))
+    joined = customers.join(known, "customer_id", "left").withColumn("analysis_time", scalars(as_of)["analysis_time"])
     zero_money = F.lit(0).cast("decimal(20,2)")
     gross = F.coalesce(F.col("gross_monetary"), zero_money)
     refunded = F.coalesce(F.col("total_refunded"), zero_money)
@@ -152,7 +152,7 @@ def customer_metrics(customers: DataFrame, purchases: DataFrame, returns: DataFr
 
 def refresh_time_fields(metrics: DataFrame, as_of: DataFrame) -> DataFrame:
     """Recompute recency and tenure of stored metrics rows for a new analysis time."""
-    joined = metrics.drop("recency", "tenure_days").crossJoin(F.broadcast(as_of))
+    joined = metrics.drop("recency", "tenure_days").withColumn("analysis_time", scalars(as_of)["analysis_time"])
     return joined.select(
         *[c for c in METRIC_COLUMNS if c not in ("recency", "tenure_days")],
         elapsed_days(F.col("last_purchase_date"), F.col("analysis_time")).alias("recency"),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import double_mean, money_sum, wall_clock
+from shoplens.functions.columns import double_mean, money_sum, scalars, wall_clock
 from shoplens.operators.channels import CHANNEL_PERFORMANCE_CTES
 from shoplens.operators.customers import CUSTOMER_METRICS_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
@@ -56,7 +56,7 @@ def value_tiers(metrics: DataFrame, approximate: bool = False, accuracy: int = 1
     buyers or not; a value equal to a cut takes the lower tier. When any row
     has a segment, every row keeps its own. The metrics are read by three
     branches (cuts, the all-missing flag and the rows themselves), so they are
-    checkpointed once; both one-row results are broadcast.
+    checkpointed once; the cuts and the flag are attached as scalar subqueries.
     """
     checkpoint_root(metrics.sparkSession)
     metrics = metrics.checkpoint(eager=True)
@@ -65,16 +65,17 @@ def value_tiers(metrics: DataFrame, approximate: bool = False, accuracy: int = 1
     else:
         cuts = exact_quantiles(metrics, "net_monetary", TIER_PROBS, ["q33", "q66"], materialize=False)
     missing = metrics.agg(F.coalesce(F.bool_and(F.col("customer_segment").isNull()), F.lit(True)).alias("_none"))
+    cut = scalars(cuts)
+    joined = metrics.withColumn("q33", cut["q33"]).withColumn("q66", cut["q66"])
     net = F.col("net_monetary").cast("double")
     tier = (
         F.when(net <= F.col("q33"), F.lit("Low Value"))
         .when(net <= F.col("q66"), F.lit("Medium Value"))
         .otherwise(F.lit("High Value"))
     )
-    joined = metrics.crossJoin(F.broadcast(cuts.crossJoin(missing)))
     return joined.withColumn(
-        "customer_segment", F.when(F.col("_none"), tier).otherwise(F.col("customer_segment"))
-    ).drop("_none")
+        "customer_segment", F.when(scalars(missing)["_none"], tier).otherwise(F.col("customer_segment"))
+    )
 
 
 def value_tier_report(metrics: DataFrame, approximate: bool = False) -> DataFrame:
@@ -254,17 +255,15 @@ def return_reasons(rows: DataFrame) -> DataFrame:
     """Returned rows per exact return reason, with each reason's share of them.
 
     Free-text reasons make this domain grow with the data, so the total comes
-    from a one-row aggregate that is broadcast, not from an unpartitioned window.
+    from a scalar subquery, not from an unpartitioned window.
     """
     counts = (
         rows.where(F.col("is_returned") & F.col("return_reason").isNotNull())
         .groupBy("return_reason")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    total = counts.agg(F.sum("count").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "return_reason", "count", (F.col("count") / F.col("_total")).alias("share")
-    )
+    total = scalars(counts.agg(F.sum("count").alias("_total")))["_total"]
+    return counts.select("return_reason", "count", (F.col("count") / total).alias("share"))
 
 
 def _gap_free_trend(rows: DataFrame, period: F.Column, step: str, label: str, to_label) -> DataFrame:
@@ -307,7 +306,7 @@ def ltv_cac_matrix(
         double_mean(F.col("net_monetary")).alias("avg_ltv"),
         F.count(F.lit(1)).alias("customer_count"),
     )
-    return cells.join(F.broadcast(performance.select("channel", "cac")), "channel").select(
+    return cells.join(performance.select("channel", "cac"), "channel").select(
         "customer_segment", "channel", "avg_ltv", "cac", "customer_count"
     )
 
@@ -385,7 +384,12 @@ def blended_unit_economics(
     r = returns.where(F.col("transaction_id").isNotNull()).select("transaction_id", F.lit(True).alias("_matched"))
     lines = purchases.select("transaction_id").join(r, "transaction_id", "left")
     rate = lines.agg((F.count(F.col("_matched")) / F.count(F.lit(1))).alias("return_rate"))
-    row = spend.crossJoin(count).crossJoin(ltv).crossJoin(rate)
+    row = spend.select(
+        "total_spend",
+        scalars(count)["customer_count"].alias("customer_count"),
+        scalars(ltv)["avg_ltv"].alias("avg_ltv"),
+        scalars(rate)["return_rate"].alias("return_rate"),
+    )
     blended = F.when(F.col("customer_count") > 0, F.col("total_spend").cast("double") / F.col("customer_count"))
     row = row.select("total_spend", "customer_count", blended.alias("blended_cac"), "avg_ltv", "return_rate")
     row = row.withColumn(
@@ -430,7 +434,7 @@ def bi_dashboard_export(
     )
     dim = geo.join(rfm, "customer_id")
     costs = performance.select(F.col("channel").alias("acquisition_channel"), "cac", "cpa")
-    out = lines.join(dim, "customer_id", "left").join(F.broadcast(costs), "acquisition_channel", "left")
+    out = lines.join(dim, "customer_id", "left").join(costs, "acquisition_channel", "left")
     return out.select(
         *purchases.columns,
         "return_date",

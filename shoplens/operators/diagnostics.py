@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import scalars
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 CATEGORICAL = ("product_category", "size_tier", "acquisition_channel")
@@ -50,7 +51,9 @@ def return_hotspots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
         .withColumn("return_rate", F.col("returned_count") / F.col("total_transactions"))
     )
     order = Window.partitionBy(F.lit(0)).orderBy(F.desc("return_rate"), "product_category", "size_tier")
-    return cells.select("*", F.row_number().over(order).alias("rank")).crossJoin(F.broadcast(overall))
+    return cells.select(
+        "*", F.row_number().over(order).alias("rank"), scalars(overall)["overall_return_rate"].alias("overall_return_rate")
+    )
 
 
 # Discount bands, as (label, lower bound inclusive, upper bound exclusive) in percent.
@@ -158,13 +161,14 @@ def encode_features(split_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     )
     levels = encoding_levels(train)
     names = ["discount_z"] + [f"{c}_{v}" for c, v in levels]
-    sd = F.when((F.col("_sd") == 0) | F.col("_sd").isNull(), F.lit(1.0)).otherwise(F.col("_sd"))
-    discount_z = (F.col("discount_percent").cast("double") - F.col("_m")) / sd
+    stat = scalars(stats)
+    sd = F.when((stat["_sd"] == 0) | stat["_sd"].isNull(), F.lit(1.0)).otherwise(stat["_sd"])
+    discount_z = (F.col("discount_percent").cast("double") - stat["_m"]) / sd
     onehot = [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, v in levels]
-    encoded = split_rows.crossJoin(F.broadcast(stats)).select(
+    encoded = split_rows.select(
         "*", F.array(discount_z, *onehot).alias("features"), F.array(*[F.lit(n) for n in names]).alias("feature_names")
     )
-    return encoded.drop("_m", "_sd"), names
+    return encoded, names
 
 
 def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
@@ -174,10 +178,8 @@ def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
 
     train = encoded.where(F.col("split") == "train")
     per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("_n_label"))
-    total = train.agg(F.count(F.lit(1)).alias("_n_all"))
-    weights = per_label.crossJoin(F.broadcast(total)).select(
-        "label", (F.col("_n_all") / (F.lit(2.0) * F.col("_n_label"))).alias("weight")
-    )
+    total = scalars(train.agg(F.count(F.lit(1)).alias("_n_all")))["_n_all"]
+    weights = per_label.select("label", (total / (F.lit(2.0) * F.col("_n_label"))).alias("weight"))
     data = train.join(F.broadcast(weights), "label").select(
         F.col("label").cast("double").alias("label"),
         "weight",

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import scalars
 from shoplens.operators.customers import RFM_TABLE_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
@@ -33,7 +34,7 @@ def frequency_table(df: DataFrame, column: str) -> DataFrame:
     above = Window.partitionBy(F.lit(0)).orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = levels.select("count", F.coalesce(F.sum("_values").over(above), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("count").orderBy(column)
-    ranked = counts.join(F.broadcast(offsets), "count").select(
+    ranked = counts.join(offsets, "count").select(
         column, "count", (F.col("_offset") + F.row_number().over(within)).cast("int").alias("rank")
     )
     return ranked
@@ -57,7 +58,7 @@ def box_statistics(purchases: DataFrame, approximate: bool = False) -> DataFrame
         (F.col("q1") - F.lit(1.5) * F.col("iqr")).alias("_lo"),
         (F.col("q3") + F.lit(1.5) * F.col("iqr")).alias("_hi"),
     )
-    joined = values.join(F.broadcast(fences), "sales_channel")
+    joined = values.join(fences, "sales_channel")
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     stats = joined.groupBy("sales_channel", "q1", "median", "q3", "iqr").agg(
         F.count(F.lit(1)).alias("n"),
@@ -113,7 +114,7 @@ def rfm_scaled(rfm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Monetary values at or below zero become 0.00001 before the logarithm.
     Standardising uses the mean and the population deviation over all rows,
-    from one aggregation broadcast as a single row; a zero deviation counts as 1.
+    from one aggregation attached as scalar subqueries; a zero deviation counts as 1.
     Columns named in ``keep`` are carried along unchanged.
     """
     logs = rfm.select(
@@ -129,13 +130,13 @@ def rfm_scaled(rfm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[F.avg(c).alias(f"{c}_mean") for c in "rfm"],
         *[F.stddev_pop(c).alias(f"{c}_sd") for c in "rfm"],
     )
-    scaled = logs.crossJoin(F.broadcast(stats))
+    stat = scalars(stats)
 
     def z(c: str):
-        sd = F.col(f"{c}_sd")
-        return (F.col(c) - F.col(f"{c}_mean")) / F.when((sd == 0) | sd.isNull(), F.lit(1.0)).otherwise(sd)
+        sd = stat[f"{c}_sd"]
+        return (F.col(c) - stat[f"{c}_mean"]) / F.when((sd == 0) | sd.isNull(), F.lit(1.0)).otherwise(sd)
 
-    return scaled.select(
+    return logs.select(
         "customer_id", z("r").alias("recency_z"), z("f").alias("frequency_z"), z("m").alias("monetary_z"), *keep
     )
 

@@ -14,9 +14,10 @@ all distinct values in a single executor. ``exact_quantiles`` avoids that:
 5. The values at ranks floor(p(n-1)) and ceil(p(n-1)) are interpolated
    linearly, as NumPy and SQL ``quantile_cont`` do.
 
-Every step is a DataFrame operation; nothing is collected to the driver. The
-split points and bucket offsets are broadcast, and their size is fixed by the
-number of groups times the number of buckets. The table of distinct values is
+Every step is a DataFrame operation; nothing is collected to the driver.
+Without grouping columns the split points and rank targets are a few rows and
+are broadcast; with groups their size follows the number of groups, so the
+planner's size check decides. The table of distinct values is
 read by several branches of the plan, so it is checkpointed once to the
 session's checkpoint folder: the input pipeline runs a single time and a lost
 executor does not force it to run again.
@@ -68,9 +69,9 @@ def exact_quantiles(
         F.percentile_approx(F.col("_v").cast("double"), split_probs, 10 * buckets).alias("_splits")
     )
     if by:
-        bucketed = counts.join(F.broadcast(splits), by)
+        bucketed = counts.join(splits, by)
     else:
-        bucketed = counts.crossJoin(F.broadcast(splits))
+        bucketed = counts.withColumn("_splits", splits.select("_splits").scalar())
     bucketed = bucketed.select(
         *by,
         "_v",
@@ -104,10 +105,13 @@ def exact_quantiles(
         .where((F.col("_off") <= F.col("_k")) & (F.col("_k") < F.col("_off") + F.col("_bcnt")))
     )
     keys = by + ["_b"]
-    needed = bucketed.join(F.broadcast(targets.select(*keys).distinct()), keys, "left_semi")
+    # Without groups the targets are at most 2 rows per probability; with groups
+    # their size follows the number of groups, so the planner decides.
+    small = F.broadcast if not by else (lambda df: df)
+    needed = bucketed.join(small(targets.select(*keys).distinct()), keys, "left_semi")
     within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = needed.withColumn("_cum", F.sum("_cnt").over(within))
-    hits = ranked.join(F.broadcast(targets), keys).where(
+    hits = ranked.join(small(targets), keys).where(
         (F.col("_off") + F.col("_cum") - F.col("_cnt") <= F.col("_k")) & (F.col("_k") < F.col("_off") + F.col("_cum"))
     )
     per_prob = hits.groupBy(*by, "_i").agg(
