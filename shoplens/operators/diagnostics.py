@@ -12,10 +12,12 @@ from __future__ import annotations
 import math
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import scalars
+from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 CATEGORICAL = ("product_category", "size_tier", "acquisition_channel")
@@ -108,7 +110,10 @@ def stratified_split(rows: DataFrame, label: str = "label", fraction: float = 0.
     """Add ``split`` ('train' or 'test'): an exact, seeded, label-stratified split."""
     cols = [c for c in rows.columns]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
+    # The hashed rows feed the bucket counts and both halves of the split, so
+    # they are computed once and checkpointed to the shared folder.
+    checkpoint_root(rows.sparkSession)
+    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS)).checkpoint(eager=True)
     per_bucket = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     label_counts = {r[label]: r["n"] for r in per_bucket.groupBy(label).agg(F.sum("_n").alias("n")).collect()}
     quota = test_allocation(label_counts, fraction)
@@ -188,7 +193,11 @@ def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
     tree = DecisionTreeClassifier(
         maxDepth=max_depth, impurity="gini", seed=seed, labelCol="label", featuresCol="vec", weightCol="weight"
     )
-    return tree.fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return tree.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model, encoded: DataFrame) -> DataFrame:
