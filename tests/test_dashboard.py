@@ -5,7 +5,7 @@ import pytest
 from shoplens.operators import dashboard as d
 from shoplens.plans import dashboard as jobs
 
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 CASES = [
     (jobs.run_value_tiers, d.VALUE_TIERS_SQL),

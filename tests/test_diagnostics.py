@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import diagnostics as dg
 from shoplens.plans import diagnostics as jobs
 
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 
 def test_hotspots_match_sql(spark, sf_dir, odd_dir):

@@ -8,7 +8,7 @@ from shoplens.plans.metrics import compute_customer_metrics
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql, ingest, load_table
 from shoplens.sources.schemas import TABLES
 
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 
 def _rows(df):

@@ -7,7 +7,7 @@ from shoplens.plans.metrics import (
     run_rfm_table,
 )
 
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 
 def test_customer_metrics_matches_sql(spark, sf_dir):

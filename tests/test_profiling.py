@@ -4,7 +4,7 @@ import pytest
 from shoplens.operators import profiling as p
 from shoplens.plans import profiling as jobs
 
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 CASES = [
     (jobs.run_signups_by_channel, p.SIGNUPS_BY_CHANNEL_SQL, 1e-9),

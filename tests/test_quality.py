@@ -4,7 +4,7 @@ from shoplens.operators import quality as q
 from shoplens.plans import quality as jobs
 from shoplens.sources.ingest import ingest
 
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 CASES = [
     (jobs.run_duplicate_keys, q.DUPLICATE_KEYS_SQL),
