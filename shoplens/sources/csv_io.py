@@ -43,19 +43,38 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path)
 
 
+def typed_value(name: str, dtype: str):
+    """Text column ``name`` as ``dtype``; a value that does not fit the type becomes null.
+
+    Timestamps and dates are ISO text and are parsed without any time zone.
+    """
+    return F.col(name).try_cast(dtype)
+
+
 def read_csv_table(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
     """Read a headed CSV folder, bind columns by name and cast them to ``table``'s declared types."""
     raw = read_csv_strings(spark, path)
     missing = [c for c in table.column_names if c not in raw.columns]
     if missing:
         raise ValueError(f"{table.name}: required columns missing from {path}: {missing}")
-    cols = []
-    for c in table.columns:
-        if c.dtype == "timestamp_ntz":
-            value = F.to_timestamp_ntz(F.col(c.name), F.lit(TIMESTAMP_FORMAT))
-        elif c.dtype == "date":
-            value = F.to_date(F.col(c.name), "yyyy-MM-dd")
-        else:
-            value = F.col(c.name).cast(c.dtype)
-        cols.append(value.alias(c.name))
-    return raw.select(*cols)
+    return raw.select(*[typed_value(c.name, c.dtype).alias(c.name) for c in table.columns])
+
+
+def type_violations(raw: DataFrame, table: TableSpec) -> DataFrame:
+    """Per declared column: text values that do not fit the declared type (one aggregation)."""
+    checks = [
+        (c.name, c.dtype, F.count(F.when(F.col(c.name).isNotNull() & typed_value(c.name, c.dtype).isNull(), 1)))
+        for c in table.columns
+        if c.dtype != "string"
+    ]
+    counted = raw.agg(*[expr.alias(f"_c{i}") for i, (_, _, expr) in enumerate(checks)])
+    rows = [
+        F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(dtype).alias("declared_type"),
+            F.col(f"_c{i}").cast("bigint").alias("violations"),
+        )
+        for i, (name, dtype, _) in enumerate(checks)
+    ]
+    return counted.select(F.inline(F.array(*rows)))

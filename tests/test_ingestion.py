@@ -87,3 +87,23 @@ def test_nightly_transform_writes_both_tables(spark, small_dir, tmp_path):
 def test_merge_equals_full_recompute(spark, odd_dir, tmp_path, cutoff):
     merged = incremental.run_customer_metrics_merge(spark, odd_dir, cutoff, output_dir=str(tmp_path))
     assert _rows(merged) == _rows(compute_customer_metrics(spark, odd_dir))
+
+
+def test_csv_values_that_do_not_fit_become_null_and_are_counted(spark, tmp_path):
+    from shoplens.sources.csv_io import read_csv_strings, read_csv_table, type_violations
+    from shoplens.sources.schemas import spec
+
+    # Made-up CSV with a malformed quantity, price and timestamp.
+    path = tmp_path / "bad"
+    path.mkdir()
+    (path / "part.csv").write_text(
+        "transaction_id,customer_id,transaction_date,product_category,size_tier,quantity,price_per_unit,"
+        "discount_percent,sales_channel,total_amount\n"
+        "T1,C1,2024-01-02 03:04:05.000000,Apparel,M,two,1x.5,0.00,Online,10.00\n"
+        "T2,C2,not a time,Apparel,M,2,5.00,0.00,Online,10.00\n"
+    )
+    rows = {r["transaction_id"]: r for r in read_csv_table(spark, str(path), spec("purchases")).collect()}
+    assert rows["T1"]["quantity"] is None and rows["T1"]["price_per_unit"] is None
+    assert rows["T2"]["transaction_date"] is None and rows["T2"]["quantity"] == 2
+    counts = {r["column_name"]: r["violations"] for r in type_violations(read_csv_strings(spark, str(path)), spec("purchases")).collect()}
+    assert counts["quantity"] == 1 and counts["price_per_unit"] == 1 and counts["transaction_date"] == 1
