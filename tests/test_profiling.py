@@ -57,3 +57,19 @@ def test_frequency_rank_breaks_ties_by_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), ("d",)], "v string")
     got = [(r["v"], r["count"], r["rank"]) for r in p.frequency_table(df, "v").orderBy("rank").collect()]
     assert got == [("a", 2, 1), ("b", 2, 2), ("c", 1, 3), ("d", 1, 4)]
+
+
+def test_frequency_rank_is_a_total_order_across_partitions(spark):
+    # Made-up values: 500 seen once, a few seen more often, spread over 7 range partitions.
+    import random
+
+    rng = random.Random(5)
+    values = [f"v{i:04d}" for i in range(500)] + ["hot"] * 40 + ["warm"] * 7 + ["w2"] * 7
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [(r["v"], r["count"], r["rank"]) for r in p.frequency_table(df, "v", partitions=7).collect()]
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert sorted(got, key=lambda t: t[2]) == [(v, c, i + 1) for i, (v, c) in enumerate(expected)]
