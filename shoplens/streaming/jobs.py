@@ -20,7 +20,7 @@ from shoplens.operators.customers import (
     customer_aggregates,
     finish_metrics,
 )
-from shoplens.session import table_path
+from shoplens.session import checkpoint_root, table_path
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql, ingest, load_table
 from shoplens.sources.schemas import spec
 from shoplens.streaming import tables as versioned
@@ -164,6 +164,15 @@ def run_channel_spend_stream(spark: SparkSession, source_dir: str, **kwargs) ->
     return channel_spend_stream(spark, source_dir, **kwargs)
 
 
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _bucket_ids(df: DataFrame, col: str) -> list[int]:
+    """Distinct bucket ids of a batch; at most the number of buckets."""
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def customer_metrics_stream(
     spark: SparkSession,
     folder: str,
@@ -172,17 +181,21 @@ def customer_metrics_stream(
     purchases_glob: str | None = None,
     returns_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep customer metrics current while purchases and returns arrive, late and repeated rows included.
 
     Each micro-batch lands its rows (one folder per batch id, so a replay
-    rewrites the same folder), finds the customers it touches (buyers of new
-    purchases, and buyers of purchases that new returns refer to), recomputes
-    only their aggregates from the landed rows, and writes new versions of
-    the aggregate state and of the metrics table.
+    rewrites the same folder): purchases partitioned by a customer hash
+    bucket, and returns plus a transaction-to-customer key table partitioned
+    by a transaction hash bucket. It then finds the customers it touches
+    (buyers of new purchases, and buyers of purchases that new returns refer
+    to), reads only the bucket partitions those customers and their
+    transactions fall in, recomputes just their aggregates, and writes new
+    versions of the aggregate state and of the metrics table.
     """
     home = _stream_home(spark, "customer_metrics", f"{folder}|{purchases_glob}|{returns_glob}", output_dir)
-    landed_p, landed_r = f"{home}/landed_purchases", f"{home}/landed_returns"
+    landed_p, landed_k, landed_r = f"{home}/landed_purchases", f"{home}/landed_keys", f"{home}/landed_returns"
     state, table = f"{home}/aggregates", f"{home}/table"
     purchases = ingest(read_stream(spark, folder, "purchases", purchases_glob, max_files_per_trigger), "purchases")
     returns = ingest(
@@ -192,20 +205,47 @@ def customer_metrics_stream(
         returns.withColumn("_kind", F.lit("r")), allowMissingColumns=True
     )
     p_cols, r_cols = spec("purchases").column_names, spec("product_returns").column_names
+    layouts = {
+        landed_p: spec("purchases").ddl(),
+        landed_k: "transaction_id string, customer_id string",
+        landed_r: spec("product_returns").ddl(),
+    }
+
+    def read_landed(path: str, batch_id: int | None = None) -> DataFrame:
+        """Landed rows with their bucket (and batch) columns; empty batches have no files."""
+        if batch_id is None:
+            return spark.read.schema(f"{layouts[path]}, batch int, _bucket int").parquet(path)
+        return spark.read.schema(f"{layouts[path]}, _bucket int").parquet(f"{path}/batch={batch_id}")
+
+    def land(df: DataFrame, path: str, bucket_col: str, batch_id: int) -> None:
+        df.withColumn("_bucket", _bucket(bucket_col, buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(
+            f"{path}/batch={batch_id}"
+        )
+
+    def landed(path: str, ids: list[int]) -> DataFrame:
+        return read_landed(path).where(F.col("_bucket").isin(ids)).drop("_bucket", "batch")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("_kind") == "p").select(*p_cols).write.mode("overwrite").parquet(f"{landed_p}/batch={batch_id}")
-        batch.where(F.col("_kind") == "r").select(*r_cols).write.mode("overwrite").parquet(f"{landed_r}/batch={batch_id}")
-        all_p = spark.read.schema(spec("purchases").struct()).parquet(landed_p)
-        all_r = spark.read.schema(spec("product_returns").struct()).parquet(landed_r)
-        new_p = spark.read.parquet(f"{landed_p}/batch={batch_id}")
-        new_r = spark.read.parquet(f"{landed_r}/batch={batch_id}")
+        new_p = batch.where(F.col("_kind") == "p").select(*p_cols)
+        new_r = batch.where(F.col("_kind") == "r").select(*r_cols)
+        land(new_p, landed_p, "customer_id", batch_id)
+        land(new_p.select("transaction_id", "customer_id"), landed_k, "transaction_id", batch_id)
+        land(new_r, landed_r, "transaction_id", batch_id)
+        new_p = read_landed(landed_p, batch_id).drop("_bucket")
+        new_r = read_landed(landed_r, batch_id)
+        new_r_tx = new_r.select("transaction_id").distinct()
+        keys = landed(landed_k, _bucket_ids(new_r, "_bucket"))
         touched = (
             new_p.select("customer_id")
-            .unionByName(all_p.join(new_r.select("transaction_id").distinct(), "transaction_id", "left_semi").select("customer_id"))
+            .unionByName(keys.join(new_r_tx, "transaction_id", "left_semi").select("customer_id"))
             .distinct()
-        )
-        fresh = customer_aggregates(all_p.join(touched, _same_customer(all_p, touched), "left_semi"), all_r)
+            .withColumn("_bucket", _bucket("customer_id", buckets))
+        ).checkpoint(eager=True)
+        their_p = landed(landed_p, _bucket_ids(touched, "_bucket"))
+        their_p = their_p.join(touched, _same_customer(their_p, touched), "left_semi").checkpoint(eager=True)
+        tx_buckets = _bucket_ids(their_p.select(_bucket("transaction_id", buckets).alias("_b")), "_b")
+        their_r = landed(landed_r, tx_buckets).select(*r_cols)
+        fresh = customer_aggregates(their_p.select(*p_cols), their_r)
         prior = versioned.previous(spark, state, batch_id)
         if prior is None:
             merged = fresh
@@ -215,6 +255,7 @@ def customer_metrics_stream(
         current = spark.read.parquet(f"{state}/v={batch_id}")
         versioned.commit(spark, finish_metrics(customers, current, analysis_time(current)), table, batch_id)
 
+    checkpoint_root(spark)
     query = (
         both.writeStream.option("checkpointLocation", f"{home}/_checkpoint")
         .foreachBatch(write)
