@@ -77,10 +77,43 @@ def run_create_typed_tables(
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
 
 
-def run_nightly_transform(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the four tables, then compute and write customer metrics and channel performance."""
+def write_bucketed(
+    spark: SparkSession, df: DataFrame, database: str, name: str, key: str, buckets: int, location: str
+) -> DataFrame:
+    """Write ``df`` as a catalog table bucketed and sorted by ``key``, replacing it; return the table.
+
+    Two tables bucketed the same way on the same key join without a shuffle.
+    """
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", location)
+        .saveAsTable(f"{database}.{name}")
+    )
+    return spark.table(f"{database}.{name}")
+
+
+def run_nightly_transform(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Ingest the four tables, then compute and write customer metrics and channel performance.
+
+    Purchases and returns are stored bucketed by ``transaction_id`` in a
+    catalog database under the output folder, so the purchase-return join of
+    the metrics step reads co-located buckets instead of shuffling purchases.
+    """
     base = output_dir or table_path(spark, "nightly")
-    ingested = {name: ingest_table(spark, source_dir, name, f"{base}/ingested") for name in TABLES}
+    database = "shoplens_nightly"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/catalog'")
+    ingested = {}
+    for name in TABLES:
+        table = ingest_table(spark, source_dir, name, f"{base}/ingested")
+        if name in ("purchases", "product_returns"):
+            table = write_bucketed(
+                spark, table, database, name, "transaction_id", buckets, f"{base}/bucketed/{name}"
+            )
+        ingested[name] = table
     metrics = customer_metrics(ingested["customers"], ingested["purchases"], ingested["product_returns"])
     performance = channel_performance(ingested["marketing_spend"], ingested["customers"])
     written = {

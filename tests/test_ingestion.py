@@ -107,3 +107,23 @@ def test_csv_values_that_do_not_fit_become_null_and_are_counted(spark, tmp_path)
     assert rows["T2"]["transaction_date"] is None and rows["T2"]["quantity"] == 2
     counts = {r["column_name"]: r["violations"] for r in type_violations(read_csv_strings(spark, str(path)), spec("purchases")).collect()}
     assert counts["quantity"] == 1 and counts["price_per_unit"] == 1 and counts["transaction_date"] == 1
+
+
+def test_nightly_metrics_join_reads_co_located_buckets(spark, small_dir, tmp_path):
+    from shoplens.operators.customers import customer_metrics
+    from shoplens.plans.metrics import compute_customer_metrics
+
+    ingestion.run_nightly_transform(spark, small_dir, output_dir=str(tmp_path), buckets=8)
+    written = spark.read.parquet(str(tmp_path / "customer_metrics"))
+    assert _rows(written) == _rows(compute_customer_metrics(spark, small_dir))
+    purchases = spark.table("shoplens_nightly.purchases")
+    returns = spark.table("shoplens_nightly.product_returns")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = customer_metrics(load_table(spark, small_dir, "customers"), purchases, returns)
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin [transaction_id" in text
+    assert "hashpartitioning(transaction_id" not in text
