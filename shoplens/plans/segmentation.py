@@ -102,8 +102,14 @@ def run_segment_profiles(spark: SparkSession, source_dir: str, k: int = 4, seed:
     return s.segment_profiles(labelled)
 
 
+def _metrics_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer metrics, checkpointed: the points and the per-customer join both read them."""
+    checkpoint_root(spark)
+    return customer_metrics(*metrics_inputs(spark, source_dir)).checkpoint(eager=True)
+
+
 def _segmented_customers(spark, source_dir, k=4, seed=42, n_init=10):
-    metrics = customer_metrics(*metrics_inputs(spark, source_dir))
+    metrics = _metrics_once(spark, source_dir)
     labelled, _, _ = segment_points(scaled_points(spark, source_dir, metrics), k, seed, n_init)
     return s.customer_segments(metrics, labelled, compute_channel_performance(spark, source_dir))
 
@@ -136,7 +142,7 @@ def run_segmentation(
     row per written table.
     """
     base = output_dir or table_path(spark, "segmentation")
-    metrics = customer_metrics(*metrics_inputs(spark, source_dir))
+    metrics = _metrics_once(spark, source_dir)
     points = scaled_points(spark, source_dir, metrics)
     rfm = rfm_table(metrics)
     labelled, centers, names = segment_points(points, k, seed, n_init)
