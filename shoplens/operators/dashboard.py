@@ -19,6 +19,7 @@ from shoplens.functions.columns import double_mean, money_sum, scalars, wall_clo
 from shoplens.operators.channels import CHANNEL_PERFORMANCE_CTES
 from shoplens.operators.customers import CUSTOMER_METRICS_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
+from shoplens.operators.ranking import rank_by
 from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import compose_sql
 
@@ -123,11 +124,7 @@ def filter_domains(fact: DataFrame) -> DataFrame:
 
     def listed(column: str, kind: str) -> DataFrame:
         values = fact.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
-        return values.select(
-            F.lit(kind).alias("kind"),
-            "value",
-            F.row_number().over(Window.orderBy("value")).alias("ordinal"),
-        )
+        return rank_by(values, [F.asc("value")], "ordinal").select(F.lit(kind).alias("kind"), "value", "ordinal")
 
     return date_rows.unionByName(listed("acquisition_channel", "channel")).unionByName(
         listed("customer_segment", "segment")
@@ -363,7 +360,7 @@ def channel_segment_mix(segmented: DataFrame) -> DataFrame:
     counts = kept.groupBy("acquisition_channel", "customer_segment").agg(F.count(F.lit(1)).alias("customer_count"))
     channel_total = F.sum("customer_count").over(Window.partitionBy("acquisition_channel"))
     segment_total = F.sum("customer_count").over(Window.partitionBy("customer_segment"))
-    all_total = F.sum("customer_count").over(Window.partitionBy(F.lit(0)))
+    all_total = scalars(counts.agg(F.sum("customer_count").alias("_all")))["_all"]
     mix = counts.select(
         "acquisition_channel",
         "customer_segment",

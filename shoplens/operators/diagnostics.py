@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import scalars
+from shoplens.operators.ranking import rank_by
 from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
@@ -52,9 +53,15 @@ def return_hotspots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
         )
         .withColumn("return_rate", F.col("returned_count") / F.col("total_transactions"))
     )
-    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("return_rate"), "product_category", "size_tier")
-    return cells.select(
-        "*", F.row_number().over(order).alias("rank"), scalars(overall)["overall_return_rate"].alias("overall_return_rate")
+    ranked = rank_by(cells, [F.desc("return_rate"), F.asc("product_category"), F.asc("size_tier")])
+    return ranked.select(
+        "product_category",
+        "size_tier",
+        "total_transactions",
+        "returned_count",
+        "return_rate",
+        "rank",
+        scalars(overall)["overall_return_rate"].alias("overall_return_rate"),
     )
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import scalars
-from shoplens.session import checkpoint_root
+from shoplens.operators.ranking import rank_by
 from shoplens.operators.customers import RFM_TABLE_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
@@ -26,29 +26,11 @@ SUMMARY_COLUMNS = ("feature", "count", "mean", "std", "min", "q25", "q50", "q75"
 def frequency_table(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """Rows per distinct non-null value, ranked by count descending then value ascending.
 
-    Ranks come from a distributed total order: the distinct values are
-    range-partitioned on (count desc, value), which spreads even a huge run of
-    values seen once over many tasks. The partitioned table is checkpointed so
-    each value's partition is fixed; partition sizes (one row per partition)
-    give each partition's rank offset, and rows are numbered within their
-    own partition.
+    The rank comes from a distributed total order (``rank_by``), so a long
+    tail of values seen once is spread over many tasks.
     """
-    spark = df.sparkSession
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    parts = partitions or spark.sparkContext.defaultParallelism
-    checkpoint_root(spark)
-    ordered = (
-        counts.repartitionByRange(parts, F.desc("count"), F.asc(column))
-        .withColumn("_p", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    sizes = ordered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(F.lit(0)).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_p").orderBy(F.desc("count"), F.asc(column))
-    return ordered.join(F.broadcast(offsets), "_p").select(
-        column, "count", (F.col("_offset") + F.row_number().over(within)).cast("int").alias("rank")
-    )
+    return rank_by(counts, [F.desc("count"), F.asc(column)], partitions=partitions).select(column, "count", "rank")
 
 
 def box_statistics(purchases: DataFrame, approximate: bool = False) -> DataFrame:
