@@ -83,9 +83,12 @@ def write_bucketed(
     """Write ``df`` as a catalog table bucketed and sorted by ``key``, replacing it; return the table.
 
     Two tables bucketed the same way on the same key join without a shuffle.
+    Rows are first hash-partitioned on the key into as many partitions as
+    buckets, so each bucket is written as one file rather than one per task.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", location)

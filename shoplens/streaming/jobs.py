@@ -218,9 +218,8 @@ def customer_metrics_stream(
         return spark.read.schema(f"{layouts[path]}, _bucket int").parquet(f"{path}/batch={batch_id}")
 
     def land(df: DataFrame, path: str, bucket_col: str, batch_id: int) -> None:
-        df.withColumn("_bucket", _bucket(bucket_col, buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(
-            f"{path}/batch={batch_id}"
-        )
+        bucketed = df.withColumn("_bucket", _bucket(bucket_col, buckets)).repartition("_bucket")
+        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{path}/batch={batch_id}")
 
     def landed(path: str, ids: list[int]) -> DataFrame:
         return read_landed(path).where(F.col("_bucket").isin(ids)).drop("_bucket", "batch")
