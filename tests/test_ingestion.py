@@ -127,3 +127,17 @@ def test_nightly_metrics_join_reads_co_located_buckets(spark, small_dir, tmp_pat
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin [transaction_id" in text
     assert "hashpartitioning(transaction_id" not in text
+
+
+def test_ingestion_report_counts_rows_and_warns_on_repeated_keys(spark, odd_dir, caplog):
+    import logging
+
+    from shoplens.sources.ingest import ingestion_report
+
+    customers = load_table(spark, odd_dir, "customers")
+    with caplog.at_level(logging.WARNING, logger="shoplens.sources.ingest"):
+        report = ingestion_report(customers, "customers")
+    repeated = customers.groupBy("customer_id").count().where("count > 1 AND customer_id IS NOT NULL")
+    assert report["rows"] == customers.count() and report["columns"] == 9
+    assert report["repeated_keys"] == repeated.count() > 0
+    assert any("occur on more than one row" in m for m in caplog.messages)
