@@ -68,3 +68,17 @@ def test_dashboard_refresh_writes_every_table(spark, small_dir, tmp_path):
     out = jobs.run_dashboard_refresh(spark, small_dir, output_dir=str(tmp_path))
     names = {r["table_name"] for r in out.collect()}
     assert {"revenue_kpis", "return_heatmap", "ltv_cac_matrix", "dashboard_fact"} <= names
+
+
+def test_approximate_tiers_stay_within_rank_bound(spark, sf_dir):
+    rows = jobs.run_value_tiers_approx(spark, sf_dir).collect()
+    values = sorted(float(r["net_monetary"]) for r in rows)
+    n = len(values)
+    q33, q66 = rows[0]["q33"], rows[0]["q66"]
+    for q, p in ((q33, 0.33), (q66, 0.66)):
+        ranks = [i for i, v in enumerate(values) if v == q]
+        assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n + 1
+    for r in rows:
+        v = float(r["net_monetary"])
+        want = "Low Value" if v <= q33 else "Medium Value" if v <= q66 else "High Value"
+        assert r["customer_segment"] == want
