@@ -74,6 +74,10 @@ def test_typed_tables_are_created_once_and_loaded(spark, small_dir, tmp_path):
         spark, small_dir, database="typed_test", location=str(tmp_path)).collect()}
     assert first["purchases"] == load_table(spark, small_dir, "purchases").count()
     assert spark.table("typed_test.purchases").schema == TABLES["purchases"].struct()
+    again = {r["table_name"]: r["rows_loaded"] for r in ingestion.run_create_typed_tables(
+        spark, small_dir, database="typed_test", location=str(tmp_path)).collect()}
+    assert again == first
+    assert spark.table("typed_test.purchases").count() == 2 * first["purchases"]
 
 
 def test_nightly_transform_writes_both_tables(spark, small_dir, tmp_path):
