@@ -1,0 +1 @@
+"""File-stream jobs and versioned tables for micro-batch upserts."""
