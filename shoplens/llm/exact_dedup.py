@@ -19,13 +19,19 @@ from shoplens.llm.tables import kept
 from shoplens.session import checkpoint_root
 
 #: The state is kept on disk, logs changes instead of whole files, and shares one bounded cache per executor.
+#: Its many small stores do not reserve disk space ahead.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+#: Up to so many repeated digests (of 32 bytes) are sent to every task, so that only texts with copies are compared.
+#: Beyond that all texts are, which gives the same result.
+MOST_SENT = 1_000_000
+
 
 def sha256(text: Column) -> Column:
     """The SHA-256 digest of a text's UTF-8 bytes, as 32 bytes."""
@@ -89,9 +95,9 @@ def deduplicate(
     rows = spark.read.parquet(path).select(F.col(id_col).alias("id"), digest(text).alias("digest"), text.alias("text"))
 
     repeated = state.where("group_size > 1").select("digest")
-    texts = rows.join(repeated, "digest", "left_semi").groupBy("digest", "text").agg(
-        F.max("id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+    few = repeated.count() <= MOST_SENT
+    hits = rows.join(F.broadcast(repeated), "digest", "left_semi") if few else rows
+    texts = hits.groupBy("digest", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     clashes = kept(texts.groupBy("digest").count().where("count > 1").select("digest"))
     found = rows.select("id", "digest").join(state, "digest")
     if not clashes.isEmpty():

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.llm import exact_dedup
 from shoplens.llm.exact_dedup import deduplicate, track_contents
 
 
@@ -17,8 +18,9 @@ def ours(found):
     return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found.collect()}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_documents_match_brute_force(spark, folder):
+@pytest.mark.parametrize("folder,most_sent", [("sf0.01", 1_000_000), ("odd", 1_000_000), ("odd", 0)])
+def test_documents_match_brute_force(spark, folder, most_sent, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_SENT", most_sent)
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet")
     found = deduplicate(spark, path)
     assert ours(found) == plain([(r.doc_id, r.text) for r in spark.read.parquet(path).collect()])
