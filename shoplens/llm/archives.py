@@ -118,12 +118,12 @@ def _zip(records: list[tuple[str, bytes]]) -> bytes:
         archive.writestr(RECORDS, b"".join(data for _, data in records))
         archive.writestr(INDEX, "".join(index))
         archive.comment = b"\n"
-    return out.getvalue()[:-1]
+    return out.getbuffer()[:-1].tobytes()
 
 
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-    revisit_bytes: int = 100, archive_bytes: int = 32 << 20,
+    revisit_bytes: int = 100, archive_bytes: int = 8 << 20,
 ) -> None:
     """Write one WARC record per row of ``pages`` into ZIP files of about ``archive_bytes`` under ``path``.
 
