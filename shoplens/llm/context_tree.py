@@ -27,7 +27,7 @@ from shoplens.llm.tables import kept
 #: No UTF-8 text holds this byte: it ends a text, and stands for what precedes one.
 END = b"\xff"
 #: Bytes of text that are scored at a time, unless a single text is longer.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 #: Distinct items that a task counts before it passes them on.
 COUNTED_AT_ONCE = 1 << 21
 
@@ -215,15 +215,14 @@ def score_texts(
     n_bytes = grams.agg(F.sum("n")).first()[0] or 0
     n_train, n_words = words.agg(F.sum("n"), F.count("*")).first()
     n_train = n_train or 0
-    nodes = context_nodes(grams, depth).where(F.col("zeros") + F.col("ones") >= n_bytes / resolution).toPandas()
-    frequent = {bytes(r.word): r.n for r in words.where(F.col("n") >= n_train / resolution).toLocalIterator()}
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(({c: nodes[c].to_numpy() for c in nodes}, frequent))
+    nodes = context_nodes(grams, depth).where(F.col("zeros") + F.col("ones") >= n_bytes / resolution).toArrow()
+    frequent = words.where(F.col("n") >= n_train / resolution).toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast(({c: nodes[c].to_numpy() for c in nodes.column_names}, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, frequent = sent.value
         tree = ContextTree(nodes, depth)
-        logs = {word: math.log10(n + 0.5) for word, n in frequent.items()}
+        logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.5).tolist()))
         for batch in batches:
             encoded = [(t or "").encode() for t in batch["text"].to_pylist()]
             for lot in _lots(encoded):
