@@ -28,6 +28,8 @@ from shoplens.llm.tables import kept
 END = b"\xff"
 #: Bytes of text that are scored at a time, unless a single text is longer.
 BYTES_AT_ONCE = 2 << 20
+#: Scored grams that a task keeps for its next lots.
+REMEMBERED = 1 << 21
 #: Distinct items that a task counts before it passes them on.
 COUNTED_AT_ONCE = 1 << 21
 
@@ -151,6 +153,8 @@ class ContextTree:
 
     def __init__(self, nodes: dict[str, np.ndarray], depth: int):
         self.depth, self.keys, self.chances = depth, [], []
+        #: Grams scored before, in order, and their logarithms; the first entry is no gram.
+        self.seen, self.values = np.array([np.iinfo(np.uint64).max]), np.zeros(1)
         past, rest = np.zeros(1), np.ones(1)
         for d in range(depth + 1):
             at = nodes["depth"] == d
@@ -188,11 +192,21 @@ class ContextTree:
         """Logarithm of each text's probability, to base 10."""
         grams, lengths = _grams(texts, self.depth)
         distinct, index = np.unique(grams, return_inverse=True)
-        return np.add.reduceat(self.log10(distinct)[index], np.cumsum(lengths) - lengths)
+        at = np.minimum(np.searchsorted(self.seen, distinct), len(self.seen) - 1)
+        new = self.seen[at] != distinct
+        values = self.values[at]
+        values[new] = self.log10(distinct[new])
+        if len(self.seen) + new.sum() > REMEMBERED:
+            self.seen, self.values = distinct, values
+        else:
+            seen = np.concatenate([self.seen, distinct[new]])
+            order = np.argsort(seen)
+            self.seen, self.values = seen[order], np.concatenate([self.values, values[new]])[order]
+        return np.add.reduceat(values[index], np.cumsum(lengths) - lengths)
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = 4, resolution: int = 1 << 20,
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = 5, resolution: int = 1 << 20,
 ) -> DataFrame:
     """Score every text with models learned from the rows that are not ``held_out``.
 
