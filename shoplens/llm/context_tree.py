@@ -133,9 +133,10 @@ def context_nodes(grams: DataFrame, depth: int) -> DataFrame:
         level = level.withColumn("own", estimate)
         high, low = F.greatest("own", "longer"), F.least("own", "longer")
         mixed = high + F.log1p(F.exp(low - high)) - math.log(2)
-        level = kept(level.withColumn("weighted", F.when(F.col("longer").isNull(), F.col("own")).otherwise(mixed)))
+        level = level.withColumn("weighted", F.when(F.col("longer").isNull(), F.col("own")).otherwise(mixed))
         stop = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - F.col("weighted") - math.log(2)))
-        levels.append(level.select(F.lit(d).alias("depth"), "context", "bits", "zeros", "ones", stop.alias("stop")))
+        level = kept(level.select("context", "bits", "zeros", "ones", "weighted", stop.alias("stop")))
+        levels.append(level.select(F.lit(d).alias("depth"), "context", "bits", "zeros", "ones", "stop"))
         if d:
             shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (d - 1)) - 1))
             level = level.groupBy(shorter.alias("context"), "bits").agg(
@@ -244,9 +245,9 @@ def score_texts(
                 tokens, sums, rare = [], [], []
                 for text in texts:
                     words = _tokens(text)
-                    found = [logs.get(w) for w in words]
+                    found = list(map(logs.get, words))
                     tokens.append(len(words))
-                    sums.append(sum(x for x in found if x is not None))
+                    sums.append(sum(filter(None, found)))
                     rare.append([w for w, x in zip(words, found) if x is None])
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["held_out"], pa.array(tokens, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
