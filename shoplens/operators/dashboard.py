@@ -321,36 +321,27 @@ def size_order(sizes: DataFrame) -> DataFrame:
     )
 
 
-def return_heatmap(rows: DataFrame, max_sizes: int = 10_000) -> DataFrame:
+def return_heatmap(rows: DataFrame) -> DataFrame:
     """Return rate for every category and size seen, sizes in display order, absent cells 0.
 
-    The size tiers are a small domain: they are collected (with a bound) and
-    every category row is expanded over them, which fills the cells that have
-    no purchases. Sizes that differ only in case stay separate. The cell
-    table (categories x sizes) is checkpointed, so the fact is aggregated once
-    for both the size domain and the matrix.
+    Every category row is expanded over the list of sizes, which fills the
+    cells that have no purchases. Sizes that differ only in case stay
+    separate. The cells with purchases are checkpointed, so the fact is
+    aggregated once for the size list and the matrix.
     """
     both = rows.where(F.col("product_category").isNotNull() & F.col("size_tier").isNotNull())
     checkpoint_root(rows.sparkSession)
     cells = both.groupBy("product_category", "size_tier").agg(
         (F.count(F.when(F.col("is_returned"), 1)) / F.count(F.lit(1))).alias("return_rate")
     ).checkpoint(eager=True)
-    sizes = [r[0] for r in cells.select("size_tier").distinct().limit(max_sizes + 1).collect()]
-    if len(sizes) > max_sizes:
-        raise ValueError(f"more than {max_sizes} size tiers; the heatmap expects a small domain")
-    order = size_order(cells.sparkSession.createDataFrame([(s,) for s in sizes], "size_tier string"))
+    sizes = size_order(cells.select("size_tier").distinct()).agg(
+        F.collect_list(F.struct("size_tier", "size_order")).alias("sizes")
+    )
     grid = cells.select("product_category").distinct().select(
-        "product_category", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size_tier")
-    )
-    return (
-        grid.join(cells, ["product_category", "size_tier"], "left")
-        .join(F.broadcast(order), "size_tier")
-        .select(
-            "product_category",
-            "size_tier",
-            "size_order",
-            F.coalesce(F.col("return_rate"), F.lit(0.0)).alias("return_rate"),
-        )
+        "product_category", F.inline(scalars(sizes)["sizes"])
+    )
+    return grid.join(cells, ["product_category", "size_tier"], "left").select(
+        "product_category", "size_tier", "size_order", F.coalesce(F.col("return_rate"), F.lit(0.0)).alias("return_rate")
     )
 
 

@@ -150,22 +150,21 @@ def stratified_split(rows: DataFrame, label: str = "label", fraction: float = 0.
     return decided.select(*cols, "split").unionByName(cut_rows.select(*cols, "split"))
 
 
-def encoding_levels(train: DataFrame, max_levels: int = 10_000) -> list[tuple[str, str]]:
+def encoding_levels(train: DataFrame) -> list[tuple[str, str]]:
     """Distinct non-null training values of each categorical column, in column then code-point order."""
     values = train.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL])
-        ).alias("lv")
-    ).select("lv.column", "lv.value").where(F.col("value").isNotNull()).distinct()
-    found = values.limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise ValueError(f"more than {max_levels} one-hot levels; the encoder expects small domains")
-    rank = {c: i for i, c in enumerate(CATEGORICAL)}
-    return sorted(((r["column"], r["value"]) for r in found), key=lambda cv: (rank[cv[0]], cv[1]))
+        F.inline(F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).alias("value")) for i, c in enumerate(CATEGORICAL)]))
+    ).where(F.col("value").isNotNull()).distinct()
+    levels = values.agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("levels")).first()["levels"]
+    return [(CATEGORICAL[lv["place"]], lv["value"]) for lv in levels]
 
 
 def encode_features(split_rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Scaled discount and one-hot levels fitted on training rows; returns (rows, feature names)."""
+    """Scaled discount and one-hot levels fitted on training rows; returns (rows, feature names).
+
+    The levels are attached as one array, so their number does not lengthen
+    the query.
+    """
     train = split_rows.where(F.col("split") == "train")
     stats = train.agg(
         F.avg(F.col("discount_percent").cast("double")).alias("_m"),
@@ -173,12 +172,16 @@ def encode_features(split_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     )
     levels = encoding_levels(train)
     names = ["discount_z"] + [f"{c}_{v}" for c, v in levels]
+    listed = scalars(split_rows.sparkSession.createDataFrame(
+        [(levels, names)], "_levels array<struct<column:string,value:string>>, _names array<string>"
+    ))
     stat = scalars(stats)
     sd = F.when((stat["_sd"] == 0) | stat["_sd"].isNull(), F.lit(1.0)).otherwise(stat["_sd"])
     discount_z = (F.col("discount_percent").cast("double") - stat["_m"]) / sd
-    onehot = [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, v in levels]
-    encoded = split_rows.select(
-        "*", F.array(discount_z, *onehot).alias("features"), F.array(*[F.lit(n) for n in names]).alias("feature_names")
+    own = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL])
+    onehot = F.transform("_levels", lambda level: F.array_contains(own, level).cast("double"))
+    encoded = split_rows.select("*", discount_z.alias("_z"), listed["_levels"].alias("_levels"), listed["_names"].alias("_names")).select(
+        *split_rows.columns, F.concat(F.array("_z"), onehot).alias("features"), F.col("_names").alias("feature_names")
     )
     return encoded, names
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,21 +52,16 @@ def sweep(points: DataFrame, ks: Sequence[int], seed: int = 42, n_init: int = 10
     """Within-cluster error and exact silhouette of the best K-Means model for each k."""
     spark = points.sparkSession
     labelled = points
-    sse = {}
-    starts = s.best_starts(points, list(ks), seed, n_init)
-    with ThreadPoolExecutor(max_workers=max(1, len(starts))) as pool:
-        polished = dict(zip(ks, pool.map(lambda k: s.lloyd_polish(points, starts[k]), ks)))
+    models = s.best_models(points, list(ks), seed, n_init)
     for k in ks:
-        centers = polished[k]
-        labelled = labelled.withColumn(f"_k{k}", s.nearest_center(centers))
-        sse[k] = s.within_cluster_sse(points.withColumn("cluster", s.nearest_center(centers))).first()["sse"]
+        labelled = labelled.withColumn(f"_k{k}", s.nearest_center(models[k][1]))
     label_cols = [f"_k{k}" for k in ks]
     per_cluster = s.silhouette_by_cluster(labelled, label_cols, list(ks))
     per_lab = {r["lab"]: r for r in per_cluster.groupBy("lab").agg(F.sum("size").alias("n"), F.sum("total").alias("t")).collect()}
     rows = []
     for j, k in enumerate(ks):
         r = per_lab.get(j)
-        rows.append((int(k), float(sse[k]) if sse[k] is not None else None, (r["t"] / r["n"]) if r and r["n"] else None))
+        rows.append((int(k), models[k][0] if r else None, (r["t"] / r["n"]) if r and r["n"] else None))
     return spark.createDataFrame(rows, "k int, sse double, silhouette double")
 
 

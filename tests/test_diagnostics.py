@@ -3,6 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from shoplens.operators import diagnostics as dg
+from shoplens.operators.dashboard import return_heatmap
 from shoplens.plans import diagnostics as jobs
 
 from .sql_check import assert_matches_sql
@@ -62,3 +63,23 @@ def test_tree_finds_a_planted_hotspot(spark, small_dir):
 def test_returns_by_discount_band_matches_sql(spark, sf_dir, odd_dir):
     assert_matches_sql(jobs.run_returns_by_discount_band(spark, sf_dir), dg.RETURNS_BY_DISCOUNT_BAND_SQL, sf_dir)
     assert_matches_sql(jobs.run_returns_by_discount_band(spark, odd_dir), dg.RETURNS_BY_DISCOUNT_BAND_SQL, odd_dir)
+
+
+def test_more_than_ten_thousand_levels(spark):
+    """Made-up size texts, one per row: none is dropped from the features or the heatmap."""
+    n = 10_050
+    rows = spark.range(n).select(
+        F.col("id").alias("transaction_id"), (F.col("id") % 50).alias("discount_percent"), F.lit("Apparel").alias("product_category"),
+        F.format_string("size %05d", "id").alias("size_tier"), F.when(F.col("id") % 2 == 0, "Email").alias("acquisition_channel"),
+        (F.col("id") % 3 == 0).alias("is_returned"),
+        F.when(F.col("id") < n - 1, "train").otherwise("test").alias("split"),
+    )
+    encoded, names = dg.encode_features(rows)
+    assert names[:3] == ["discount_z", "product_category_Apparel", "size_tier_size 00000"] and len(names) == n + 2
+    some = encoded.where("transaction_id in (4, 5, 10049)").orderBy("transaction_id").select("transaction_id", "features").collect()
+    ones = [{names[i] for i, x in enumerate(r["features"]) if i and x == 1.0} for r in some]
+    assert ones[0] == {"product_category_Apparel", "size_tier_size 00004", "acquisition_channel_Email"}
+    assert ones[1] == {"product_category_Apparel", "size_tier_size 00005"}
+    assert ones[2] == {"product_category_Apparel"}  # its size is not among the training rows
+    heat = return_heatmap(rows.withColumn("product_category", F.when(F.col("transaction_id") < 5, "A").otherwise("B")))
+    assert heat.count() == 2 * n and heat.agg(F.countDistinct("size_order")).first()[0] == n

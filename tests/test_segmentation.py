@@ -88,3 +88,43 @@ def test_polish_refills_an_empty_cluster(spark):
     centers = s.lloyd_polish(df, [(0.0, 0.0, 0.0), (5.0, 5.0, 5.0), (100.0, 100.0, 100.0)])
     labels = [r[0] for r in df.select(s.nearest_center(centers)).collect()]
     assert len(set(labels)) == 3
+
+
+def test_the_kept_start_has_the_lowest_error(spark):
+    """Made-up clouds that overlap, so that starts end in different places."""
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(c, 1.2, (40, 3)) for c in ([0, 0, 0], [4, 0, 0], [0, 4, 1], [4, 4, 0], [2, 2, 5], [7, 2, 2])])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in x], "recency_z double, frequency_z double, monetary_z double")
+    weighted = s._weighted(df)
+    models = s.converge(weighted, s.draw_starts(weighted, [5], 42, 10))
+    errors = []
+    for error, centers in models:
+        d = ((x[:, None, :] - centers[None]) ** 2).sum(-1)
+        labels = d.argmin(axis=1)
+        means = np.array([x[labels == c].mean(axis=0) for c in range(5)])
+        assert np.allclose(means, centers)  # a fixed point
+        assert error == pytest.approx(d.min(axis=1).sum())
+        errors.append(error)
+    assert max(errors) > min(errors) * 1.001
+    assert s.best_models(df, [5])[5][0] == min(errors)
+
+
+def test_fewer_points_than_clusters(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 3.0)] * 5 + [(0.0, 0.0, 0.0)], "recency_z double, frequency_z double, monetary_z double")
+    error, centers = s.best_models(df, [4])[4]
+    assert error == 0 and sorted(centers) == [(0.0, 0.0, 0.0), (1.0, 2.0, 3.0)]
+    assert s.best_models(df.limit(0), [2])[2][1] == []
+
+
+def test_jobs_share_one_model(spark, small_dir, tmp_path):
+    """Profiles, scores, dimension and centres agree with the segments they describe."""
+    segments = jobs.run_kmeans_segments(spark, small_dir, output_dir=str(tmp_path))
+    sizes = {r["segment"]: r["count"] for r in segments.groupBy("segment").count().collect()}
+    centers = spark.read.parquet(str(tmp_path / "kmeans_centers"))
+    assert {r["segment"] for r in centers.collect()} == set(sizes) == set(s.SEGMENT_NAMES)
+    assert {r["segment"]: r["customer_count"] for r in jobs.run_segment_profiles(spark, small_dir).collect()} == sizes
+    scores = {r["cluster"]: r for r in jobs.run_silhouette_scores(spark, small_dir).collect()}
+    assert scores[-1]["size"] == sum(sizes.values()) and all(-1 <= r["mean_silhouette"] <= 1 for r in scores.values())
+    dimension = jobs.run_customer_dimension(spark, small_dir, output_dir=str(tmp_path))
+    known = {r["segment"] for r in dimension.select("segment").distinct().collect()} if "segment" in dimension.columns else None
+    assert dimension.count() > 0 and (known is None or known <= {*s.SEGMENT_NAMES, "Inactive"})
