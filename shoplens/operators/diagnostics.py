@@ -22,7 +22,7 @@ from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 CATEGORICAL = ("product_category", "size_tier", "acquisition_channel")
-BUCKET_BITS = 12
+ROWS_PER_BUCKET = 1_000_000
 
 
 def returned_flag(purchases: DataFrame, returns: DataFrame) -> DataFrame:
@@ -113,14 +113,23 @@ def test_allocation(counts: dict[int, int], fraction: float) -> dict[int, int]:
     return base
 
 
-def stratified_split(rows: DataFrame, label: str = "label", fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split`` ('train' or 'test'): an exact, seeded, label-stratified split."""
+def stratified_split(
+    rows: DataFrame, label: str = "label", fraction: float = 0.2, seed: int = 42, bucket_bits: int | None = None
+) -> DataFrame:
+    """Add ``split`` ('train' or 'test'): an exact, seeded, label-stratified split.
+
+    The hashes fall into ``2 ** bucket_bits`` buckets, by default enough that
+    one holds about ``ROWS_PER_BUCKET`` rows; the result is the same for any number.
+    """
     cols = [c for c in rows.columns]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     # The hashed rows feed the bucket counts and both halves of the split, so
     # they are computed once and checkpointed to the shared folder.
     checkpoint_root(rows.sparkSession)
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS)).checkpoint(eager=True)
+    keyed = rows.withColumn("_h", h).checkpoint(eager=True)
+    if bucket_bits is None:
+        bucket_bits = max(8, math.ceil(math.log2(max(1, keyed.count()) / ROWS_PER_BUCKET)))
+    keyed = keyed.withColumn("_b", F.shiftright("_h", 64 - bucket_bits))
     per_bucket = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     label_counts = {r[label]: r["n"] for r in per_bucket.groupBy(label).agg(F.sum("_n").alias("n")).collect()}
     quota = test_allocation(label_counts, fraction)

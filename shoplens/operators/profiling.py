@@ -17,6 +17,7 @@ from shoplens.functions.columns import scalars
 from shoplens.operators.ranking import rank_by
 from shoplens.operators.customers import RFM_TABLE_CTES
 from shoplens.operators.quantiles import approx_quantiles, exact_quantiles
+from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
@@ -38,11 +39,14 @@ def box_statistics(purchases: DataFrame, approximate: bool = False) -> DataFrame
     values = purchases.where(F.col("sales_channel").isNotNull() & F.col("total_amount").isNotNull()).select(
         "sales_channel", F.col("total_amount").cast("double").alias("v")
     )
+    # Quartiles, whiskers and outliers all come from the number of rows per value.
+    checkpoint_root(purchases.sparkSession)
+    counts = values.groupBy("sales_channel", "v").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     probs, names = (0.25, 0.5, 0.75), ["q1", "median", "q3"]
     if approximate:
         quart = approx_quantiles(values, "v", probs, names, by=["sales_channel"])
     else:
-        quart = exact_quantiles(values, "v", probs, names, by=["sales_channel"])
+        quart = exact_quantiles(counts, "v", probs, names, by=["sales_channel"], materialize=False, weight="c")
     fences = quart.select(
         "*",
         (F.col("q3") - F.col("q1")).alias("iqr"),
@@ -51,15 +55,15 @@ def box_statistics(purchases: DataFrame, approximate: bool = False) -> DataFrame
         (F.col("q1") - F.lit(1.5) * F.col("iqr")).alias("_lo"),
         (F.col("q3") + F.lit(1.5) * F.col("iqr")).alias("_hi"),
     )
-    joined = values.join(fences, "sales_channel")
+    joined = counts.join(fences, "sales_channel")
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     stats = joined.groupBy("sales_channel", "q1", "median", "q3", "iqr").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("c").alias("n"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
-        F.count(F.when(~inside, 1)).alias("outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("outliers"),
     )
     return stats.select(
         "sales_channel", "n", "min", "q1", "median", "q3", "max", "iqr", "lower_whisker", "upper_whisker", "outliers"

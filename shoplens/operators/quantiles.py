@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from shoplens.session import checkpoint_root
 
+VALUES_PER_BUCKET = 1_000_000
+
 
 def _window(by: list[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
@@ -43,27 +45,32 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
     materialize: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group with a double column per probability (named by
     ``names``, default ``q0, q1, ...``). Nulls are ignored; without grouping
-    columns the single row has nulls when there are no values.
+    columns the single row has nulls when there are no values. With ``weight``
+    each row stands for that many. ``buckets`` defaults to one per
+    ``VALUES_PER_BUCKET`` distinct values, so a bucket stays sortable in one task.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
     v = F.col(value)
     counts = (
         df.where(v.isNotNull())
-        .select(*by, v.alias("_v"))
+        .select(*by, v.alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"))
         .groupBy(*by, "_v")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .agg(F.sum("_w").alias("_cnt"))
     )
     if materialize:
         checkpoint_root(df.sparkSession)
         counts = counts.checkpoint(eager=True)
+    if buckets is None:
+        buckets = max(64, -(-counts.count() // VALUES_PER_BUCKET))
     split_probs = [i / buckets for i in range(1, buckets)]
     splits = counts.groupBy(*by).agg(
         F.percentile_approx(F.col("_v").cast("double"), split_probs, 10 * buckets).alias("_splits")

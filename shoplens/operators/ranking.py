@@ -15,12 +15,12 @@ def rank_by(df: DataFrame, order: list[Column], name: str = "rank", partitions:
     leading keys is spread over tasks. The partitioned table is checkpointed
     so each row's partition is fixed; partition sizes (one row per partition)
     give each partition's offset, and rows are numbered within their own
-    partition. ``order`` should make the order total for ranks to be unique.
+    partition. Without ``partitions`` their number follows the session's
+    shuffle settings. ``order`` should make the order total for ranks to be unique.
     """
-    spark = df.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    checkpoint_root(spark)
-    placed = df.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = ranges.withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
     sizes = placed.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(F.lit(0)).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

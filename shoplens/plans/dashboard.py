@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import dashboard as d
 from shoplens.operators.customers import customer_metrics
-from shoplens.plans.metrics import compute_channel_performance, metrics_inputs
+from shoplens.plans.metrics import channel_costs, metrics_inputs
 from shoplens.plans.tables import write_table
 from shoplens.session import table_path
 from shoplens.sources.ingest import load_table
@@ -109,7 +109,7 @@ def run_ltv_cac_matrix(
 ) -> DataFrame:
     """Mean lifetime value and customer count per segment and channel, with the channel's CAC."""
     *_, segmented = _segmented(spark, source_dir)
-    return d.ltv_cac_matrix(segmented, compute_channel_performance(spark, source_dir), channels, segments)
+    return d.ltv_cac_matrix(segmented, channel_costs(spark, source_dir), channels, segments)
 
 
 def run_filtered_returns(
@@ -141,7 +141,7 @@ def run_bi_dashboard_export(spark: SparkSession, source_dir: str, output_dir: st
     """Write the wide purchase-level export for BI tools and return it."""
     customers, purchases, returns = metrics_inputs(spark, source_dir)
     metrics = customer_metrics(customers, purchases, returns)
-    performance = compute_channel_performance(spark, source_dir)
+    performance = channel_costs(spark, source_dir)
     export = d.bi_dashboard_export(purchases, returns, customers, metrics, performance)
     return write_table(spark, export, "bi_dashboard_export", output_dir)
 
@@ -177,7 +177,7 @@ def run_dashboard_refresh(
         "refund_trend_weekly": d.refund_trend_weekly(rows),
         "return_heatmap": d.return_heatmap(rows),
         "ltv_cac_matrix": d.ltv_cac_matrix(
-            segmented, compute_channel_performance(spark, source_dir), channels, segments
+            segmented, channel_costs(spark, source_dir), channels, segments
         ),
     }
     counts = []

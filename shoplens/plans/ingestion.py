@@ -13,6 +13,8 @@ from shoplens.sources.database import DatabaseTarget, create_typed_table, load_t
 from shoplens.sources.ingest import ingest, ingestion_report, load_table, read_raw
 from shoplens.sources.schemas import TABLES, spec
 
+ROWS_PER_BUCKET = 2_000_000
+
 
 def ingest_table(spark: SparkSession, source_dir: str, table: str, output_dir: str | None = None) -> DataFrame:
     """Ingest one raw table, write it, report counts and repeated keys, and return the written table."""
@@ -58,6 +60,8 @@ def run_database_load(spark: SparkSession, source_dir: str, target: DatabaseTarg
     """
     schema = "table_name string, rows_written bigint"
     tables = {name: load_table(spark, source_dir, name) for name in TABLES}
+    for name, df in tables.items():
+        ingestion_report(df, name)
     if target is None:
         return spark.createDataFrame([], schema)
     rows = [(name, write_jdbc(df, target, name)) for name, df in tables.items()]
@@ -98,25 +102,29 @@ def write_bucketed(
 
 
 def run_nightly_transform(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, buckets: int = 64
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Ingest the four tables, then compute and write customer metrics and channel performance.
 
     Purchases and returns are stored bucketed by ``transaction_id`` in a
     catalog database under the output folder, so the purchase-return join of
-    the metrics step reads co-located buckets instead of shuffling purchases.
+    the metrics step reads co-located buckets instead of shuffling purchases. There is a
+    bucket for every ``ROWS_PER_BUCKET`` purchases unless ``buckets`` is given.
     """
     base = output_dir or table_path(spark, "nightly")
     database = "shoplens_nightly"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/catalog'")
+    buckets = buckets or max(8, -(-read_raw(spark, source_dir, "purchases").count() // ROWS_PER_BUCKET))
     ingested = {}
     for name in TABLES:
-        table = ingest_table(spark, source_dir, name, f"{base}/ingested")
         if name in ("purchases", "product_returns"):
-            table = write_bucketed(
+            table = load_table(spark, source_dir, name)
+            ingested[name] = write_bucketed(
                 spark, table, database, name, "transaction_id", buckets, f"{base}/bucketed/{name}"
             )
-        ingested[name] = table
+            ingestion_report(ingested[name], name)
+        else:
+            ingested[name] = ingest_table(spark, source_dir, name, f"{base}/ingested")
     metrics = customer_metrics(ingested["customers"], ingested["purchases"], ingested["product_returns"])
     performance = channel_performance(ingested["marketing_spend"], ingested["customers"])
     written = {

@@ -6,9 +6,12 @@ Every job takes the Spark session and the folder that holds the raw tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.channels import channel_performance, channel_roi, monthly_cac
+from shoplens.operators.cohorts import cohort_retention
 from shoplens.operators.customers import customer_metrics, rfm_table
 from shoplens.plans.tables import write_table
 from shoplens.sources.ingest import load_table
@@ -34,6 +37,20 @@ def compute_channel_performance(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def channel_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel performance, written and read back.
+
+    The planner then knows that the table is small and broadcasts it, instead
+    of shuffling the rows it is joined to on a handful of channel names.
+    """
+    return write_table(spark, compute_channel_performance(spark, source_dir), f"lookups/channel_performance-{uuid.uuid4()}")
+
+
+def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers of each signup month who buy again in each later month."""
+    return cohort_retention(load_table(spark, source_dir, "customers"), load_table(spark, source_dir, "purchases"))
+
+
 def run_customer_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute customer metrics and write them as the ``customer_metrics`` table."""
     return write_table(spark, compute_customer_metrics(spark, source_dir), "customer_metrics", output_dir)

@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality as q
+from shoplens.operators.spellings import preferred_spellings, respell
 from shoplens.plans.tables import write_table
 from shoplens.session import table_path
 from shoplens.sources.ingest import load_table, load_tables
 
 
+def run_harmonise_spellings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four tables with one spelling per label, and return the spellings and what they became."""
+    base = output_dir or table_path(spark, "harmonised")
+    tables = load_tables(spark, source_dir)
+    spellings = write_table(spark, preferred_spellings(tables), "spellings", base)
+    for name, table in tables.items():
+        write_table(spark, respell(table, name, spellings), name, base)
+    return spellings
+
+
 def run_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key values on more than one row, per table."""
     return q.duplicate_keys(load_tables(spark, source_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import profiling as p
 from shoplens.operators import segmentation as s
 from shoplens.operators.customers import customer_metrics, rfm_table
-from shoplens.plans.metrics import compute_channel_performance, metrics_inputs
+from shoplens.plans.metrics import channel_costs, metrics_inputs
 from shoplens.plans.tables import write_table
 from shoplens.session import checkpoint_root, table_path
 
@@ -105,7 +105,7 @@ def _metrics_once(spark: SparkSession, source_dir: str) -> DataFrame:
 def _segmented_customers(spark, source_dir, k=4, seed=42, n_init=10):
     metrics = _metrics_once(spark, source_dir)
     labelled, _, _ = segment_points(scaled_points(spark, source_dir, metrics), k, seed, n_init)
-    return s.customer_segments(metrics, labelled, compute_channel_performance(spark, source_dir))
+    return s.customer_segments(metrics, labelled, channel_costs(spark, source_dir))
 
 
 def run_segment_roi(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 42, n_init: int = 10):
@@ -141,7 +141,7 @@ def run_segmentation(
     rfm = rfm_table(metrics)
     labelled, centers, names = segment_points(points, k, seed, n_init)
     labelled = write_table(spark, labelled, "kmeans_segments", base)
-    segmented = s.customer_segments(metrics, labelled, compute_channel_performance(spark, source_dir))
+    segmented = s.customer_segments(metrics, labelled, channel_costs(spark, source_dir))
     outputs = {
         "rfm_summary": p.describe(p.rfm_long(rfm)),
         "rfm_scaled_summary": p.describe(p.scaled_long(points)),

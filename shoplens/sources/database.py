@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources.ingest import apply_defaults, ingest
 from shoplens.sources.schemas import TableSpec
@@ -25,15 +26,15 @@ class DatabaseLoadError(RuntimeError):
 def write_jdbc(df: DataFrame, target: DatabaseTarget, table: str) -> int:
     """Replace ``table`` in the database with the rows of ``df``; returns the row count written.
 
-    The row count is taken from the DataFrame before writing, so the figure
-    reported is the figure sent. Any error is raised as ``DatabaseLoadError``.
+    The rows are counted as they are sent, in the same pass. Any error is
+    raised as ``DatabaseLoadError``.
     """
-    rows = df.count()
+    seen = Observation()
     try:
-        df.write.jdbc(target.url, table, mode="overwrite", properties=dict(target.properties))
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.jdbc(target.url, table, mode="overwrite", properties=dict(target.properties))
     except Exception as exc:
         raise DatabaseLoadError(f"writing {table} failed: {exc}") from exc
-    return rows
+    return seen.get["rows"]
 
 
 def create_typed_table(spark: SparkSession, database: str, table: TableSpec, location: str) -> str:
@@ -46,5 +47,6 @@ def create_typed_table(spark: SparkSession, database: str, table: TableSpec, loc
 def load_typed_table(spark: SparkSession, raw: DataFrame, table: TableSpec, name: str) -> int:
     """Append the ingested rows of ``raw`` (defaults applied to absent columns); returns rows loaded."""
     rows = ingest(apply_defaults(raw, table), table)
-    rows.write.insertInto(name)
-    return rows.count()
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(name)
+    return seen.get["rows"]

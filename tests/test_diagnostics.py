@@ -83,3 +83,14 @@ def test_more_than_ten_thousand_levels(spark):
     assert ones[2] == {"product_category_Apparel"}  # its size is not among the training rows
     heat = return_heatmap(rows.withColumn("product_category", F.when(F.col("transaction_id") < 5, "A").otherwise("B")))
     assert heat.count() == 2 * n and heat.agg(F.countDistinct("size_order")).first()[0] == n
+
+
+def test_split_ignores_row_order_and_bucket_count(spark, small_dir):
+    from shoplens.plans.metrics import metrics_inputs
+
+    customers, purchases, returns = metrics_inputs(spark, small_dir)
+    rows = dg.model_rows(purchases, returns, customers)
+    shuffled = rows.orderBy(F.desc("total_amount"), F.rand(3))
+    splits = [dg.stratified_split(r, bucket_bits=b) for r, b in ((rows, None), (shuffled, 3), (shuffled, 12))]
+    first, *others = [sorted(map(repr, x.collect())) for x in splits]
+    assert all(first == other for other in others)

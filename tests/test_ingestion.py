@@ -145,3 +145,20 @@ def test_ingestion_report_counts_rows_and_warns_on_repeated_keys(spark, odd_dir,
     assert report["rows"] == customers.count() and report["columns"] == 9
     assert report["repeated_keys"] == repeated.count() > 0
     assert any("occur on more than one row" in m for m in caplog.messages)
+
+
+def test_a_failed_database_load_is_an_error(spark, small_dir):
+    """No database: the URL names no known kind."""
+    from shoplens.sources.database import DatabaseLoadError, DatabaseTarget
+
+    with pytest.raises(DatabaseLoadError):
+        ingestion.run_database_load(spark, small_dir, DatabaseTarget("jdbc:none://nowhere/db", {}))
+
+
+def test_absent_columns_take_their_declared_defaults(spark, small_dir):
+    for name, table in TABLES.items():
+        raw = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        for column in table.defaults:
+            found = ingest(raw.drop(column), name, with_defaults=True)
+            assert found.select(column).distinct().count() == 1 and found.columns == table.column_names
+    assert any(table.defaults for table in TABLES.values())

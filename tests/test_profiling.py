@@ -73,3 +73,23 @@ def test_frequency_rank_is_a_total_order_across_partitions(spark):
         counts[v] = counts.get(v, 0) + 1
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
     assert sorted(got, key=lambda t: t[2]) == [(v, c, i + 1) for i, (v, c) in enumerate(expected)]
+
+
+def test_box_joins_no_purchases_on_the_channel(spark, sf_dir, odd_dir):
+    """Quantiles are the same for any number of buckets, and approximate boxes count outliers by their own fences."""
+    import numpy as np
+
+    from shoplens.operators.profiling import box_statistics
+    from shoplens.operators.quantiles import exact_quantiles
+    from shoplens.sources.ingest import load_table
+
+    purchases = load_table(spark, sf_dir, "purchases")
+    few, many = (exact_quantiles(purchases, "total_amount", [0.1, 0.5], by=["sales_channel"], buckets=b) for b in (3, 500))
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect()))
+    rows = purchases.where("total_amount IS NOT NULL").select("sales_channel", "total_amount").toPandas()
+    for r in box_statistics(purchases, approximate=True).collect():
+        v = rows[rows["sales_channel"] == r["sales_channel"]]["total_amount"].astype(float).to_numpy()
+        inside = v[(v >= r["q1"] - 1.5 * r["iqr"]) & (v <= r["q3"] + 1.5 * r["iqr"])]
+        assert (r["n"], r["outliers"]) == (len(v), len(v) - len(inside))
+        assert (r["lower_whisker"], r["upper_whisker"]) == (inside.min(), inside.max())
+        assert abs(np.mean(v <= r["median"]) - 0.5) < 0.01
