@@ -60,6 +60,10 @@ def purchase_lines(purchases: DataFrame, returns: DataFrame, return_columns=("re
     return purchases.join(r, "transaction_id", "left")
 
 
+#: Measures of customer_aggregates that add up; the two dates combine by minimum and maximum.
+ADDITIVE_MEASURES = ("frequency", "gross_monetary", "total_refunded", "total_quantity", "returns_count")
+
+
 def customer_aggregates(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     """Additive purchase measures per ``customer_id``, the null customer included."""
     lines = purchase_lines(purchases, returns).withColumn(

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.channels import CHANNEL_PERFORMANCE_CTES, click_rate, conversion_rate, spend_totals
 from shoplens.operators.customers import (
+    ADDITIVE_MEASURES,
     analysis_time,
+    combine_aggregates,
     customer_aggregates,
     finish_metrics,
 )
@@ -186,16 +188,14 @@ def customer_metrics_stream(
     """Keep customer metrics current while purchases and returns arrive, late and repeated rows included.
 
     Each micro-batch lands its rows (one folder per batch id, so a replay
-    rewrites the same folder): purchases partitioned by a customer hash
-    bucket, and returns plus a transaction-to-customer key table partitioned
-    by a transaction hash bucket. It then finds the customers it touches
-    (buyers of new purchases, and buyers of purchases that new returns refer
-    to), reads only the bucket partitions those customers and their
-    transactions fall in, recomputes just their aggregates, and writes new
-    versions of the aggregate state and of the metrics table.
+    rewrites the same folder), partitioned by a hash bucket of the transaction.
+    It then takes only the transactions it touches, aggregates them with and
+    without its own rows, and adds the difference to the aggregate state. A
+    batch thus costs what it touches, however long the history of a customer.
+    ``buckets`` should grow with the rows expected, as whole buckets are read.
     """
     home = _stream_home(spark, "customer_metrics", f"{folder}|{purchases_glob}|{returns_glob}", output_dir)
-    landed_p, landed_k, landed_r = f"{home}/landed_purchases", f"{home}/landed_keys", f"{home}/landed_returns"
+    landed_p, landed_r = f"{home}/landed_purchases", f"{home}/landed_returns"
     state, table = f"{home}/aggregates", f"{home}/table"
     purchases = ingest(read_stream(spark, folder, "purchases", purchases_glob, max_files_per_trigger), "purchases")
     returns = ingest(
@@ -205,51 +205,38 @@ def customer_metrics_stream(
         returns.withColumn("_kind", F.lit("r")), allowMissingColumns=True
     )
     p_cols, r_cols = spec("purchases").column_names, spec("product_returns").column_names
-    layouts = {
-        landed_p: spec("purchases").ddl(),
-        landed_k: "transaction_id string, customer_id string",
-        landed_r: spec("product_returns").ddl(),
-    }
-
-    def read_landed(path: str, batch_id: int | None = None) -> DataFrame:
-        """Landed rows with their bucket (and batch) columns; empty batches have no files."""
-        if batch_id is None:
-            return spark.read.schema(f"{layouts[path]}, batch int, _bucket int").parquet(path)
-        return spark.read.schema(f"{layouts[path]}, _bucket int").parquet(f"{path}/batch={batch_id}")
-
-    def land(df: DataFrame, path: str, bucket_col: str, batch_id: int) -> None:
-        bucketed = df.withColumn("_bucket", _bucket(bucket_col, buckets)).repartition("_bucket")
-        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{path}/batch={batch_id}")
+    layouts = {landed_p: spec("purchases").ddl(), landed_r: spec("product_returns").ddl()}
 
-    def landed(path: str, ids: list[int]) -> DataFrame:
-        return read_landed(path).where(F.col("_bucket").isin(ids)).drop("_bucket", "batch")
+    def land(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+        """Write a batch's rows and return their transactions and buckets."""
+        bucketed = df.withColumn("_bucket", _bucket("transaction_id", buckets)).repartition("_bucket")
+        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{path}/batch={batch_id}")
+        written = spark.read.schema(f"{layouts[path]}, _bucket int").parquet(f"{path}/batch={batch_id}")
+        return written.select("transaction_id", "_bucket")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_p = batch.where(F.col("_kind") == "p").select(*p_cols)
-        new_r = batch.where(F.col("_kind") == "r").select(*r_cols)
-        land(new_p, landed_p, "customer_id", batch_id)
-        land(new_p.select("transaction_id", "customer_id"), landed_k, "transaction_id", batch_id)
-        land(new_r, landed_r, "transaction_id", batch_id)
-        new_p = read_landed(landed_p, batch_id).drop("_bucket")
-        new_r = read_landed(landed_r, batch_id)
-        new_r_tx = new_r.select("transaction_id").distinct()
-        keys = landed(landed_k, _bucket_ids(new_r, "_bucket"))
-        touched = (
-            new_p.select("customer_id")
-            .unionByName(keys.join(new_r_tx, "transaction_id", "left_semi").select("customer_id"))
-            .distinct()
-            .withColumn("_bucket", _bucket("customer_id", buckets))
-        ).checkpoint(eager=True)
-        their_p = landed(landed_p, _bucket_ids(touched, "_bucket"))
-        their_p = their_p.join(touched, _same_customer(their_p, touched), "left_semi").checkpoint(eager=True)
-        tx_buckets = _bucket_ids(their_p.select(_bucket("transaction_id", buckets).alias("_b")), "_b")
-        their_r = landed(landed_r, tx_buckets).select(*r_cols)
-        fresh = customer_aggregates(their_p.select(*p_cols), their_r)
+        new_p = land(batch.where(F.col("_kind") == "p").select(*p_cols), landed_p, batch_id)
+        new_r = land(batch.where(F.col("_kind") == "r").select(*r_cols), landed_r, batch_id)
+        touched = new_p.unionByName(new_r).distinct().checkpoint(eager=True)
+        in_buckets = F.col("_bucket").isin(_bucket_ids(touched, "_bucket"))
+
+        def aggregates(last_batch: int) -> DataFrame:
+            """Measures of the touched transactions, from the batches up to ``last_batch``."""
+            rows = [
+                spark.read.schema(f"{layouts[path]}, batch int, _bucket int").parquet(path)
+                .where(in_buckets & (F.col("batch") <= last_batch))
+                .join(touched.select("transaction_id"), "transaction_id", "left_semi").select(*columns)
+                for path, columns in ((landed_p, p_cols), (landed_r, r_cols))
+            ]
+            return customer_aggregates(*rows)
+
+        past = aggregates(batch_id - 1)
+        taken_back = past.select(
+            *[(-F.col(c)).alias(c) if c in ADDITIVE_MEASURES else F.col(c) for c in past.columns]
+        )
         prior = versioned.previous(spark, state, batch_id)
-        if prior is None:
-            merged = fresh
-        else:
-            merged = prior.join(touched, _same_customer(prior, touched), "left_anti").unionByName(fresh)
+        known = [prior] if prior is not None else []
+        merged = combine_aggregates(*known, aggregates(batch_id), taken_back)
         versioned.commit(spark, merged, state, batch_id)
         current = spark.read.parquet(f"{state}/v={batch_id}")
         versioned.commit(spark, finish_metrics(customers, current, analysis_time(current)), table, batch_id)
@@ -269,11 +256,6 @@ def customer_metrics_stream(
     return out
 
 
-def _same_customer(left: DataFrame, keys: DataFrame):
-    """Join condition on customer_id that also pairs null with null (the guest-checkout group)."""
-    return left["customer_id"].eqNullSafe(keys["customer_id"])
-
-
 def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], spec(table).struct())
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.channels import channel_performance
 from shoplens.operators.customers import customer_metrics
 from shoplens.sources.ingest import load_table
+from shoplens.sources.schemas import spec
 from shoplens.streaming import jobs
 
 
@@ -72,3 +73,28 @@ def test_customer_metrics_stream_equals_batch(spark, odd_dir, tmp_path):
     final = jobs.customer_metrics_stream(spark, str(src), customers, output_dir=out, max_files_per_trigger=2)
     expected = customer_metrics(customers, load_table(spark, odd_dir, "purchases"), load_table(spark, odd_dir, "product_returns"))
     assert _rows(final.select(*expected.columns)) == _rows(expected)
+
+
+def test_a_later_batch_adds_to_a_long_account(spark, tmp_path):
+    """A made-up house account with a long history; the second batch holds one of its purchases and one return."""
+    src, out = tmp_path / "arrivals", str(tmp_path / "out")
+    src.mkdir()
+    names = {t: spec(t).struct() for t in ("purchases", "product_returns")}
+
+    def arrive(table, ids, number):
+        day = F.lit("2024-05-01").cast("timestamp_ntz")
+        known = {"transaction_id": F.format_string("T%05d", "id"), "return_id": F.format_string("R%05d", "id"), "customer_id": F.lit("HOUSE"),
+                 "transaction_date": day, "return_date": day, "total_amount": F.lit(2), "refund_amount": F.lit(1), "quantity": F.lit(1)}
+        rows = ids.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in names[table]])
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{table}{number}"))
+        part = next((tmp_path / f"{table}{number}").glob("part-*"))
+        part.rename(src / f"{table}-{number}.parquet")
+
+    customers = spark.createDataFrame([("HOUSE", *[None] * 8)], spec("customers").struct())
+    arrive("purchases", spark.range(5000), 0)
+    arrive("product_returns", spark.range(10), 0)
+    jobs.customer_metrics_stream(spark, str(src), customers, output_dir=out)
+    arrive("purchases", spark.range(5000, 5001), 1)
+    arrive("product_returns", spark.range(4999, 5000), 1)
+    row = jobs.customer_metrics_stream(spark, str(src), customers, output_dir=out, max_files_per_trigger=5).first()
+    assert (row["frequency"], row["gross_monetary"], row["total_refunded"], row["returns_count"]) == (5001, 10002, 11, 11)
