@@ -27,11 +27,11 @@ from shoplens.llm.tables import kept
 #: No UTF-8 text holds this byte: it ends a text, and stands for what precedes one.
 END = b"\xff"
 #: Bytes of text that are scored at a time, unless a single text is longer.
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 #: Scored grams that a task keeps for its next lots.
-REMEMBERED = 1 << 21
-#: Distinct items that a task counts before it passes them on.
-COUNTED_AT_ONCE = 1 << 21
+REMEMBERED = 1 << 20
+#: Distinct grams and words that a task counts before it passes them on.
+GRAMS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 18
 
 
 def _grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,15 +80,18 @@ def corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams = Counter(), []
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for keys, values, is_gram in ([*_merge(grams), True] if grams else [[], [], True], [list(words), list(words.values()), False]):
+        def flush(ended: bool = False) -> Iterator[pa.RecordBatch]:
+            counted = [[list(words), list(words.values()), False]] if words else []
+            if grams and (ended or len(grams[0][0]) > GRAMS_AT_ONCE):
+                counted.append([*_merge(grams), True])
+                grams.clear()
+            for keys, values, is_gram in counted:
                 for i in range(0, len(keys), 1 << 17):
                     part = keys[i : i + (1 << 17)]
                     empty = pa.nulls(len(part), pa.binary() if is_gram else pa.int64())
                     pair = [pa.array(part.view(np.int64)), empty] if is_gram else [empty, pa.array(part, pa.binary())]
                     yield pa.RecordBatch.from_arrays([*pair, pa.array(values[i : i + (1 << 17)], pa.int64())], ["gram", "word", "n"])
             words.clear()
-            grams.clear()
 
         for batch in batches:
             encoded = [(t or "").encode() for t in batch["text"].to_pylist()]
@@ -96,11 +99,11 @@ def corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
                 for text in encoded[lot]:
                     words.update(_tokens(text))
                 grams.append(np.unique(_grams(encoded[lot], depth)[0], return_counts=True))
-                if sum(len(k) for k, _ in grams) > COUNTED_AT_ONCE:
+                if sum(len(k) for k, _ in grams) > GRAMS_AT_ONCE:
                     grams[:] = [_merge(grams)]
-                if len(words) > COUNTED_AT_ONCE or (grams and len(grams[0][0]) > COUNTED_AT_ONCE):
+                if len(words) > WORDS_AT_ONCE or len(grams[0][0]) > GRAMS_AT_ONCE:
                     yield from flush()
-        yield from flush()
+        yield from flush(ended=True)
 
     return texts.mapInArrow(count, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
 
@@ -232,11 +235,12 @@ def score_texts(
     n_train = n_train or 0
     nodes = context_nodes(grams, depth).where(F.col("zeros") + F.col("ones") >= n_bytes / resolution).toArrow()
     frequent = words.where(F.col("n") >= n_train / resolution).toArrow()
-    sent = docs.sparkSession.sparkContext.broadcast(({c: nodes[c].to_numpy() for c in nodes.column_names}, frequent))
+    tree = ContextTree({c: nodes[c].to_numpy() for c in nodes.column_names}, depth)
+    del nodes
+    sent = docs.sparkSession.sparkContext.broadcast((tree, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, frequent = sent.value
-        tree = ContextTree(nodes, depth)
+        tree, frequent = sent.value
         logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.5).tolist()))
         for batch in batches:
             encoded = [(t or "").encode() for t in batch["text"].to_pylist()]
