@@ -123,10 +123,9 @@ def context_nodes(grams: DataFrame, depth: int) -> DataFrame:
     ``zeros`` and ``ones``, and ``stop``, the weight of this context's own
     estimate against those of its longer contexts.
     """
-    byte = F.col("gram").bitwiseAND(F.lit(255))
     bits = F.explode(F.expr("transform(sequence(0, 7), k -> struct("
                             "shiftleft(1L, k) | shiftright(gram & 255, 8 - k) AS bits, shiftright(gram & 255, 7 - k) & 1 AS bit))"))
-    level = grams.select(F.shiftrightunsigned("gram", 8).alias("context"), bits.alias("at"), "n", byte.alias("byte")).groupBy(
+    level = grams.select(F.shiftrightunsigned("gram", 8).alias("context"), bits.alias("at"), "n").groupBy(
         "context", F.col("at.bits").alias("bits")
     ).agg(F.sum(F.when(F.col("at.bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
           F.sum(F.when(F.col("at.bit") == 1, F.col("n")).otherwise(0)).alias("ones"), F.lit(None).cast("double").alias("longer"))
