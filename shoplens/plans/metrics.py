@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.channels import channel_performance, channel_roi, monthly_cac
-from shoplens.operators.cohorts import cohort_retention
+from shoplens.operators.cohorts import cac_payback, cohort_retention
 from shoplens.operators.customers import customer_metrics, rfm_table
 from shoplens.plans.tables import write_table
 from shoplens.sources.ingest import load_table
@@ -51,6 +51,11 @@ def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_retention(load_table(spark, source_dir, "customers"), load_table(spark, source_dir, "purchases"))
 
 
+def run_cac_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many months after signup each acquisition channel has earned back what its customers cost."""
+    return cac_payback(*metrics_inputs(spark, source_dir), channel_costs(spark, source_dir))
+
+
 def run_customer_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute customer metrics and write them as the ``customer_metrics`` table."""
     return write_table(spark, compute_customer_metrics(spark, source_dir), "customer_metrics", output_dir)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from shoplens.operators import profiling as p
 from shoplens.operators import segmentation as s
 from shoplens.operators.customers import customer_metrics, rfm_table
+from shoplens.operators.dashboard import value_tiers
+from shoplens.operators.migration import QUARTERS, known_before, migration
 from shoplens.plans.metrics import channel_costs, metrics_inputs
 from shoplens.plans.tables import write_table
 from shoplens.session import checkpoint_root, table_path
@@ -102,7 +107,8 @@ def _metrics_once(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_metrics(*metrics_inputs(spark, source_dir)).checkpoint(eager=True)
 
 
-def _segmented_customers(spark, source_dir, k=4, seed=42, n_init=10):
+def segmented_customers(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
+    """Customer metrics with each customer's K-Means segment and the CAC of its channel."""
     metrics = _metrics_once(spark, source_dir)
     labelled, _, _ = segment_points(scaled_points(spark, source_dir, metrics), k, seed, n_init)
     return s.customer_segments(metrics, labelled, channel_costs(spark, source_dir))
@@ -110,13 +116,13 @@ def _segmented_customers(spark, source_dir, k=4, seed=42, n_init=10):
 
 def run_segment_roi(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 42, n_init: int = 10):
     """Customers, lifetime value and CAC per K-Means segment, Inactive included."""
-    return s.segment_roi(_segmented_customers(spark, source_dir, k, seed, n_init))
+    return s.segment_roi(segmented_customers(spark, source_dir, k, seed, n_init))
 
 
 def run_customer_dimension(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's customer dimension (segment, lifetime value, CAC) and return it."""
     return write_table(
-        spark, s.customer_dimension(_segmented_customers(spark, source_dir)), "customer_dimension", output_dir
+        spark, s.customer_dimension(segmented_customers(spark, source_dir)), "customer_dimension", output_dir
     )
 
 
@@ -156,3 +162,33 @@ def run_segmentation(
     for name, df in outputs.items():
         counts.append((name, write_table(spark, df, name, base).count()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
+
+
+def run_segment_migration(
+    spark: SparkSession, source_dir: str, days: Sequence[dt.date] = QUARTERS, output_dir: str | None = None
+) -> DataFrame:
+    """Customers moving between value tiers from each of ``days`` to the next.
+
+    Every day sees only what was known before it. The same table for K-Means
+    segments, fitted anew for each day, is written as ``kmeans_migration``.
+    """
+    base = output_dir or table_path(spark, "segment_migration")
+    checkpoint_root(spark)
+    tables = metrics_inputs(spark, source_dir)
+    tiers, segments = [], []
+    for day in days:
+        metrics = customer_metrics(*known_before(tables, day)).select(
+            "customer_id", "recency", "frequency", "net_monetary", F.lit(None).cast("string").alias("customer_segment")
+        ).checkpoint()
+        tier = value_tiers(metrics).select("customer_id", F.col("customer_segment").alias("segment"))
+        tiers.append(write_table(spark, tier, f"tiers/{day}", base))
+        buyers, _, _ = segment_points(scaled_points(spark, source_dir, metrics))
+        inactive = metrics.where("frequency = 0").select("customer_id", F.lit(s.INACTIVE).alias("segment"))
+        segments.append(write_table(spark, buyers.select("customer_id", "segment").unionByName(inactive), f"segments/{day}", base))
+
+    def moves(labels: list[DataFrame]) -> DataFrame:
+        steps = zip(pairwise(labels), pairwise(days))
+        return reduce(DataFrame.unionByName, [migration(*tables, *dates) for tables, dates in steps])
+
+    write_table(spark, moves(segments), "kmeans_migration", base)
+    return moves(tiers)
