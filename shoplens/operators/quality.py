@@ -11,6 +11,8 @@ explicit cascading delete.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -218,6 +220,47 @@ def repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+#: Tables whose rows refer to another: child, its column, and the table it names a key of.
+REFERENCES = {"purchases": ("customer_id", "customers"), "product_returns": ("transaction_id", "purchases")}
+UNIQUE_COLUMNS = {t.name: [t.key] + ["email"] * (t.name == "customers") for t in TABLES.values()}
+
+
+def judge_rows(df: DataFrame, table: str, accepted_parents: DataFrame | None = None) -> DataFrame:
+    """Distinct rows of ``df`` with the names of the declared rules they break, in ``rules``, and their ``copies``.
+
+    The rules are ``max_length``, ``not_null``, ``range``, ``reference`` (to
+    ``accepted_parents``, for tables that refer to another) and ``unique``: a
+    key or email that stands on several distinct rows counts against all of
+    them, whatever else they break. Nulls break only ``not_null``.
+    """
+    rows = distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    def broken(checks: list[tuple[str, str, Column]]) -> Column:
+        return reduce(or_, [F.coalesce(condition, F.lit(False)) for *_, condition in checks], F.lit(False))
+
+    rules = {"max_length": broken(_length_checks(table)), "not_null": broken(_null_checks(table)), "range": broken(_range_checks(table))}
+    if table in REFERENCES:
+        column, parent = REFERENCES[table]
+        known = accepted_parents.select(F.col(spec(parent).key).alias(column), F.lit(True).alias("_known"))
+        rows = rows.join(known, column, "left")
+        rules["reference"] = F.col(column).isNotNull() & F.col("_known").isNull()
+    shared = []
+    for column in UNIQUE_COLUMNS[table]:
+        values = distinct.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(f"_{column}_rows"))
+        rows = rows.join(values.where(F.col(f"_{column}_rows") > 1), column, "left")
+        shared.append(("unique", column, F.col(f"_{column}_rows").isNotNull()))
+    rules["unique"] = broken(shared)
+    names = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in rules.items()]))
+    return rows.select(*df.columns, names.alias("rules"), "copies")
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """Rows to keep out: those that break a rule, and every further copy of a row, as a ``repeat``."""
+    broken = judged.where(F.size("rules") > 0).drop("copies")
+    copies = judged.where("copies > 1").withColumn("copies", F.explode(F.sequence(F.lit(2).cast("long"), F.col("copies"))))
+    return broken.unionByName(copies.drop("copies").withColumn("rules", F.array(F.lit("repeat"))))
+
+
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     parts = list(parts)
     out = parts[0]
@@ -349,3 +392,34 @@ UNION ALL SELECT 'product_returns', count(*),
        count(*) FILTER (WHERE transaction_id IS NULL OR transaction_id NOT IN (SELECT transaction_id FROM gone_tx))
 FROM product_returns_in""",
 )
+
+
+def _judged_sql(t) -> list[str]:
+    """Distinct rows of a table with the rules they break, as common table expressions."""
+    ranges = [f"NOT ({rule})" for table, _, _, rule in RANGE_RULES if table == t.name] or ["false"]
+    tests = {
+        "max_length": [f"length({c.name}) > {c.max_length}" for c in t.bounded_columns],
+        "not_null": [f"{c} IS NULL" for c in t.not_null_columns],
+        "range": ranges,
+        "unique": [f"({c} IS NOT NULL AND count(*) OVER (PARTITION BY {c}) > 1)" for c in UNIQUE_COLUMNS[t.name]],
+    }
+    if t.name in REFERENCES:
+        column, parent = REFERENCES[t.name]
+        tests["reference"] = [f"{column} NOT IN (SELECT {spec(parent).key} FROM {parent}_judged WHERE len(rules) = 0)"]
+    cases = ", ".join(f"CASE WHEN {' OR '.join(tests[name])} THEN '{name}' END" for name in sorted(tests))
+    return [
+        f"{t.name}_rows AS (SELECT *, count(*) AS copies FROM {t.name}_in GROUP BY ALL)",
+        f"{t.name}_judged AS (SELECT *, list_filter([{cases}], lambda x: x IS NOT NULL) AS rules FROM {t.name}_rows)",
+    ]
+
+
+QUARANTINED_ROWS_SQL = compose_sql(
+    INGESTED_CTES + tuple(cte for t in TABLES.values() for cte in _judged_sql(t)),
+    _sql_union(
+        [
+            f"SELECT '{t.name}' AS table_name, {t.key} AS row_key, rules FROM {t.name}_judged WHERE len(rules) > 0 "
+            f"UNION ALL SELECT '{t.name}', {t.key}, ['repeat'] FROM (SELECT {t.key}, unnest(range(1, copies)) FROM {t.name}_judged)"
+            for t in TABLES.values()
+        ]
+    ),
+)

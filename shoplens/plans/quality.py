@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shoplens.operators.spellings import preferred_spellings, respell
 from shoplens.plans.tables import write_table
 from shoplens.session import table_path
 from shoplens.sources.ingest import load_table, load_tables
+from shoplens.sources.schemas import TABLES
 
 
 def run_harmonise_spellings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,6 +72,25 @@ def run_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.repeated_rows(load_tables(spark, source_dir))
 
 
+def run_enforce_constraints(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the four tables into accepted and quarantined rows, write both, and list the quarantined ones.
+
+    Customers are judged before the purchases that refer to them, and these
+    before their returns. ``accepted/<table>.parquet`` can be the source of
+    any other job; ``quarantine/<table>`` has all columns and the broken rules.
+    """
+    base = output_dir or table_path(spark, "constraints")
+    accepted, found = {}, []
+    for table in TABLES.values():
+        parents = accepted[q.REFERENCES[table.name][1]] if table.name in q.REFERENCES else None
+        judged = write_table(spark, q.judge_rows(load_table(spark, source_dir, table.name), table.name, parents), table.name, f"{base}/judged")
+        good = judged.where(F.size("rules") == 0).select(*table.column_names)
+        accepted[table.name] = write_table(spark, good, f"{table.name}.parquet", f"{base}/accepted")
+        bad = write_table(spark, q.quarantined(judged), table.name, f"{base}/quarantine")
+        found.append(bad.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key"), "rules"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def run_cascade_delete(
     spark: SparkSession,
     source_dir: str,
