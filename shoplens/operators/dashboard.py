@@ -135,14 +135,19 @@ def filter_domains(fact: DataFrame) -> DataFrame:
 class DashboardFilter:
     """The dashboard's global filter. ``None`` selects every value of the domain.
 
-    Dates are inclusive calendar days of ``transaction_date``. Rows with a null
-    channel or segment never pass, and an empty list selects nothing.
+    Dates are inclusive calendar days of ``transaction_date`` and
+    ``return_date``. Rows with a null channel or segment never pass, and an
+    empty list selects nothing. Return days and sales channels limit rows only
+    if they are given.
     """
 
     start: dt.date | None = None
     end: dt.date | None = None
     channels: Sequence[str] | None = None
     segments: Sequence[str] | None = None
+    return_start: dt.date | None = None
+    return_end: dt.date | None = None
+    sales_channels: Sequence[str] | None = None
 
 
 def _in_list(column: str, values: Sequence[str] | None):
@@ -165,12 +170,18 @@ def _day_range(column: str, start: dt.date | None, end: dt.date | None):
 
 
 def filtered_fact(fact: DataFrame, flt: DashboardFilter = DashboardFilter()) -> DataFrame:
-    """Fact rows inside the filter's dates, channels and segments."""
-    return fact.where(
-        _day_range("transaction_date", flt.start, flt.end)
-        & _in_list("acquisition_channel", flt.channels)
-        & _in_list("customer_segment", flt.segments)
-    )
+    """Fact rows inside the filter; those without a transaction date never pass."""
+    rows = labelled_fact(fact, flt).where(F.col("transaction_date").isNotNull())
+    return rows if flt.sales_channels is None else rows.where(_in_list("sales_channel", flt.sales_channels))
+
+
+def labelled_fact(fact: DataFrame, flt: DashboardFilter = DashboardFilter()) -> DataFrame:
+    """Fact rows inside the filter's channels, segments and, where given, dates."""
+    rows = fact.where(_in_list("acquisition_channel", flt.channels) & _in_list("customer_segment", flt.segments))
+    for column, start, end in (("transaction_date", flt.start, flt.end), ("return_date", flt.return_start, flt.return_end)):
+        if start is not None or end is not None:
+            rows = rows.where(_day_range(column, start, end))
+    return rows
 
 
 def filtered_returns(
@@ -209,6 +220,22 @@ def revenue_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
+def segment_revenue(rows: DataFrame) -> DataFrame:
+    """Transactions, returns, list revenue, discounts, refunds and net revenue per segment."""
+    per = rows.groupBy(F.col("customer_segment").alias("segment")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if("is_returned").alias("returned_transactions"),
+        money_sum(F.col("quantity") * F.col("price_per_unit")).alias("list_revenue"),
+        money_sum(F.col("total_amount")).alias("paid"),
+        money_sum(F.col("refund_amount")).alias("refunds"),
+    )
+    return per.select(
+        "segment", "transactions", "returned_transactions", (F.col("returned_transactions") / F.col("transactions")).alias("return_rate"),
+        "list_revenue", (F.col("list_revenue") - F.col("paid")).cast("decimal(20,2)").alias("discounts"), "refunds",
+        (F.col("paid") - F.col("refunds")).cast("decimal(20,2)").alias("net_revenue"),
+    )
+
+
 def _step(order: int, name: str, amount, measure: str | None = None):
     fields = [F.lit(order).alias("step_order"), F.lit(name).alias("step")]
     if measure is not None:

@@ -10,13 +10,17 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import dashboard as d
-from shoplens.operators.customers import customer_metrics
+from shoplens.operators import star
+from shoplens.operators.customers import METRIC_COLUMNS, customer_metrics
 from shoplens.plans.metrics import channel_costs, metrics_inputs
+from shoplens.plans.segmentation import segmented_customers
 from shoplens.plans.tables import write_table
-from shoplens.session import table_path
+from shoplens.session import checkpoint_root, table_path
 from shoplens.sources.ingest import load_table
+from shoplens.sources.schemas import CUSTOMERS
 
 
 def _segmented(spark: SparkSession, source_dir: str):
@@ -30,8 +34,8 @@ def compute_dashboard_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return d.dashboard_fact(purchases, returns, segmented)
 
 
-def _filtered(spark, source_dir, start=None, end=None, channels=None, segments=None) -> DataFrame:
-    return d.filtered_fact(compute_dashboard_fact(spark, source_dir), d.DashboardFilter(start, end, channels, segments))
+def _filtered(spark: SparkSession, source_dir: str, **filter_args) -> DataFrame:
+    return d.filtered_fact(compute_dashboard_fact(spark, source_dir), d.DashboardFilter(**filter_args))
 
 
 def run_value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,16 +58,9 @@ def run_filter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return d.filter_domains(compute_dashboard_fact(spark, source_dir))
 
 
-def run_filtered_fact(
-    spark: SparkSession,
-    source_dir: str,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-    channels: Sequence[str] | None = None,
-    segments: Sequence[str] | None = None,
-) -> DataFrame:
-    """The fact under the dashboard's global filter (dates, channels, segments)."""
-    return _filtered(spark, source_dir, start, end, channels, segments)
+def run_filtered_fact(spark: SparkSession, source_dir: str, **filter_args) -> DataFrame:
+    """The fact under the dashboard's global filter; ``filter_args`` are the fields of ``DashboardFilter``."""
+    return _filtered(spark, source_dir, **filter_args)
 
 
 def run_revenue_kpis(spark: SparkSession, source_dir: str, **filter_args) -> DataFrame:
@@ -186,3 +183,54 @@ def run_dashboard_refresh(
     counts.append(("dashboard_fact", fact.count()))
     counts.append(("dashboard_customers", segmented.count()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
+
+
+def run_segment_dashboard(spark: SparkSession, source_dir: str, output_dir: str | None = None, **filter_args) -> DataFrame:
+    """Revenue, discounts, refunds and return rate of each K-Means segment under all global filters.
+
+    ``filter_args`` are the fields of ``DashboardFilter``; rows without a sales
+    channel never pass. The tables behind the charts are written for the same selection.
+    """
+    base = output_dir or table_path(spark, "segment_dashboard")
+    flt = d.DashboardFilter(**filter_args)
+    checkpoint_root(spark)
+    customers = segmented_customers(spark, source_dir).select(
+        "customer_id", "acquisition_channel", F.col("segment").alias("customer_segment"), "net_monetary"
+    ).checkpoint()
+    fact = d.dashboard_fact(load_table(spark, source_dir, "purchases"), load_table(spark, source_dir, "product_returns"), customers)
+    chosen = F.col("sales_channel").isNotNull() if flt.sales_channels is None else F.col("sales_channel").isin(list(flt.sales_channels))
+    rows = write_table(spark, d.labelled_fact(fact, flt).where(chosen), "selection", base)
+    charts = {
+        "revenue_bridge": d.revenue_bridge(d.revenue_kpis(rows)),
+        "refund_trend": d.refund_trend_monthly(rows),
+        "return_reasons": d.return_reasons(rows),
+        "return_heatmap": d.return_heatmap(rows),
+        "ltv_cac_matrix": d.ltv_cac_matrix(customers, channel_costs(spark, source_dir), flt.channels, flt.segments),
+    }
+    for name, chart in charts.items():
+        write_table(spark, chart, name, base)
+    return d.segment_revenue(rows)
+
+
+def run_star_schema(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write three fact tables and two customer dimensions for BI tools; returns their rows and unlinked rows."""
+    base = output_dir or table_path(spark, "star_schema")
+    checkpoint_root(spark)
+    customers = star.one_profile_each(segmented_customers(spark, source_dir)).checkpoint()
+    tables = {f"fact_{name}": write_table(spark, load_table(spark, source_dir, name), f"fact_{name}", base)
+              for name in ("purchases", "product_returns", "marketing_spend")}
+    channels = load_table(spark, source_dir, "customers").select(F.col("acquisition_channel").alias("channel"))
+    links = {
+        "fact_purchases": ("customer_id", customers),
+        "fact_product_returns": ("transaction_id", tables["fact_purchases"]),
+        "fact_marketing_spend": ("channel", channels),
+    }
+    tables["dim_customers"] = write_table(spark, customers.select(*CUSTOMERS.column_names, "segment"), "dim_customers", base)
+    figures = [c for c in METRIC_COLUMNS if c == "customer_id" or c not in CUSTOMERS.column_names]
+    metrics = customers.select(*figures, F.col("net_monetary").alias("ltv"), "cac")
+    tables["dim_customer_metrics"] = write_table(spark, metrics, "dim_customer_metrics", base)
+    unlinked = {name: star.unlinked_rows(tables[name], *link) for name, link in links.items()}
+    return spark.createDataFrame(
+        [(name, table.count(), unlinked.get(name, 0)) for name, table in tables.items()],
+        "table_name string, rows_written bigint, unlinked_rows bigint",
+    )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators.channels import channel_performance
 from shoplens.operators.customers import customer_metrics
+from shoplens.plans.metrics import run_channel_roi
 from shoplens.plans.tables import write_table
 from shoplens.session import table_path
-from shoplens.sources.csv_io import read_csv_table, write_csv
+from shoplens.sources.csv_io import NULL_TOKENS, is_missing, read_csv_strings, read_csv_table, typed_export, typed_value, write_csv
 from shoplens.sources.database import DatabaseTarget, create_typed_table, load_typed_table, write_jdbc
-from shoplens.sources.ingest import ingest, ingestion_report, load_table, read_raw
+from shoplens.sources.ingest import check_columns, ingest, ingestion_report, load_table, raw_path, read_raw
 from shoplens.sources.schemas import TABLES, spec
 
 ROWS_PER_BUCKET = 2_000_000
@@ -51,6 +55,37 @@ def run_csv_roundtrip(spark: SparkSession, source_dir: str, output_dir: str | No
     return read_csv_table(spark, path, spec("purchases"))
 
 
+def ingest_csv_exports(
+    spark: SparkSession, exports_dir: str, output_dir: str | None = None, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Ingest the four tables from ``<exports_dir>/<table>.csv`` and count valid, missing and malformed values.
+
+    Missing and malformed values become null; no row is lost. The tables are
+    written as ``<table>.parquet`` into one folder, which any other job takes
+    as its source; channel return on spend is computed from it right away.
+    Values are counted while the tables are written, in one pass.
+    """
+    base = output_dir or table_path(spark, "csv_exports")
+    counts = []
+    for table in TABLES.values():
+        raw = read_csv_strings(spark, raw_path(exports_dir, table.name, "csv"))
+        check_columns(raw, table)
+        seen = Observation(f"{table.name} values")
+        missing = [F.count_if(is_missing(c.name, null_tokens)).alias(f"missing {c.name}") for c in table.columns]
+        valid = [F.count_if(~is_missing(c.name, null_tokens) & typed_value(c.name, c.dtype).isNotNull()).alias(f"valid {c.name}")
+                 for c in table.columns]
+        observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"), *missing, *valid)
+        ingestion_report(write_table(spark, typed_export(observed, table, null_tokens), f"{table.name}.parquet", base), table.name)
+        found = seen.get
+        for column in table.column_names:
+            fit, gone = found[f"valid {column}"], found[f"missing {column}"]
+            counts.append((table.name, column, fit, gone, found["rows"] - fit - gone))
+    write_table(spark, run_channel_roi(spark, base), "channel_roi", base)
+    return spark.createDataFrame(
+        counts, "table_name string, column_name string, valid_values bigint, missing_values bigint, malformed_values bigint"
+    )
+
+
 def run_database_load(spark: SparkSession, source_dir: str, target: DatabaseTarget | None = None) -> DataFrame:
     """Ingest the four tables and replace them in the database ``target``.
 

@@ -9,11 +9,16 @@ file does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import BLANK_PATTERN
 from shoplens.sources.schemas import TableSpec
 
+#: What other programs write into CSV files for a missing value.
+NULL_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _OPTIONS = {
     "header": "true",
@@ -60,6 +65,17 @@ def read_csv_table(spark: SparkSession, path: str, table: TableSpec) -> DataFram
     return raw.select(*[typed_value(c.name, c.dtype).alias(c.name) for c in table.columns])
 
 
+def is_missing(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Whether text column ``name`` is empty, only white space or exactly one of ``null_tokens``."""
+    text = F.col(name)
+    return text.isNull() | text.rlike(BLANK_PATTERN) | text.isin(list(null_tokens))
+
+
+def typed_export(raw: DataFrame, table: TableSpec, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Text columns as ``table`` declares them; missing values and those that do not fit are null."""
+    return raw.select(*[F.when(~is_missing(c.name, null_tokens), typed_value(c.name, c.dtype)).alias(c.name) for c in table.columns])
+
+
 def type_violations(raw: DataFrame, table: TableSpec) -> DataFrame:
     """Per declared column: text values that do not fit the declared type (one aggregation)."""
     checks = [

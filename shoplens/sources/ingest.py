@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import blank_to_null
+from shoplens.sources.csv_io import read_csv_strings, typed_export
 from shoplens.sources.schemas import TABLES, TableSpec, spec
 
 log = logging.getLogger(__name__)
@@ -28,9 +29,9 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     if fmt == "parquet":
         return spark.read.parquet(raw_path(source_dir, table))
     if fmt == "csv":
-        from shoplens.sources.csv_io import read_csv_strings
-
-        return read_csv_strings(spark, raw_path(source_dir, table, "csv"))
+        raw = read_csv_strings(spark, raw_path(source_dir, table, "csv"))
+        check_columns(raw, spec(table))
+        return typed_export(raw, spec(table))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
