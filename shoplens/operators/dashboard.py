@@ -108,10 +108,16 @@ def dashboard_fact(purchases: DataFrame, returns: DataFrame, segmented: DataFram
 
 
 def filter_domains(fact: DataFrame) -> DataFrame:
-    """Filter options: date bounds and the channels and segments present in the fact."""
-    dates = fact.agg(
-        F.date_format(F.min("transaction_date"), "yyyy-MM-dd").alias("date_min"),
-        F.date_format(F.max("transaction_date"), "yyyy-MM-dd").alias("date_max"),
+    """Filter options: date bounds and the channels and segments present in the fact.
+
+    The fact is read once, for the date bounds of each channel and segment.
+    """
+    checkpoint_root(fact.sparkSession)
+    present = fact.groupBy("acquisition_channel", "customer_segment").agg(
+        F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last")
+    ).checkpoint(eager=True)
+    dates = present.agg(
+        F.date_format(F.min("first"), "yyyy-MM-dd").alias("date_min"), F.date_format(F.max("last"), "yyyy-MM-dd").alias("date_max")
     )
     date_rows = dates.select(
         F.explode(
@@ -123,7 +129,7 @@ def filter_domains(fact: DataFrame) -> DataFrame:
     ).select("r.kind", "r.value", F.lit(1).alias("ordinal")).where(F.col("value").isNotNull())
 
     def listed(column: str, kind: str) -> DataFrame:
-        values = fact.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
+        values = present.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
         return rank_by(values, [F.asc("value")], "ordinal").select(F.lit(kind).alias("kind"), "value", "ordinal")
 
     return date_rows.unionByName(listed("acquisition_channel", "channel")).unionByName(

@@ -21,6 +21,7 @@ from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
+BINS_PER_BLOCK = 1 << 16
 SUMMARY_COLUMNS = ("feature", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -84,22 +85,31 @@ def unpivot_features(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
+def value_counts(long: DataFrame) -> DataFrame:
+    """Rows ``c`` per feature and value, computed once: what statistics need is read from this smaller table."""
+    checkpoint_root(long.sparkSession)
+    values = long.where(F.col("value").isNotNull())
+    return values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+
+
 def describe(long: DataFrame, approximate: bool = False) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per feature of a long table."""
-    values = long.where(F.col("value").isNotNull())
-    basic = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    counts = value_counts(long)
+    basic = counts.groupBy("feature").agg(
+        F.sum("c").alias("count"),
+        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    away = F.col("value") - F.col("mean")
+    spread = counts.join(basic, "feature").groupBy("feature", "count").agg(F.sum(away * away * F.col("c")).alias("squares"))
+    spread = spread.select("feature", F.sqrt(F.col("squares") / F.nullif(F.col("count") - 1, F.lit(0))).alias("std"))
     probs, names = (0.25, 0.5, 0.75), ["q25", "q50", "q75"]
     if approximate:
-        quart = approx_quantiles(values, "value", probs, names, by=["feature"])
+        quart = approx_quantiles(long.where(F.col("value").isNotNull()), "value", probs, names, by=["feature"])
     else:
-        quart = exact_quantiles(values, "value", probs, names, by=["feature"])
-    return basic.join(quart, "feature").select(*SUMMARY_COLUMNS)
+        quart = exact_quantiles(counts, "value", probs, names, by=["feature"], materialize=False, weight="c")
+    return basic.join(spread, "feature").join(quart, "feature").select(*SUMMARY_COLUMNS)
 
 
 def rfm_long(rfm: DataFrame) -> DataFrame:
@@ -152,20 +162,18 @@ def histogram(long: DataFrame, bins: int | None = None) -> DataFrame:
     are equal. Values are binned arithmetically and the bin is then checked
     against its edges, so a value on an edge always lands in the upper bin.
     """
-    values = long.where(F.col("value").isNotNull())
-    basic = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("a"), F.max("value").alias("b")
-    )
-    quart = exact_quantiles(values, "value", (0.25, 0.75), ["_q1", "_q3"], by=["feature"])
+    values = value_counts(long)
+    basic = values.groupBy("feature").agg(F.sum("c").alias("n"), F.min("value").alias("a"), F.max("value").alias("b"))
+    quart = exact_quantiles(values, "value", (0.25, 0.75), ["_q1", "_q3"], by=["feature"], materialize=False, weight="c")
     spec = basic.join(quart, "feature")
     span = F.col("b") - F.col("a")
     fd = F.lit(2.0) * (F.col("_q3") - F.col("_q1")) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     sturges = span / (F.log2(F.col("n").cast("double")) + F.lit(1.0))
     width = F.when(fd > 0, F.least(fd, sturges)).otherwise(sturges)
     if bins is None:
-        k = F.when(span == 0, F.lit(1)).otherwise(F.ceil(span / width)).cast("int")
+        k = F.when(span == 0, F.lit(1)).otherwise(F.ceil(span / width)).cast("long")
     else:
-        k = F.lit(int(bins))
+        k = F.lit(int(bins)).cast("long")
     spec = spec.select("feature", "n", "a", "b", k.alias("k"))
 
     def edge(i):
@@ -173,7 +181,7 @@ def histogram(long: DataFrame, bins: int | None = None) -> DataFrame:
 
     binned = values.join(F.broadcast(spec), "feature")
     guess = F.when(F.col("b") == F.col("a"), F.lit(1)).otherwise(
-        F.floor((F.col("value") - F.col("a")) / (F.col("b") - F.col("a")) * F.col("k")).cast("int") + F.lit(1)
+        F.floor((F.col("value") - F.col("a")) / (F.col("b") - F.col("a")) * F.col("k")).cast("long") + F.lit(1)
     )
     binned = binned.withColumn("_i", F.least(F.greatest(guess, F.lit(1)), F.col("k")))
     binned = binned.withColumn(
@@ -185,8 +193,11 @@ def histogram(long: DataFrame, bins: int | None = None) -> DataFrame:
             F.col("_i")
         ),
     )
-    counts = binned.groupBy("feature", F.col("_i").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    all_bins = spec.select("feature", "a", "b", "k", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))
+    counts = binned.groupBy("feature", F.col("_i").alias("bin")).agg(F.sum("c").alias("count"))
+    # Bins can outnumber the values by far, so they are listed in blocks that many tasks fill in.
+    blocks = spec.select("feature", "a", "b", "k", F.explode(F.sequence(F.lit(1).cast("long"), F.col("k"), F.lit(BINS_PER_BLOCK))).alias("first"))
+    last = F.least(F.col("first") + BINS_PER_BLOCK - 1, F.col("k"))
+    all_bins = blocks.repartition("feature", "first").select("feature", "a", "b", "k", F.explode(F.sequence("first", last)).alias("bin"))
     return all_bins.join(counts, ["feature", "bin"], "left").select(
         "feature",
         F.col("bin").cast("int").alias("bin"),

@@ -25,12 +25,14 @@ from shoplens.sources.schemas import CUSTOMERS
 
 def _segmented(spark: SparkSession, source_dir: str):
     customers, purchases, returns = metrics_inputs(spark, source_dir)
-    metrics = customer_metrics(customers, purchases, returns)
-    return customers, purchases, returns, metrics, d.segmented_metrics(metrics)
+    metrics = customer_metrics(customers, purchases, returns).select(
+        "customer_id", "acquisition_channel", "customer_segment", "net_monetary"
+    )
+    return purchases, returns, d.segmented_metrics(metrics)
 
 
 def compute_dashboard_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, purchases, returns, _, segmented = _segmented(spark, source_dir)
+    purchases, returns, segmented = _segmented(spark, source_dir)
     return d.dashboard_fact(purchases, returns, segmented)
 
 
@@ -158,7 +160,7 @@ def run_dashboard_refresh(
     quantiles behind it run a single time. Returns one row per written table.
     """
     base = output_dir or table_path(spark, "dashboard")
-    _, purchases, returns, _, segmented = _segmented(spark, source_dir)
+    purchases, returns, segmented = _segmented(spark, source_dir)
     segmented = write_table(spark, segmented, "dashboard_customers", base)
     fact = write_table(spark, d.dashboard_fact(purchases, returns, segmented), "dashboard_fact", base)
     flt = d.DashboardFilter(start, end, channels, segments)
