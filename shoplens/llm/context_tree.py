@@ -28,10 +28,10 @@ from shoplens.llm.tables import kept
 END = b"\xff"
 #: Bytes of text that are scored at a time, unless a single text is longer.
 BYTES_AT_ONCE = 1 << 20
-#: Scored grams that a task keeps for its next lots.
-REMEMBERED = 1 << 20
 #: Distinct grams and words that a task counts before it passes them on.
 GRAMS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 18
+#: Contexts up to this many bytes go to every task that weighs grams, those of longer ones only where they are needed.
+SHORT = 2
 
 
 def _grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +74,11 @@ def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), b""]
 
 
-def corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """Counts over the column ``text``: ``gram`` (context and byte) or ``word``, and ``n``."""
+def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
+    """Counts over the column ``text``: ``gram`` (context and byte) or ``word``, and ``n``.
+
+    Rows that are ``held_out`` count for nothing, but their grams are listed, with an ``n`` of 0 if no other row has them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams = Counter(), []
@@ -94,18 +97,22 @@ def corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
             words.clear()
 
         for batch in batches:
-            encoded = [(t or "").encode() for t in batch["text"].to_pylist()]
+            encoded, held_out = [(t or "").encode() for t in batch["text"].to_pylist()], batch["held_out"].to_pylist()
             for lot in _lots(encoded):
-                for text in encoded[lot]:
+                train = [t for t, held in zip(encoded[lot], held_out[lot]) if not held]
+                for text in train:
                     words.update(_tokens(text))
-                grams.append(np.unique(_grams(encoded[lot], depth)[0], return_counts=True))
+                for texts, weight in ((train, 1), ([t for t, held in zip(encoded[lot], held_out[lot]) if held], 0)):
+                    if texts:
+                        keys, n = np.unique(_grams(texts, depth)[0], return_counts=True)
+                        grams.append((keys, n * weight))
                 if sum(len(k) for k, _ in grams) > GRAMS_AT_ONCE:
                     grams[:] = [_merge(grams)]
                 if len(words) > WORDS_AT_ONCE or len(grams[0][0]) > GRAMS_AT_ONCE:
                     yield from flush()
         yield from flush(ended=True)
 
-    return texts.mapInArrow(count, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
 
 
 def _ln_gamma(x: Column) -> Column:
@@ -148,7 +155,7 @@ def context_nodes(grams: DataFrame, depth: int) -> DataFrame:
 
 
 class ContextTree:
-    """Mixed estimates of a context tree, ready to score bytes.
+    """Mixed estimates of a context tree, or of all its nodes below some short contexts, ready to score bytes.
 
     ``keys[d]`` are the sorted decisions (context and bits) known at depth
     ``d``, ``chances[d]`` the probability of a 1 if no longer context is known.
@@ -156,8 +163,6 @@ class ContextTree:
 
     def __init__(self, nodes: dict[str, np.ndarray], depth: int):
         self.depth, self.keys, self.chances = depth, [], []
-        #: Grams scored before, in order, and their logarithms; the first entry is no gram.
-        self.seen, self.values = np.array([np.iinfo(np.uint64).max]), np.zeros(1)
         past, rest = np.zeros(1), np.ones(1)
         for d in range(depth + 1):
             at = nodes["depth"] == d
@@ -191,21 +196,45 @@ class ContextTree:
             total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1), one, 1 - one))
         return total
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Logarithm of each text's probability, to base 10."""
-        grams, lengths = _grams(texts, self.depth)
-        distinct, index = np.unique(grams, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.seen, distinct), len(self.seen) - 1)
-        new = self.seen[at] != distinct
-        values = self.values[at]
-        values[new] = self.log10(distinct[new])
-        if len(self.seen) + new.sum() > REMEMBERED:
-            self.seen, self.values = distinct, values
-        else:
-            seen = np.concatenate([self.seen, distinct[new]])
-            order = np.argsort(seen)
-            self.seen, self.values = seen[order], np.concatenate([self.values, values[new]])[order]
-        return np.add.reduceat(values[index], np.cumsum(lengths) - lengths)
+
+def gram_logs(grams: DataFrame, depth: int, at_once: int = 1 << 16) -> DataFrame:
+    """Every ``gram`` with its ``n`` and ``log``, the logarithm of the chance of its last byte after those before it.
+
+    The tree is that of the grams with an ``n`` above 0. Grams whose contexts
+    end alike meet the nodes of all contexts with that end, ``at_once`` grams
+    or so at a time, so each is looked up in the whole tree.
+    """
+    nodes = context_nodes(grams.where("n > 0"), depth)
+    sent = grams.sparkSession.sparkContext.broadcast(nodes.where(F.col("depth") <= SHORT).toArrow())
+    parts = -(-grams.count() // at_once) or 1
+
+    def part(context: Column) -> Column:
+        return F.pmod(F.xxhash64(context.bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))), F.lit(parts)).alias("part")
+
+    def weigh(grams: pa.Table, longer: pa.Table) -> pa.Table:
+        short = sent.value
+        tree = ContextTree({c: np.concatenate([short[c].to_numpy(), longer[c].to_numpy()]) for c in short.column_names}, depth)
+        keys = grams["gram"].to_numpy().view(np.uint64)
+        logs = [tree.log10(keys[i : i + at_once]) for i in range(0, len(keys), at_once)]
+        return pa.table({"gram": grams["gram"], "n": grams["n"], "log": np.concatenate([np.zeros(0), *logs])})
+
+    wanted = grams.select("gram", "n", part(F.shiftrightunsigned("gram", 8))).groupBy("part")
+    longer = nodes.where(F.col("depth") > SHORT).select("*", part(F.col("context"))).groupBy("part")
+    return wanted.cogroup(longer).applyInArrow(weigh, "gram long, n long, log double")
+
+
+def _sum_logs(texts: list[bytes], depth: int, known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Sum of the logarithms of each text's ``known`` (sorted) grams, and the text's other grams."""
+    grams, lengths = _grams(texts, depth)
+    distinct, index = np.unique(grams, return_inverse=True)
+    at = np.searchsorted(known, distinct)
+    found = at < len(known)
+    found[found] = known[at[found]] == distinct[found]
+    values = np.zeros(len(distinct))
+    values[found] = logs[at[found]]
+    starts, other = np.cumsum(lengths) - lengths, ~found[index]
+    ends = np.concatenate([[0], np.cumsum(np.add.reduceat(other, starts, dtype=np.int64))])
+    return np.add.reduceat(values[index], starts), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[other].view(np.int64)))
 
 
 def score_texts(
@@ -213,11 +242,12 @@ def score_texts(
 ) -> DataFrame:
     """Score every text with models learned from the rows that are not ``held_out``.
 
-    All training texts are counted in full. The tasks that score get the
-    decisions that make up at least one in ``resolution`` training bytes, so
-    at most eight times that many per depth, whatever the input's size; rarer
-    contexts are scored as the longest one known. Counts of frequent words
-    travel the same way, those of all other words are joined.
+    All training texts are counted in full, and every byte is scored with the
+    whole tree. The tasks that score get the logarithms of frequent grams and
+    the counts of frequent words; those of all others are joined. A word is
+    frequent if it makes up one in ``resolution`` training tokens, a gram, which
+    takes less room, at one in eight times as many bytes. So what is sent has a
+    bound at any size of the input, and the results do not depend on it.
 
     Returns one row per input row: ``id_col``, ``held_out``, ``n_tokens`` and
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
@@ -227,19 +257,21 @@ def score_texts(
     """
     held = F.coalesce(held_out, F.lit(True))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held.alias("held_out"))
-    counts = kept(corpus_counts(rows.where("NOT held_out").select("text"), depth))
+    counts = kept(corpus_counts(rows.select("text", "held_out"), depth))
     grams, words = counts.where("gram IS NOT NULL"), counts.where("gram IS NULL").select("word", "n")
     n_bytes = grams.agg(F.sum("n")).first()[0] or 0
     n_train, n_words = words.agg(F.sum("n"), F.count("*")).first()
     n_train = n_train or 0
-    nodes = context_nodes(grams, depth).where(F.col("zeros") + F.col("ones") >= n_bytes / resolution).toArrow()
+    weighed = kept(gram_logs(grams.select("gram", "n"), depth))
+    often = (F.col("n") > 0) & (F.col("n") >= n_bytes / (8 * resolution))
+    known = weighed.where(often).select("gram", "log").toArrow()
+    keys, values = known["gram"].to_numpy().view(np.uint64), known["log"].to_numpy()
+    order = np.argsort(keys)
     frequent = words.where(F.col("n") >= n_train / resolution).toArrow()
-    tree = ContextTree({c: nodes[c].to_numpy() for c in nodes.column_names}, depth)
-    del nodes
-    sent = docs.sparkSession.sparkContext.broadcast((tree, frequent))
+    sent = docs.sparkSession.sparkContext.broadcast((keys[order], values[order], frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent = sent.value
+        keys, values, frequent = sent.value
         logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.5).tolist()))
         for batch in batches:
             encoded = [(t or "").encode() for t in batch["text"].to_pylist()]
@@ -252,24 +284,30 @@ def score_texts(
                     tokens.append(len(words))
                     sums.append(sum(filter(None, found)))
                     rare.append([w for w, x in zip(words, found) if x is None])
+                known, others = _sum_logs(texts, depth, keys, values)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["held_out"], pa.array(tokens, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                     pa.array(tree.score(texts)), pa.array([len(t) for t in texts], pa.int64())],
-                    ["id", "held_out", "n_tokens", "logs", "rare", "score", "n_bytes"])
+                     pa.array(known), others, pa.array([len(t) for t in texts], pa.int64())],
+                    ["id", "held_out", "n_tokens", "logs", "rare", "score", "grams", "n_bytes"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = kept(rows.mapInArrow(
-        score, f"id {kind}, held_out boolean, n_tokens long, logs double, rare array<binary>, score double, n_bytes long"
+        score, f"id {kind}, held_out boolean, n_tokens long, logs double, rare array<binary>, score double, grams array<long>, n_bytes long"
     )).withColumn("row", F.monotonically_increasing_id())
     others = words.where(F.col("n") < n_train / resolution)
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.count_if(F.col("n").isNull()).alias("unknown"))
     )
+    other_grams = (
+        scored.select("row", F.explode("grams").alias("gram")).join(weighed.where(~often).select("gram", "log"), "gram")
+        .groupBy("row").agg(F.sum("log").alias("rest"))
+    )
+    total = F.col("score") + F.coalesce("rest", F.lit(0.0))
     each = math.log10(n_train + 0.5 * (n_words + 1))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(other_grams, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score",
-        (-F.col("score") * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), total.alias("score"),
+        (-total * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )

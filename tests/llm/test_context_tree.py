@@ -51,10 +51,12 @@ def plain_weights(train, depth):
     return score
 
 
-def test_scores_match_the_definition(spark):
+@pytest.mark.parametrize("resolution", [1 << 20, 1])
+def test_scores_match_the_definition(spark, resolution):
+    """With a low resolution most grams are joined instead of sent."""
     texts = ["abracadabra", "abra abra", "cadabra é", "", None, "zzz\n字", "a" * 50]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r for r in ct.score_texts(docs, F.col("doc_id") >= 4, depth=3).collect()}
+    found = {r.doc_id: r for r in ct.score_texts(docs, F.col("doc_id") >= 4, depth=3, resolution=resolution).collect()}
     score = plain_weights([(t or "").encode() for t in texts[:4]], 3)
     for i, text in enumerate(texts):
         assert found[i].score == pytest.approx(score((text or "").encode()), rel=1e-6)
