@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, decontamination, language_id, line_dedup, simhash
-from shoplens.llm.tables import read_table
+from shoplens.llm.tables import kept, read_table
 from shoplens.session import checkpoint_root
 
 
@@ -30,9 +30,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    found = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(found.select(F.col("doc_id").alias("_kept")), F.col("doc_id") == F.col("_kept"), "left_semi")
+    """Of each group of near copies one row, that with the smallest id; rows without an id come last.
+
+    Ids may be missing or repeat: rows are told apart by a key of their own.
+    """
+    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = simhash.near_duplicates(rows.select(place.alias("place"), "text"), id_col="place")
+    first = found.where(F.col("place._row") == F.col("component_id._row")).select("place._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ def test_each_stage_takes_effect(spark):
     assert kept.where("n_tokens * 4 != octet_length(tokens)").count() == 0
 
 
+def test_one_row_stays_of_near_copies_whatever_their_ids(spark):
+    """Made-up texts, some without an id and some under the id of another."""
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("ash", "birch", "cedar", "elm", "fir")]
+    ids = [(None, 0), (None, 1), (None, 1), (7, 2), (7, 2), (7, 3), (None, 4), (9, 4), (8, 4)]
+    docs = spark.createDataFrame([(i, texts[t]) for i, t in ids], "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((texts.index(r.text), r.doc_id) for r in found.collect()) == [(0, None), (1, None), (2, 7), (3, 7), (4, 8)]
+
+
 def test_run_on_documents(spark, sf_dir):
     found = corpus_pipeline.run(spark, sf_dir)
     assert found.count() == found.select("doc_id").distinct().count() > 500
