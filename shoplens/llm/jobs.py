@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archives, bpe, chat, context_tree, decontamination, exact_dedup, language_id, line_dedup, simhash, url_filter
+from shoplens.llm import archives, bpe, chat, context_tree, decontamination, exact_dedup, jaccard, language_id, line_dedup, simhash, url_filter, whitening
 from shoplens.llm.tables import read_table
 from shoplens.session import checkpoint_root
 
@@ -88,3 +88,24 @@ def run_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_chat_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every conversation written out once from the view of each participant."""
     return chat.rotate_perspectives(read_table(spark, source_dir, "conversations"))
+
+
+def run_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.similar_sets(read_table(spark, source_dir, "documents"))
+
+
+def run_whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding, one per row, in steps of 1/64 of the entries.
+
+    ``deviation`` is the exact squared distance from the mean times n squared;
+    it is null where it exceeds a long.
+    """
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding").where(whitening.is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    found = whitening.whiten(vectors.select("vec_id", steps.alias("embedding")))
+    squares = "aggregate(deviations, CAST(0 AS DECIMAL(38,0)), (a, d) -> CAST(a + CAST(d AS DECIMAL(19,0)) * CAST(d AS DECIMAL(19,0)) AS DECIMAL(38,0)))"
+    return found.select(
+        "vec_id", "n", F.expr(f"try_cast({squares} AS BIGINT)").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("pos", "value"),
+    ).select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
