@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archives, bpe, chat, context_tree, decontamination, exact_dedup, jaccard, language_id, line_dedup, simhash, url_filter, whitening
+from shoplens.llm import archives, bpe, chat, context_tree, decontamination, exact_dedup, jaccard, language_id, line_dedup, phrases, simhash, url_filter, whitening
 from shoplens.llm.tables import read_table
 from shoplens.session import checkpoint_root
 
@@ -95,6 +95,11 @@ def run_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return jaccard.similar_sets(read_table(spark, source_dir, "documents"))
 
 
+def run_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, source_dir, "documents"))
+
+
 def run_whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 32 whitened components of every usable embedding, one per row, in steps of 1/64 of the entries.
 
