@@ -78,7 +78,7 @@ def _record(row: dict) -> bytes:
     uri = (row["target_uri"] or "").replace("\r", "%0D").replace("\n", "%0A")
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:record:{row['record_id']}>",
+        "WARC-Record-ID": f"<urn:record:{row['record_id']}>" if row["record_id"] is not None else None,
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": uri or None,
         "WARC-Payload-Digest": f"sha256:{row['payload_digest']}",
@@ -98,7 +98,7 @@ def read_record(data: bytes) -> dict:
     response = warc["warc-type"] == "response"
     digest = warc["warc-payload-digest"].partition(":")[2]
     if response and hashlib.sha256(body).hexdigest() != digest:
-        raise ValueError(f"the payload of {warc['warc-record-id']} does not have its digest")
+        raise ValueError(f"the payload of {warc.get('warc-record-id')} does not have its digest")
     name = lambda field: warc[field][len("<urn:record:") : -1] if field in warc else None
     return {
         "record_id": name("warc-record-id"), "record_type": warc["warc-type"], "target_uri": warc.get("warc-target-uri"),
@@ -128,8 +128,9 @@ def write_archives(
     """Write one WARC record per row of ``pages`` into ZIP files of about ``archive_bytes`` under ``path``.
 
     Of rows with equal payloads of at least ``revisit_bytes``, the one with the
-    smallest id carries the payload and the others revisit it. A null payload
-    is empty. The files are written by Spark's own sink, so a lost executor or
+    smallest id carries the payload and the others revisit it; rows that repeat
+    that id carry it, too. A null payload is empty. Rows with a null id are
+    written without one, and always with their payload. The files are written by Spark's own sink, so a lost executor or
     a repeated task leaves no half-written archive, on any file system.
     """
     payload = F.coalesce(html_col, F.lit(""))
@@ -152,7 +153,7 @@ def write_archives(
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch[name][i].as_py() for name in batch.schema.names}
-                records.append((row["record_id"], _record(row)))
+                records.append((row["record_id"] or "", _record(row)))
                 size += len(records[-1][1])
                 if size >= archive_bytes:
                     yield pa.RecordBatch.from_arrays([pa.array([_zip(records)], pa.binary())], ["archive"])
@@ -169,7 +170,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     """One row per WARC record in the ZIP files under ``path``, with its ``payload`` if wanted.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also
-    for revisits. A payload that differs from its digest fails the job.
+    for revisits. A payload that differs from its digest fails the job. Spark
+    hands each file to one task as a whole, which limits files to 2 GB.
     """
     schema = RECORD_SCHEMA + (", payload binary" if payloads else "")
 

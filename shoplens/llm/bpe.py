@@ -53,13 +53,13 @@ class ChunkEncoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=dict(special_tokens))
-        self.memory: dict[str, tuple[str, list[int], str] | list[int]] = {}
+        self.memory: dict[str, tuple[str, bytes, str]] = {}
         self.room = REMEMBERED
 
-    def _whole(self, text: str) -> list[int]:
-        return self.bpe.encode(text, allowed_special="all")
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes() if text else b""
 
-    def _chunk(self, text: str) -> tuple[str, list[int], str] | None:
+    def _chunk(self, text: str) -> tuple[str, bytes, str] | None:
         """What stands before the first sure place, the tokens up to the last one, and the rest."""
         found = self.memory.get(text)
         if found is None:
@@ -77,11 +77,11 @@ class ChunkEncoder:
             self.memory[text] = found
         return found
 
-    def encode(self, text: str) -> list[int]:
-        """The tokens of the whole text."""
+    def encode(self, text: str) -> bytes:
+        """The tokens of the whole text as little-endian unsigned 32-bit integers."""
         data = text.encode()
         bounds = [0, *chunk_bounds(data).tolist(), len(data)]
-        tokens: list[int] = []
+        tokens: list[bytes] = []
         joint: list[str] = []
         for start, end in zip(bounds, bounds[1:]):
             piece = data[start:end].decode()
@@ -90,10 +90,9 @@ class ChunkEncoder:
                 joint.append(piece)
                 continue
             head, inside, tail = found
-            tokens += self._whole("".join(joint) + head)
-            tokens += inside
+            tokens += [self._whole("".join(joint) + head), inside]
             joint = [tail]
-        return tokens + self._whole("".join(joint))
+        return b"".join([*tokens, self._whole("".join(joint))])
 
 
 @lru_cache(maxsize=4)
@@ -116,7 +115,7 @@ def encode(text: Column | str, ranks_path: str | None = None, special_tokens: tu
     @F.pandas_udf("binary")
     def tokens(texts: pd.Series) -> pd.Series:
         encoder = _encoder(path, special_tokens)
-        return pd.Series([np.array(encoder.encode(t or ""), "<u4").tobytes() for t in texts], dtype=object)
+        return pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
 
     return tokens(F.col(text) if isinstance(text, str) else text)
 

@@ -13,12 +13,12 @@ Beside it stands a plain word model with additive smoothing to compare with.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,8 @@ from shoplens.llm.tables import kept
 END = b"\xff"
 #: Bytes of text that are scored at a time, unless a single text is longer.
 BYTES_AT_ONCE = 1 << 20
-#: Distinct grams and words that a task counts before it passes them on.
-GRAMS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 18
+#: Grams that a task gathers before it passes on their counts and those of the words.
+GRAMS_AT_ONCE = 1 << 22
 #: Contexts up to this many bytes go to every task that weighs grams, those of longer ones only where they are needed.
 SHORT = 2
 
@@ -60,18 +60,63 @@ def _lots(texts: list[bytes]) -> Iterator[slice]:
         yield slice(*np.searchsorted(lots, [lot, lot + 1]))
 
 
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up counts of equal keys."""
-    keys, counts = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
+def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams and how often each occurs."""
+    grams = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+    grams.sort()
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
+    return grams[first], np.diff(first, append=len(grams))
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then an empty one for the end."""
-    return [*text.lower().split(), b""]
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each of the ``wanted`` numbers is among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool)
+    return keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+
+
+class GramTable:
+    """Values of many grams, found without sorting or searching.
+
+    Each gram stands in the slot that a hash gives it. Of those with the same
+    slot one stays and the others go on to the next, smaller table.
+    """
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        self.levels = []
+        while len(grams):
+            shift, salt = np.uint64(62 - len(grams).bit_length()), np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.levels) * 0x51ED270B)
+            slot = (grams * salt) >> shift
+            # Grams have at most seven bytes: an empty slot equals none.
+            keys, found = np.full(1 << (64 - int(shift)), -1, np.int64).view(np.uint64), np.zeros(1 << (64 - int(shift)))
+            keys[slot], found[slot] = grams, values
+            left = keys[slot] != grams
+            self.levels.append((shift, salt, keys, found))
+            grams, values = grams[left], values[left]
+
+    def get(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each gram, 0 if it has none, and the positions of those without one."""
+        values, left = np.zeros(len(grams)), None
+        for shift, salt, keys, found in self.levels:
+            wanted = grams if left is None else grams[left]
+            slot = (wanted * salt) >> shift
+            other = keys[slot] != wanted
+            value = found[slot]
+            value[other] = 0
+            if left is None:
+                values, left = value, np.flatnonzero(other)
+            else:
+                values[left] = value
+                left = left[other]
+        return values, np.arange(len(grams)) if left is None else left
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, between ASCII white space and with A-Z in lower case, and where each text's begin."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, ends = split.flatten(), np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+    full = pc.greater(pc.binary_length(words), 0)
+    return words.filter(full), np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False)))[ends]
 
 
 def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
@@ -81,38 +126,38 @@ def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, grams = Counter(), []
-
-        def flush(ended: bool = False) -> Iterator[pa.RecordBatch]:
-            counted = [[list(words), list(words.values()), False]] if words else []
-            if grams and (ended or len(grams[0][0]) > GRAMS_AT_ONCE):
-                counted.append([*_merge(grams), True])
-                grams.clear()
-            for keys, values, is_gram in counted:
-                for i in range(0, len(keys), 1 << 17):
-                    part = keys[i : i + (1 << 17)]
-                    empty = pa.nulls(len(part), pa.binary() if is_gram else pa.int64())
-                    pair = [pa.array(part.view(np.int64)), empty] if is_gram else [empty, pa.array(part, pa.binary())]
-                    yield pa.RecordBatch.from_arrays([*pair, pa.array(values[i : i + (1 << 17)], pa.int64())], ["gram", "word", "n"])
+        words, ends, grams = [], 0, {False: [], True: []}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            counted_words = pc.value_counts(pa.chunked_array(words, pa.string()))
+            keys, n = _distinct(grams[False])
+            held = _distinct(grams[True])[0]
+            held = held[~_places(keys, held)]
+            nothing = lambda part, kind: pa.nulls(len(part), kind)
+            for part, n_part in [(keys, n), (held, np.zeros(len(held), np.int64))]:
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), nothing(part, pa.string()), pa.array(n_part)], ["gram", "word", "n"])
+            # An empty word is the end of a text.
+            for part, n_part in [(counted_words.field(0), counted_words.field(1)), (pa.array([""]), pa.array([ends]))]:
+                yield pa.RecordBatch.from_arrays([nothing(part, pa.int64()), part, n_part], ["gram", "word", "n"])
             words.clear()
+            for parts in grams.values():
+                parts.clear()
 
         for batch in batches:
             encoded, held_out = [(t or "").encode() for t in batch["text"].to_pylist()], batch["held_out"].to_pylist()
+            words.append(_words(batch["text"].filter(pc.invert(batch["held_out"])))[0])
+            ends += held_out.count(False)
             for lot in _lots(encoded):
-                train = [t for t, held in zip(encoded[lot], held_out[lot]) if not held]
-                for text in train:
-                    words.update(_tokens(text))
-                for texts, weight in ((train, 1), ([t for t, held in zip(encoded[lot], held_out[lot]) if held], 0)):
+                for held in (False, True):
+                    texts = [t for t, h in zip(encoded[lot], held_out[lot]) if h == held]
                     if texts:
-                        keys, n = np.unique(_grams(texts, depth)[0], return_counts=True)
-                        grams.append((keys, n * weight))
-                if sum(len(k) for k, _ in grams) > GRAMS_AT_ONCE:
-                    grams[:] = [_merge(grams)]
-                if len(words) > WORDS_AT_ONCE or len(grams[0][0]) > GRAMS_AT_ONCE:
+                        grams[held].append(_grams(texts, depth)[0])
+                if sum(len(g) for parts in grams.values() for g in parts) > GRAMS_AT_ONCE:
                     yield from flush()
-        yield from flush(ended=True)
+                    ends = 0
+        yield from flush()
 
-    return docs.mapInArrow(count, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "gram long, word string, n long").groupBy("gram", "word").agg(F.sum("n").alias("n")).where("gram IS NOT NULL OR n > 0")
 
 
 def _ln_gamma(x: Column) -> Column:
@@ -223,18 +268,13 @@ def gram_logs(grams: DataFrame, depth: int, at_once: int = 1 << 16) -> DataFrame
     return wanted.cogroup(longer).applyInArrow(weigh, "gram long, n long, log double")
 
 
-def _sum_logs(texts: list[bytes], depth: int, known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """Sum of the logarithms of each text's ``known`` (sorted) grams, and the text's other grams."""
+def _sum_logs(texts: list[bytes], depth: int, known: GramTable) -> tuple[np.ndarray, pa.ListArray]:
+    """Sum of the logarithms of each text's ``known`` grams, and the text's other grams."""
     grams, lengths = _grams(texts, depth)
-    distinct, index = np.unique(grams, return_inverse=True)
-    at = np.searchsorted(known, distinct)
-    found = at < len(known)
-    found[found] = known[at[found]] == distinct[found]
-    values = np.zeros(len(distinct))
-    values[found] = logs[at[found]]
-    starts, other = np.cumsum(lengths) - lengths, ~found[index]
-    ends = np.concatenate([[0], np.cumsum(np.add.reduceat(other, starts, dtype=np.int64))])
-    return np.add.reduceat(values[index], starts), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[other].view(np.int64)))
+    values, others = known.get(grams)
+    starts = np.cumsum(lengths) - lengths
+    ends = np.searchsorted(others, np.append(starts, len(grams)))
+    return np.add.reduceat(values, starts), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[others].view(np.int64)))
 
 
 def score_texts(
@@ -265,36 +305,36 @@ def score_texts(
     weighed = kept(gram_logs(grams.select("gram", "n"), depth))
     often = (F.col("n") > 0) & (F.col("n") >= n_bytes / (8 * resolution))
     known = weighed.where(often).select("gram", "log").toArrow()
-    keys, values = known["gram"].to_numpy().view(np.uint64), known["log"].to_numpy()
-    order = np.argsort(keys)
-    frequent = words.where(F.col("n") >= n_train / resolution).toArrow()
-    sent = docs.sparkSession.sparkContext.broadcast((keys[order], values[order], frequent))
+    often_said = (F.col("n") >= n_train / resolution) | (F.col("word") == "")
+    frequent = words.where(often_said).toArrow()
+    n_ends = (words.where("word = ''").first() or {"n": 0})["n"]
+    sent = docs.sparkSession.sparkContext.broadcast((known, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, frequent = sent.value
-        logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.5).tolist()))
+        known, frequent = sent.value
+        table = GramTable(known["gram"].to_numpy().view(np.uint64), known["log"].to_numpy())
+        names = frequent["word"].combine_chunks()
+        logs = np.append(np.log10(frequent["n"].to_numpy() + 0.5), 0)
         for batch in batches:
             encoded = [(t or "").encode() for t in batch["text"].to_pylist()]
             for lot in _lots(encoded):
                 part, texts = batch.slice(lot.start, lot.stop - lot.start), encoded[lot]
-                tokens, sums, rare = [], [], []
-                for text in texts:
-                    words = _tokens(text)
-                    found = list(map(logs.get, words))
-                    tokens.append(len(words))
-                    sums.append(sum(filter(None, found)))
-                    rare.append([w for w, x in zip(words, found) if x is None])
-                known, others = _sum_logs(texts, depth, keys, values)
+                words, begins = _words(part["text"])
+                known = pc.index_in(words, value_set=names)
+                sums = np.append(0, np.cumsum(logs[pc.fill_null(known, len(names)).to_numpy()]))[begins]
+                missing = np.append(0, np.cumsum(known.is_null().to_numpy(zero_copy_only=False)))[begins]
+                rare = pa.ListArray.from_arrays(pa.array(missing, pa.int32()), words.filter(known.is_null()))
+                score, others = _sum_logs(texts, depth, table)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["held_out"], pa.array(tokens, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                     pa.array(known), others, pa.array([len(t) for t in texts], pa.int64())],
+                    [part["id"], part["held_out"], pa.array(np.diff(begins) + 1), pa.array(np.diff(sums) + math.log10(n_ends + 0.5)), rare,
+                     pa.array(score), others, pa.array([len(t) for t in texts], pa.int64())],
                     ["id", "held_out", "n_tokens", "logs", "rare", "score", "grams", "n_bytes"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = kept(rows.mapInArrow(
-        score, f"id {kind}, held_out boolean, n_tokens long, logs double, rare array<binary>, score double, grams array<long>, n_bytes long"
+        score, f"id {kind}, held_out boolean, n_tokens long, logs double, rare array<string>, score double, grams array<long>, n_bytes long"
     )).withColumn("row", F.monotonically_increasing_id())
-    others = words.where(F.col("n") < n_train / resolution)
+    others = words.where(~often_said)
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.count_if(F.col("n").isNull()).alias("unknown"))
@@ -306,7 +346,7 @@ def score_texts(
     total = F.col("score") + F.coalesce("rest", F.lit(0.0))
     each = math.log10(n_train + 0.5 * (n_words + 1))
     return scored.join(rare, "row", "left").join(other_grams, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
+        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - int(n_ends == 0)).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), total.alias("score"),
         (-total * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),

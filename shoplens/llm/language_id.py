@@ -10,7 +10,6 @@ answer is flagged as ambiguous.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 #: Lengths of the byte n-grams, and bits of the hash that gives each its place in the weight table.
 ORDERS, BUCKET_BITS = (2, 3, 4), 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as spaces.
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 _GAP = b" " * max(ORDERS)
@@ -48,7 +46,8 @@ def codewords(n: int) -> np.ndarray:
 
 def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Weight-table places of all n-grams, one row per order, and where each text starts."""
-    encoded = [b" " + t.lower().encode().translate(_LETTERS_ONLY) + _GAP for t in texts]
+    # The gap before a text keeps it apart from the one before.
+    encoded = [_GAP + t.lower().encode().translate(_LETTERS_ONLY) for t in texts]
     data = np.frombuffer(b"".join(encoded) + _GAP, np.uint8)
     n = len(data) - len(_GAP)
     gram, rows = np.zeros(n, np.uint32), []
@@ -140,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, text_col: str = "t
     def predict(column: pd.Series) -> pd.DataFrame:
         model, texts = sent.value, column.tolist()
         found = pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        known = np.array([i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model.languages else [], int)
+        known = np.array([i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model.languages else [], int)
         written = [texts[i] for i in known]
         for lot in _lots(written):
             best, score = model.predict(written[lot])

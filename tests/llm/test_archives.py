@@ -71,3 +71,12 @@ def test_no_pages(spark, odd_dir, tmp_path):
     pages = spark.read.parquet(os.path.join(odd_dir, "pages.parquet"))
     archives.write_archives(pages.limit(0), str(tmp_path / "a"))
     assert archives.read_archives(spark, str(tmp_path / "a")).count() == 0
+
+
+def test_pages_without_an_id_or_with_the_same(spark, tmp_path):
+    """Made-up pages: equal long payloads, one without an id, one id twice."""
+    rows = [(None, "u", "x" * 200), (2, "u", "x" * 200), (3, None, "x" * 200), (2, "v", "x" * 200), (None, None, None)]
+    archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = archives.read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted((r.record_id or "", r.record_type, r.refers_to or "", r.payload_bytes) for r in found) == [
+        ("", "response", "", 0), ("", "response", "", 200), ("2", "response", "", 200), ("2", "response", "", 200), ("3", "revisit", "2", 200)]

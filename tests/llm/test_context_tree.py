@@ -3,6 +3,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,10 @@ def test_held_out_texts_beat_uniform_bytes_and_empty_tables(spark, odd_docs, sf_
     assert bits < 3
     assert ct.score_texts(odd_docs.limit(0), F.lit(False)).count() == 0
     assert ct.score_texts(odd_docs, F.lit(True)).where("n_known = 0 and base_score = 0").count() == odd_docs.count()
+
+
+def test_words_end_at_ascii_white_space_only():
+    texts = [" \ta  B\x0b\x0cc\r\n ", None, "", "x\x1cy\x85z Äé\xa0ü \x00 ", "\n", "last"]
+    words, begins = ct._words(pa.array(texts, pa.string()))
+    found = [[w.encode() for w in words.to_pylist()[a:b]] for a, b in zip(begins, begins[1:])]
+    assert found == [(t or "").encode().lower().split() for t in texts]

@@ -22,6 +22,8 @@ def test_odd_rows(spark, odd_docs):
     assert len(found) == odd_docs.count()
     assert {i: (r.lang_pred, r.score, r.ambiguous) for i, r in found.items() if i in (10, 11, 12)} == {i: ("und", 0.0, False) for i in (10, 11, 12)}
     assert found[13].lang_pred == "en"
+    signs = spark.createDataFrame([("½ ² 12 _",), ("½ ª",), ("٣ 字",)], "text string")
+    assert [r.lang_pred for r in lid.identify_languages(signs, model).collect()] == ["und", "en", "en"]
     none = lid.learn_languages(odd_docs.limit(0))
     assert lid.identify_languages(odd_docs, none).where("lang_pred = 'und'").count() == odd_docs.count()
     with pytest.raises(ValueError):
@@ -45,3 +47,19 @@ def test_one_wrong_bit_does_no_harm():
     model.weights[:, 0] *= -1
     best, score = model.predict(["a" * 30, "b" * 30, "c" * 30, "d" * 30])
     assert [model.languages[i] for i in best] == list("abcd") and ((0 <= score) & (score <= 1)).all()
+
+
+@pytest.mark.parametrize("n", [3, 7])
+def test_decoding_matches_one_codeword_after_the_other(n):
+    """Made-up languages and texts; the loss of every codeword is added up bit by bit and gram by gram."""
+    draw = np.random.default_rng(n)
+    size = len(lid.ORDERS) << lid.BUCKET_BITS
+    model = lid.LanguageCodes({f"l{i}": draw.integers(0, 50, size) for i in range(n)})
+    texts = ["".join(draw.choice(list("abcdeé fgh"), draw.integers(1, 80))) for _ in range(30)]
+    best, score = model.predict(texts)
+    for text, found, certain in zip(texts, best, score):
+        places = lid._buckets([text])[0]
+        margins = [sum(float(model.weights[p, bit]) for p in places.ravel()) / places.shape[1] ** 0.5 for bit in range(model.codes.shape[1])]
+        losses = [sum(np.log1p(np.exp(-m * c)) for m, c in zip(margins, code)) for code in model.codes]
+        assert losses[found] == pytest.approx(min(losses), abs=1e-3)
+        assert certain == pytest.approx(1 / sum(np.exp(min(losses) - x) for x in losses), abs=1e-3)
