@@ -1,7 +1,7 @@
 """From raw documents to token ids: the steps a training corpus passes through.
 
 Each stage takes what its predecessor kept. All but the last return the
-columns of ``documents``; the last adds the tokens.
+columns of ``documents``; the last has the tokens in place of the text.
 """
 
 from __future__ import annotations
@@ -16,16 +16,32 @@ from shoplens.llm.tables import kept, read_table
 from shoplens.session import checkpoint_root
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a text or a letter go."""
+#: Languages that the corpus is meant to have.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which tells all rows apart: the id, or a number of its own where ids are missing or repeat."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_key", F.col("doc_id"))
+    return kept(docs.withColumn("_key", F.monotonically_increasing_id()))
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in one of ``LANGUAGES``, whatever their label says; those without a text or a letter go.
+
+    A text whose language is doubtful stays. Repeated rows are judged each; an empty table stays empty.
+    """
     model = language_id.learn_languages(docs)
     found = language_id.identify_languages(docs.select(F.struct("*").alias("_doc"), "text"), model)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("_doc.*")
+    wanted = F.col("lang_pred").isin(*LANGUAGES) | F.col("ambiguous")
+    return found.where(wanted & (F.col("lang_pred") != language_id.UNKNOWN)).select("_doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of several lines that another has before them."""
-    cleaned = line_dedup.remove_repeated_passages(docs).drop("removed_lines")
+    """Documents without the passages of several lines that another has before them, by id or by place in the table."""
+    cleaned = line_dedup.remove_repeated_passages(_keyed(docs), id_col="_key").drop("removed_lines", "_key")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -43,19 +59,20 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = decontamination.contamination(decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
-    bad = found.where("contaminated").select(F.col("doc_id").alias("_bad"))
-    return docs.join(bad, F.col("doc_id") == F.col("_bad"), "left_anti")
+    rows = _keyed(docs)
+    passages = decontamination.find_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col="_key")
+    found = decontamination.contamination(passages, id_col="_key")
+    return rows.join(found.where("contaminated"), "_key", "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its tokens (little-endian unsigned 32-bit integers) and their number."""
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode("text").alias("tokens"))
+    encoded = docs.select(*[c for c in docs.columns if c not in ("text", "tokens", "n_tokens")], bpe.encode("text").alias("tokens"))
     return encoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", keep_wanted_languages),
     ("line dedup", remove_repeated_passages),
     ("SimHash near-dedup", keep_one_of_near_copies),
     ("benchmark decontamination", remove_contaminated),
