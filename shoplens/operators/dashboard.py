@@ -363,10 +363,15 @@ def return_heatmap(rows: DataFrame) -> DataFrame:
     aggregated once for the size list and the matrix.
     """
     both = rows.where(F.col("product_category").isNotNull() & F.col("size_tier").isNotNull())
-    checkpoint_root(rows.sparkSession)
-    cells = both.groupBy("product_category", "size_tier").agg(
+    return filled_heatmap(both.groupBy("product_category", "size_tier").agg(
         (F.count(F.when(F.col("is_returned"), 1)) / F.count(F.lit(1))).alias("return_rate")
-    ).checkpoint(eager=True)
+    ))
+
+
+def filled_heatmap(cells: DataFrame) -> DataFrame:
+    """The return rates of ``cells`` for every category and size among them, sizes in display order."""
+    checkpoint_root(cells.sparkSession)
+    cells = cells.checkpoint(eager=True)
     sizes = size_order(cells.select("size_tier").distinct()).agg(
         F.collect_list(F.struct("size_tier", "size_order")).alias("sizes")
     )

@@ -13,7 +13,7 @@ import math
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import scalars
@@ -65,6 +65,29 @@ def return_hotspots(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def steadied_hotspots(hotspots: DataFrame) -> DataFrame:
+    """Hotspots with their rates drawn towards the overall rate, by less the more purchases a cell has.
+
+    How far the true rates of cells lie apart is told from how much the
+    observed ones vary beyond chance. It gives the weight of the overall rate,
+    in purchases, that is added to every cell (``prior_purchases``, null if
+    cells differ by chance only; they all get the overall rate then). A cell of
+    a single returned purchase no longer leads the list.
+    """
+    checkpoint_root(hotspots.sparkSession)
+    cells = hotspots.drop("rank").checkpoint()
+    n, k, p = (F.col(c).cast("double") for c in ("total_transactions", "returned_count", "overall_return_rate"))
+    all_ = cells.agg(F.sum(n).alias("n"), F.sum(n * n).alias("squares"), F.count("*").alias("cells"), F.sum(n * (k / n - p) * (k / n - p)).alias("apart"), F.first(p).alias("p"))
+    chance, free = F.col("p") * (1 - F.col("p")), F.col("cells") - 1
+    room = F.col("n") - F.col("squares") / F.col("n") - free
+    alike = F.when((chance > 0) & (room > 0), (F.col("apart") / chance - free) / room)
+    weight = scalars(all_.select(F.when(alike > 0, 1 / F.least(alike, F.lit(1.0)) - 1).alias("w")))["w"]
+    drawn = cells.withColumn("prior_purchases", weight).withColumn(
+        "steady_rate", F.when(F.col("prior_purchases").isNull(), p).otherwise((k + F.col("prior_purchases") * p) / (n + F.col("prior_purchases")))
+    )
+    return rank_by(drawn, [F.desc("steady_rate"), F.asc("product_category"), F.asc("size_tier")])
+
+
 # Discount bands, as (label, lower bound inclusive, upper bound exclusive) in percent.
 DISCOUNT_BANDS = (("none", 0, 0.005), ("1-19", 0.005, 20), ("20-39", 20, 40), ("40-100", 40, 100.005))
 
@@ -171,8 +194,8 @@ def encoding_levels(train: DataFrame) -> list[tuple[str, str]]:
 def encode_features(split_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     """Scaled discount and one-hot levels fitted on training rows; returns (rows, feature names).
 
-    The levels are attached as one array, so their number does not lengthen
-    the query.
+    The levels of each column are attached as one array, so their number does
+    not lengthen the query, and each value is looked up in it once.
     """
     train = split_rows.where(F.col("split") == "train")
     stats = train.agg(
@@ -181,26 +204,33 @@ def encode_features(split_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     )
     levels = encoding_levels(train)
     names = ["discount_z"] + [f"{c}_{v}" for c, v in levels]
-    listed = scalars(split_rows.sparkSession.createDataFrame(
-        [(levels, names)], "_levels array<struct<column:string,value:string>>, _names array<string>"
-    ))
+    per_column = [[v for column, v in levels if column == c] for c in CATEGORICAL]
+    kinds = ", ".join([*(f"_{c} array<string>" for c in CATEGORICAL), "_names array<string>"])
+    listed = scalars(split_rows.sparkSession.createDataFrame([(*per_column, names)], kinds))
     stat = scalars(stats)
     sd = F.when((stat["_sd"] == 0) | stat["_sd"].isNull(), F.lit(1.0)).otherwise(stat["_sd"])
     discount_z = (F.col("discount_percent").cast("double") - stat["_m"]) / sd
-    own = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL])
-    onehot = F.transform("_levels", lambda level: F.array_contains(own, level).cast("double"))
-    encoded = split_rows.select("*", discount_z.alias("_z"), listed["_levels"].alias("_levels"), listed["_names"].alias("_names")).select(
-        *split_rows.columns, F.concat(F.array("_z"), onehot).alias("features"), F.col("_names").alias("feature_names")
+
+    def onehot(column: str, size: int) -> Column:
+        at, zero = F.coalesce(F.array_position(f"_{column}", F.col(column)), F.lit(0)).cast("int"), F.lit(0.0)
+        one = F.concat(F.array_repeat(zero, at - 1), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(size) - at))
+        return F.when(at > 0, one).otherwise(F.array_repeat(zero, size))
+
+    vector = F.concat(F.array("_z"), *[onehot(c, len(values)) for c, values in zip(CATEGORICAL, per_column)])
+    encoded = split_rows.select("*", discount_z.alias("_z"), *[column.alias(name) for name, column in listed.items()]).select(
+        *split_rows.columns, vector.alias("features"), F.col("_names").alias("feature_names")
     )
     return encoded, names
 
 
 def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
-    """Fit a class-balanced Gini decision tree on the training rows; returns the model."""
+    """Fit a class-balanced Gini decision tree on the training rows; returns the model, None without such rows."""
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.functions import array_to_vector
 
     train = encoded.where(F.col("split") == "train")
+    if train.isEmpty():
+        return None
     per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("_n_label"))
     total = scalars(train.agg(F.count(F.lit(1)).alias("_n_all")))["_n_all"]
     weights = per_label.select("label", (total / (F.lit(2.0) * F.col("_n_label"))).alias("weight"))
@@ -220,9 +250,11 @@ def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
 
 
 def predict(model, encoded: DataFrame) -> DataFrame:
-    """Predicted label of every test row."""
+    """Predicted label of every test row, null without a model."""
     from pyspark.ml.functions import array_to_vector
 
+    if model is None:
+        return encoded.where(F.col("split") == "test").select("transaction_id", "label", F.lit(None).cast("int").alias("prediction"))
     test = encoded.where(F.col("split") == "test").select(
         "transaction_id",
         "label",
@@ -234,14 +266,18 @@ def predict(model, encoded: DataFrame) -> DataFrame:
 
 
 def importances(model, names: list[str], top: int = 10) -> list[tuple[str, float, int]]:
-    """The ``top`` features by normalised impurity decrease, ties by name."""
+    """The ``top`` features by normalised impurity decrease, ties by name; none without a model."""
+    if model is None:
+        return []
     vec = model.featureImportances.toArray()
     ranked = sorted(((names[i], float(v)) for i, v in enumerate(vec)), key=lambda t: (-t[1], t[0]))[:top]
     return [(n, v, i + 1) for i, (n, v) in enumerate(ranked)]
 
 
 def tree_rules(model, names: list[str], max_lines: int = 20) -> list[tuple[int, str]]:
-    """Readable if-then lines of the tree, with feature names, first ``max_lines`` lines."""
+    """Readable if-then lines of the tree, with feature names, first ``max_lines`` lines; none without a model."""
+    if model is None:
+        return []
     text = model.toDebugString
     named = re.sub(r"feature (\d+)", lambda m: names[int(m.group(1))], text)
     lines = [ln for ln in named.splitlines() if ln.strip()]

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import cube as c
 from shoplens.operators import dashboard as d
 from shoplens.operators import star
 from shoplens.operators.customers import METRIC_COLUMNS, customer_metrics
@@ -55,6 +56,18 @@ def run_dashboard_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return compute_dashboard_fact(spark, source_dir)
 
 
+def run_dashboard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the dashboard's figures per day and label, in the order of days, and return them."""
+    cube = c.dashboard_cube(compute_dashboard_fact(spark, source_dir))
+    return write_table(spark, cube.repartitionByRange("transaction_day").sortWithinPartitions("transaction_day"), "dashboard_cube", output_dir)
+
+
+def reports_from_cube(spark: SparkSession, output_dir: str | None = None, **filter_args) -> dict[str, DataFrame]:
+    """Every dashboard report for one filter, read from the cube written last."""
+    cube = spark.read.parquet(table_path(spark, "dashboard_cube", output_dir))
+    return c.cube_reports(c.filtered_cube(cube, d.DashboardFilter(**filter_args)))
+
+
 def run_filter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard filter options: date bounds, channels and segments present in the fact."""
     return d.filter_domains(compute_dashboard_fact(spark, source_dir))

@@ -59,14 +59,16 @@ def run_customer_metrics_merge(
     state_path, table = f"{base}/aggregates", f"{base}/customer_metrics"
     cut = wall_clock(cutoff)
 
-    first = customer_aggregates(purchases.where(F.col("transaction_date") < cut), returns)
+    # Purchases without a date belong to the first part.
+    early = F.coalesce(F.col("transaction_date") < cut, F.lit(True))
+    first = customer_aggregates(purchases.where(early), returns)
     first.write.mode("overwrite").parquet(state_path)
     stored_aggregates = spark.read.parquet(state_path)
     finish_metrics(customers, stored_aggregates, analysis_time(stored_aggregates)).write.mode("overwrite").parquet(
         table
     )
 
-    later = customer_aggregates(purchases.where(F.col("transaction_date") >= cut), returns)
+    later = customer_aggregates(purchases.where(~early), returns)
     merged, metrics = upsert_metrics(customers, spark.read.parquet(table), stored_aggregates, later)
     merged.write.mode("overwrite").parquet(f"{state_path}_next")
     metrics.write.mode("overwrite").parquet(f"{table}_next")

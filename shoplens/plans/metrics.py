@@ -10,10 +10,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators.campaigns import campaign_value
 from shoplens.operators.channels import channel_performance, channel_roi, monthly_cac
 from shoplens.operators.cohorts import cac_payback, cohort_retention
 from shoplens.operators.customers import customer_metrics, rfm_table
+from shoplens.operators.identities import customer_emails, customer_identities, shared_mailboxes
+from shoplens.operators.lifetime import PARAMETERS, expected_value, fit_model, purchase_figures
 from shoplens.plans.tables import write_table
+from shoplens.session import checkpoint_root
 from shoplens.sources.ingest import load_table
 
 
@@ -79,3 +83,30 @@ def run_rfm_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_channel_cac_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Acquisition cost per channel and calendar month, to see whether CAC drifts."""
     return monthly_cac(load_table(spark, source_dir, "marketing_spend"), load_table(spark, source_dir, "customers"))
+
+
+def run_campaign_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which campaigns bring customers who buy, and which bring customers who return a lot."""
+    return campaign_value(compute_customer_metrics(spark, source_dir), load_table(spark, source_dir, "marketing_spend"))
+
+
+def run_expected_customer_value(spark: SparkSession, source_dir: str, days: int = 365, output_dir: str | None = None) -> DataFrame:
+    """Purchases and net spend to expect from each customer in the next ``days``.
+
+    The fitted parameters and their log-likelihood are written as the table ``customer_value_model``.
+    """
+    checkpoint_root(spark)
+    customers, purchases, returns = metrics_inputs(spark, source_dir)
+    metrics = customer_metrics(customers, purchases, returns)
+    figures = purchase_figures(purchases).join(customers.select("customer_id").distinct(), "customer_id", "left_semi").checkpoint()
+    model, likelihood = fit_model(figures)
+    fitted = spark.createDataFrame([(*model.values(), likelihood)], ", ".join(f"{name} double" for name in (*PARAMETERS, "log_likelihood")))
+    write_table(spark, fitted, "customer_value_model", output_dir)
+    return expected_value(figures, metrics, model, days)
+
+
+def run_customer_identities(spark: SparkSession, source_dir: str, max_ids: int = 20, output_dir: str | None = None) -> DataFrame:
+    """The person behind each customer account; shared mailboxes are written as the table ``shared_mailboxes``."""
+    customers = load_table(spark, source_dir, "customers")
+    write_table(spark, shared_mailboxes(customer_emails(customers), max_ids), "shared_mailboxes", output_dir)
+    return customer_identities(customers, max_ids)

@@ -78,8 +78,11 @@ def run_kmeans_sweep(
 
 
 def silhouette_scores(labelled: DataFrame) -> DataFrame:
-    """Mean silhouette per cluster and, as cluster -1, over all points."""
-    per = s.silhouette_by_cluster(labelled, ["cluster"], [int(labelled.agg(F.max("cluster")).first()[0]) + 1])
+    """Mean silhouette per cluster and, as cluster -1, over all points; no points give no rows."""
+    last = labelled.agg(F.max("cluster")).first()[0]
+    if last is None:
+        return labelled.sparkSession.createDataFrame([], "cluster int, size bigint, mean_silhouette double")
+    per = s.silhouette_by_cluster(labelled, ["cluster"], [int(last) + 1])
     clusters = per.select("cluster", "size", (F.col("total") / F.col("size")).alias("mean_silhouette"))
     overall = per.agg(
         F.lit(-1).alias("cluster"),
@@ -95,6 +98,12 @@ def run_silhouette_scores(spark: SparkSession, source_dir: str, k: int = 4, seed
     return silhouette_scores(labelled)
 
 
+def run_squared_silhouettes(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 42, n_init: int = 10):
+    """Silhouette of the chosen segmentation by squared distance, in one pass, for tables too large to compare all pairs."""
+    labelled, _, _ = segment_points(scaled_points(spark, source_dir), k, seed, n_init)
+    return s.squared_silhouette_by_cluster(labelled)
+
+
 def run_segment_profiles(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 42, n_init: int = 10):
     """Size and mean raw RFM values per named K-Means segment."""
     labelled, _, _ = segment_points(scaled_points(spark, source_dir), k, seed, n_init)

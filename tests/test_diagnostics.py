@@ -94,3 +94,15 @@ def test_split_ignores_row_order_and_bucket_count(spark, small_dir):
     splits = [dg.stratified_split(r, bucket_bits=b) for r, b in ((rows, None), (shuffled, 3), (shuffled, 12))]
     first, *others = [sorted(map(repr, x.collect())) for x in splits]
     assert all(first == other for other in others)
+
+
+def test_tables_without_rows_give_an_empty_tree(spark, small_dir, tmp_path):
+    from shoplens.plans import diagnostics as reports
+    from shoplens.plans.segmentation import run_silhouette_scores
+
+    for name in ("customers", "purchases", "product_returns", "marketing_spend"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    empty = str(tmp_path)
+    assert [f(spark, empty).count() for f in (reports.run_return_tree_importances, reports.run_return_tree_rules, reports.run_return_tree_predictions)] == [0, 0, 0]
+    assert all(r.support == 0 for r in reports.run_return_classification_report(spark, empty).collect())
+    assert run_silhouette_scores(spark, empty).count() == 0
