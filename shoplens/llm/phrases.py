@@ -10,6 +10,7 @@ of the parts are the counts of the longer phrases.
 Counts are summed across shards. No phrase is more frequent than its parts, so
 shards first report single words, then pairs of words that are frequent
 overall, and extend only pairs that are frequent overall to longer phrases.
+Most pairs occur once; they travel as sorted numbers, a few bytes each.
 """
 
 from __future__ import annotations
@@ -27,22 +28,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import kept
+from shoplens.operators.ranking import rank_by
 from shoplens.session import checkpoint_root
 
-#: Bytes of text that a task gathers before it makes a shard of the language that has most.
-TEXT_AT_ONCE = 8 << 20
+#: Words that a task gathers before it makes a shard of the language that has most, and bytes that it numbers at a time.
+SHARD_WORDS, TEXT_AT_ONCE = 2 << 20, 4 << 20
+#: Pairs of words, counted per shard, that one task adds up.
+PAIRS_AT_ONCE = 1 << 21
 #: Stands between pieces of text that phrases do not cross; no UTF-8 text holds this byte.
 _STOP = b"\xff"
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _STOP * 10)
-_COUNTS = "lang string, shard long, size int, code long, phrase string, n long"
 
 
-def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-    """The words of all texts as numbers from 1 on, with a 0 between pieces; and what each number stands for."""
-    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-    numbers[_STOP]
-    words = _STOP.join(texts).translate(_LETTERS).replace(_STOP, b" \xff ").split()
-    return np.fromiter(map(numbers.__getitem__, words), np.uint32), list(numbers)
+class WordNumbers:
+    """Texts as word numbers from 1 on, with a 0 between pieces; ``words`` is what each number stands for."""
+
+    def __init__(self):
+        self.words: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.words[_STOP]
+        self.parts: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, texts: list[bytes]) -> None:
+        words = _STOP.join([*texts, b""]).translate(_LETTERS).replace(_STOP, b" \xff ").split()
+        self.parts.append(np.fromiter(map(self.words.__getitem__, words), np.uint32))
+        self.size += len(words)
 
 
 class PhraseIndex:
@@ -114,33 +124,32 @@ def cut_at_rare_pairs(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 
 def _shards(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """Numbered texts, one row per ``lang`` and ``shard``: ``words``, and ``known`` with each word and its count ``n``."""
+    """Numbered texts, one row per ``shard``: ``lang``, ``words``, and ``known`` with each word and its count ``n``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[bytes]] = {}
-        sizes: dict[str, int] = {}
+        waiting: dict[str, WordNumbers] = {}
         shard = count(TaskContext.get().partitionId() << 32)
 
-        def numbered(lang: str) -> pa.RecordBatch:
-            found, known = numbered_words(waiting.pop(lang))
-            del sizes[lang]
-            n = np.bincount(found, minlength=len(known))
-            word = pa.array(known[1:], pa.binary()).cast(pa.string())
-            ends = pa.array([0, len(known) - 1], pa.int32())
+        def finished(lang: str) -> pa.RecordBatch:
+            numbers = waiting.pop(lang)
+            found, known = np.concatenate(numbers.parts), list(numbers.words)[1:]
+            n = np.bincount(found, minlength=len(known) + 1)[1:]
+            ends = pa.array([0, len(known)], pa.int32())
             return pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([next(shard)]), pa.array([found.tobytes()], pa.binary()), pa.array([int(n[1:].sum())]),
-                 pa.ListArray.from_arrays(ends, word), pa.ListArray.from_arrays(ends, pa.array(n[1:], pa.int64()))],
+                [pa.array([lang]), pa.array([next(shard)]), pa.array([found.tobytes()], pa.binary()), pa.array([int(n.sum())]),
+                 pa.ListArray.from_arrays(ends, pa.array(known, pa.binary()).cast(pa.string())), pa.ListArray.from_arrays(ends, pa.array(n, pa.int64()))],
                 ["lang", "shard", "words", "n_words", "known", "n"])
 
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                text = text.encode()
-                waiting.setdefault(lang, []).append(text)
-                sizes[lang] = sizes.get(lang, 0) + len(text)
-                if sum(sizes.values()) > TEXT_AT_ONCE:
-                    yield numbered(max(sizes, key=sizes.get))
+            langs, texts = np.array(batch["lang"].to_pylist(), object), [t.encode() for t in batch["text"].to_pylist()]
+            lots = np.cumsum([len(t) for t in texts]) // TEXT_AT_ONCE
+            for lot in np.unique(lots):
+                for lang in set(langs[lots == lot]):
+                    waiting.setdefault(lang, WordNumbers()).add([texts[i] for i in np.flatnonzero((lots == lot) & (langs == lang))])
+                while waiting and sum(x.size for x in waiting.values()) > SHARD_WORDS:
+                    yield finished(max(waiting, key=lambda lang: waiting[lang].size))
         for lang in list(waiting):
-            yield numbered(lang)
+            yield finished(lang)
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     path = f"{checkpoint_root(docs.sparkSession)}/phrases/{uuid.uuid4()}"
@@ -148,40 +157,84 @@ def _shards(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _counted(shards: DataFrame, known: DataFrame, longest: int) -> DataFrame:
-    """Counts per shard of phrases made of ``known`` words, or, where pairs are known, of those beyond two words made of them."""
+def _planes(numbers: np.ndarray) -> bytes:
+    """Sorted numbers byte by byte, all first bytes first: equal bytes come together and take hardly any room in a shuffle."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _renumbered(shard: pa.Table, known: pa.Table) -> np.ndarray:
+    """The words of a shard by their numbers in all shards; words that are not ``known`` become 0."""
+    words = np.frombuffer(shard["words"][0].as_buffer(), np.uint32)
+    code = known["code"].to_numpy()
+    number = np.zeros(max(words.max(initial=0), code.max(initial=0)) + 1, np.uint32)
+    number[code] = known["id"].to_numpy()
+    return number[words]
+
+
+def frequent_pairs(shards: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+    """Pairs of known words that occur ``min_count`` times over all shards.
+
+    A pair is one number, made of those of its words. The pairs of each shard
+    are listed in rows with its ``shard``; those with a null ``shard`` list
+    every pair once, with its ``totals``.
+    """
+    lots = (shards.agg(F.sum("n_words")).first()[0] or 0) // PAIRS_AT_ONCE + 1
+
+    def count_pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
+        rows = []
+        if len(shard) and len(known):
+            for (first, second), n in PhraseIndex(_renumbered(shard, known), 2).phrases(2):
+                pair = (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+                lot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(lots)
+                order = np.lexsort((pair, lot))
+                pair, lot, n = pair[order], lot[order], n[order].astype(np.uint32)
+                edges = np.searchsorted(lot, np.arange(lots + 1))
+                rows = [(i, shard["shard"][0].as_py(), _planes(pair[a:b]), _planes(n[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        kinds = {"lot": pa.int64(), "shard": pa.int64(), "pairs": pa.binary(), "n": pa.binary()}
+        return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+    def add_up(counted: pa.Table) -> pa.Table:
+        parts = [_from_planes(data, np.uint64) for data in counted["pairs"].to_pylist()]
+        pair, n = np.concatenate(parts), np.concatenate([_from_planes(data, np.uint32) for data in counted["n"].to_pylist()])
+        order = np.argsort(pair, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(pair[order]) != 0]))
+        totals = np.add.reduceat(n[order], starts, dtype=np.int64)
+        often = pair[order][starts][totals >= min_count]
+        held = [p[often[np.minimum(np.searchsorted(often, p), len(often) - 1)] == p] if len(often) else p[:0] for p in parts]
+        lists = lambda arrays: pa.array([a.view(np.int64) if a is not None else None for a in arrays], pa.list_(pa.int64()))
+        return pa.table([pa.array([None, *counted["shard"].to_pylist()], pa.int64()), lists([often, *held]),
+                         lists([totals[totals >= min_count], *[None] * len(held)])], ["shard", "pairs", "totals"])
+
+    counted = shards.select("shard", "words").groupBy("shard").cogroup(words.select("shard", "code", "id").groupBy("shard")).applyInArrow(
+        count_pairs, "lot long, shard long, pairs binary, n binary")
+    return kept(counted.groupBy("lot").applyInArrow(add_up, "shard long, pairs array<long>, totals array<long>").where(F.size("pairs") > 0))
+
+
+def longer_phrases(shards: DataFrame, words: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
+    """Counts ``n`` per shard of phrases of three words and more in which all neighbours are known ``pairs``."""
 
     def count_phrases(shard: pa.Table, known: pa.Table) -> pa.Table:
-        found = []
+        kinds = {"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64()}
+        found = [pa.schema(kinds).empty_table()]
         if len(shard) and len(known):
-            words = np.frombuffer(shard["words"][0].as_buffer(), np.uint32)
-            code, single = known["code"].to_numpy(), known["size"].to_numpy() == 1
-            names = known["phrase"].filter(pa.array(single)).combine_chunks()
-            number = np.zeros(max(words.max(initial=0), code[single].max(initial=0)) + 1, np.int64)
-            number[code[single]] = np.arange(len(names)) + 1
-            if single.all():
-                words = np.where(number[words] > 0, words, 0)
-            else:
-                words = cut_at_rare_pairs(words, np.sort(code[~single].astype(np.uint64)))
-            for position, n in PhraseIndex(words, longest).phrases(longest):
-                if len(position) == 2 and not single.all():
-                    continue
-                phrase = pc.binary_join_element_wise(*(names.take(pa.array(number[p] - 1)) for p in position), " ")
-                same = lambda x, kind: pa.array(np.full(len(n), x), kind)
-                found.append(pa.table([
-                    pa.array([shard["lang"][0].as_py()] * len(n), pa.string()), same(shard["shard"][0].as_py(), pa.int64()), same(len(position), pa.int32()),
-                    pa.array(position[0] << 32 | position[1]), phrase, pa.array(n, pa.int64())], ["lang", "shard", "size", "code", "phrase", "n"]))
-        types = {"lang": pa.string(), "shard": pa.int64(), "size": pa.int32(), "code": pa.int64(), "phrase": pa.string(), "n": pa.int64()}
-        return pa.concat_tables(found) if found else pa.schema(types).empty_table()
-
-    return shards.select("lang", "shard", "words").groupBy("lang", "shard").cogroup(
-        known.select("lang", "shard", "size", "code", "phrase").groupBy("lang", "shard")
-    ).applyInArrow(count_phrases, _COUNTS)
-
-
-def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
-    """Counts of phrases that occur ``min_count`` times over all shards, with that ``total``. A phrase has one row per shard."""
-    return kept(counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "phrase"))).where(F.col("total") >= min_count))
+            single = known.filter(pc.is_null(known["pairs"])).sort_by("id")
+            names, ids = single["phrase"].combine_chunks(), single["id"].to_numpy()
+            tied = np.sort(known["pairs"].combine_chunks().flatten().to_numpy().view(np.uint64))
+            for position, n in PhraseIndex(cut_at_rare_pairs(_renumbered(shard, single), tied), longest).phrases(longest):
+                if len(position) > 2:
+                    phrase = pc.binary_join_element_wise(*(names.take(pa.array(np.searchsorted(ids, p))) for p in position), " ")
+                    lang, size = pa.array([shard["lang"][0].as_py()] * len(n), pa.string()), pa.array(np.full(len(n), len(position)), pa.int32())
+                    found.append(pa.table([lang, size, phrase, pa.array(n, pa.int64())], list(kinds)))
+        return pa.concat_tables(found)
+
+    known = words.select("shard", "code", "id", "phrase", F.lit(None).cast("array<long>").alias("pairs")).unionByName(
+        pairs.where("shard IS NOT NULL").select("shard", "pairs"), allowMissingColumns=True)
+    return shards.select("shard", "lang", "words").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+        count_phrases, "lang string, size int, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = 4, min_count: int = 30) -> DataFrame:
@@ -194,16 +247,25 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     empty texts have no words; repeated rows count each.
     """
     shards = _shards(docs, lang_col, text_col)
-    words = shards.select("lang", "shard", F.posexplode(F.arrays_zip("known", "n")).alias("at", "word")).select(
-        "lang", "shard", F.lit(1).alias("size"), (F.col("at") + 1).cast("long").alias("code"), F.col("word.known").alias("phrase"), "word.n"
+    listed = shards.select("lang", "shard", F.posexplode(F.arrays_zip("known", "n")).alias("at", "word")).select(
+        "lang", "shard", (F.col("at") + 1).cast("long").alias("code"), F.col("word.known").alias("phrase"), "word.n"
+    )
+    # A word has at most one row per shard.
+    total = F.sum("n").over(Window.partitionBy("lang", "phrase"))
+    often = kept(listed.withColumn("f", total).where(F.col("f") >= min_count))
+    ids = kept(rank_by(often.select("lang", "phrase", "f").distinct(), [F.col("lang"), F.col("phrase")], "id"))
+    words = kept(often.join(ids.drop("f"), ["lang", "phrase"]).select("shard", "code", "id", "phrase"))
+    pairs = frequent_pairs(shards, words, min_count)
+    numbers = pairs.where("shard IS NULL").select(F.explode(F.arrays_zip("pairs", "totals")).alias("pair")).select(
+        F.shiftrightunsigned("pair.pairs", 32).alias("first"), F.col("pair.pairs").bitwiseAND(F.lit((1 << 32) - 1)).alias("second"), F.col("pair.totals").alias("f")
     )
-    words = _frequent(words, min_count)
-    pairs = _frequent(_counted(shards, words, 2), min_count)
-    found = words.union(pairs)
+    first, second = ids.select("lang", F.col("id").alias("first"), F.col("phrase").alias("a")), ids.select(F.col("id").alias("second"), F.col("phrase").alias("b"))
+    found = ids.select("lang", "phrase", F.lit(1).alias("size"), "f").union(
+        numbers.join(first, "first").join(second, "second").select("lang", F.concat_ws(" ", "a", "b"), F.lit(2), "f"))
     if longest > 2:
-        found = found.union(_frequent(_counted(shards, found, longest), min_count))
-    n_words = shards.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    return found.select("lang", "phrase", "size", F.col("total").alias("f")).distinct().join(n_words, "lang")
+        longer = longer_phrases(shards, words, pairs, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
+        found = found.union(longer.where(F.col("f") >= min_count))
+    return found.join(shards.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang")
 
 
 def collocations(

@@ -45,7 +45,8 @@ def test_documents_match_brute_force(spark, folder, top):
 
 def test_repeated_words_and_odd_rows(spark, monkeypatch):
     """Made-up texts, cut into many shards: overlaps, ties, separators, foreign letters, nulls."""
-    monkeypatch.setattr(phrases, "TEXT_AT_ONCE", 100)
+    for limit, value in (("TEXT_AT_ONCE", 100), ("SHARD_WORDS", 30), ("PAIRS_AT_ONCE", 16)):
+        monkeypatch.setattr(phrases, limit, value)
     texts = ["a a a a a", "New York City, new york. NEW\tYORK  city!", "x\ny\x0bz x y z", "ÄÖ ß   字 ÄÖ ß", "", None, "\x00 \x1c end \x00 \x1c end", " , . "]
     docs = [(lang, t, 1) for lang in ("en", None) for t in texts * 3]
     frame = spark.createDataFrame(docs, "lang string, text string, n long").repartition(3)
