@@ -214,27 +214,31 @@ def frequent_pairs(shards: DataFrame, words: DataFrame, min_count: int) -> DataF
     return kept(counted.groupBy("lot").applyInArrow(add_up, "shard long, pairs array<long>, totals array<long>").where(F.size("pairs") > 0))
 
 
-def longer_phrases(shards: DataFrame, words: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
-    """Counts ``n`` per shard of phrases of three words and more in which all neighbours are known ``pairs``."""
+def longer_phrases(shards: DataFrame, words: DataFrame, pairs: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """Phrases of three words and more, all neighbours known ``pairs``, that occur ``min_count`` times over all shards.
+
+    Returns ``at`` and ``id``, place and number of each word, with the phrase's
+    ``key`` (its word numbers, four bytes each) and count ``f``.
+    """
 
     def count_phrases(shard: pa.Table, known: pa.Table) -> pa.Table:
-        kinds = {"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64()}
-        found = [pa.schema(kinds).empty_table()]
+        found = [pa.schema({"key": pa.binary(), "n": pa.int64()}).empty_table()]
         if len(shard) and len(known):
-            single = known.filter(pc.is_null(known["pairs"])).sort_by("id")
-            names, ids = single["phrase"].combine_chunks(), single["id"].to_numpy()
             tied = np.sort(known["pairs"].combine_chunks().flatten().to_numpy().view(np.uint64))
-            for position, n in PhraseIndex(cut_at_rare_pairs(_renumbered(shard, single), tied), longest).phrases(longest):
+            words = _renumbered(shard, known.filter(pc.is_null(known["pairs"])))
+            for position, n in PhraseIndex(cut_at_rare_pairs(words, tied), longest).phrases(longest):
                 if len(position) > 2:
-                    phrase = pc.binary_join_element_wise(*(names.take(pa.array(np.searchsorted(ids, p))) for p in position), " ")
-                    lang, size = pa.array([shard["lang"][0].as_py()] * len(n), pa.string()), pa.array(np.full(len(n), len(position)), pa.int32())
-                    found.append(pa.table([lang, size, phrase, pa.array(n, pa.int64())], list(kinds)))
+                    keys = pa.py_buffer(np.stack(position, axis=1).astype(">u4").tobytes())
+                    keys = pa.Array.from_buffers(pa.binary(4 * len(position)), len(n), [None, keys])
+                    found.append(pa.table([keys.cast(pa.binary()), pa.array(n, pa.int64())], ["key", "n"]))
         return pa.concat_tables(found)
 
-    known = words.select("shard", "code", "id", "phrase", F.lit(None).cast("array<long>").alias("pairs")).unionByName(
+    known = words.select("shard", "code", "id", F.lit(None).cast("array<long>").alias("pairs")).unionByName(
         pairs.where("shard IS NOT NULL").select("shard", "pairs"), allowMissingColumns=True)
-    return shards.select("shard", "lang", "words").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
-        count_phrases, "lang string, size int, phrase string, n long")
+    counted = shards.select("shard", "words").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(count_phrases, "key binary, n long")
+    often = counted.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    return often.withColumn("at", F.explode(F.expr("sequence(1, octet_length(key) DIV 4)"))).withColumn(
+        "id", F.expr("CAST(conv(hex(substring(key, CAST(4 * at - 3 AS INT), 4)), 16, 10) AS INT)"))
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = 4, min_count: int = 30) -> DataFrame:
@@ -254,7 +258,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     total = F.sum("n").over(Window.partitionBy("lang", "phrase"))
     often = kept(listed.withColumn("f", total).where(F.col("f") >= min_count))
     ids = kept(rank_by(often.select("lang", "phrase", "f").distinct(), [F.col("lang"), F.col("phrase")], "id"))
-    words = kept(often.join(ids.drop("f"), ["lang", "phrase"]).select("shard", "code", "id", "phrase"))
+    words = kept(often.join(ids.drop("f"), ["lang", "phrase"]).select("shard", "code", "id"))
     pairs = frequent_pairs(shards, words, min_count)
     numbers = pairs.where("shard IS NULL").select(F.explode(F.arrays_zip("pairs", "totals")).alias("pair")).select(
         F.shiftrightunsigned("pair.pairs", 32).alias("first"), F.col("pair.pairs").bitwiseAND(F.lit((1 << 32) - 1)).alias("second"), F.col("pair.totals").alias("f")
@@ -263,8 +267,9 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     found = ids.select("lang", "phrase", F.lit(1).alias("size"), "f").union(
         numbers.join(first, "first").join(second, "second").select("lang", F.concat_ws(" ", "a", "b"), F.lit(2), "f"))
     if longest > 2:
-        longer = longer_phrases(shards, words, pairs, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
-        found = found.union(longer.where(F.col("f") >= min_count))
+        spelled = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "phrase"))), lambda word: word["phrase"]), " ")
+        longer = longer_phrases(shards, words, pairs, longest, min_count).join(ids.select("id", "lang", "phrase"), "id").groupBy("key", "lang", "f")
+        found = found.union(longer.agg(spelled.alias("phrase"), F.count("*").cast("int").alias("size")).select("lang", "phrase", "size", "f"))
     return found.join(shards.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang")
 
 
