@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators.baskets import basket_affinity
 from shoplens.operators.campaigns import campaign_value
 from shoplens.operators.channels import channel_performance, channel_roi, monthly_cac
 from shoplens.operators.cohorts import cac_payback, cohort_retention
@@ -55,6 +56,11 @@ def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_retention(load_table(spark, source_dir, "customers"), load_table(spark, source_dir, "purchases"))
 
 
+def run_basket_affinity(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Product categories that the same customer buys within ``days`` days of each other."""
+    return basket_affinity(load_table(spark, source_dir, "purchases"), days)
+
+
 def run_cac_payback(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many months after signup each acquisition channel has earned back what its customers cost."""
     return cac_payback(*metrics_inputs(spark, source_dir), channel_costs(spark, source_dir))
