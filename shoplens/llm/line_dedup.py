@@ -5,13 +5,15 @@ lines its hash in one step. From every line a chunk is opened downwards and
 upwards and closed as soon as it has enough words, so its boundaries depend on
 its own lines alone: text inserted before a passage does not shift them, and a
 repeated passage is covered from its first to its last line. Chunks found more
-than once are removed everywhere but at their first place.
+than once are removed everywhere but at their first place. Equal rolling hashes
+only suggest equal chunks: a digest of all their bytes decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from hashlib import sha256
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -31,11 +33,29 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def line_chunks(text: str, min_words: int, mask: int = -1, clashes: frozenset[int] = frozenset()) -> tuple[np.ndarray, ...]:
-    """Hash, first and last line of every chunk of a text.
+def _digests(lines: list[bytes], first: np.ndarray, last: np.ndarray) -> list[bytes]:
+    """SHA-256 digest of each run of lines.
+
+    A run is put together from two overlapping blocks of 1, 2, 4, ... lines,
+    each digested from its halves, so runs of many empty lines stay cheap.
+    """
+    digests = [b""] * len(first)
+    level = np.frexp(last - first + 1)[1] - 1
+    blocks = [sha256(line).digest() for line in lines]
+    for k in range(level.max(initial=0) + 1):
+        if k:
+            blocks = [sha256(a + b).digest() for a, b in zip(blocks, blocks[1 << k - 1 :])]
+        for i in np.flatnonzero(level == k).tolist():
+            start, end = int(first[i]), int(last[i]) + 1
+            digests[i] = sha256(blocks[start] + blocks[end - (1 << k)] + (end - start).to_bytes(8)).digest()
+    return digests
+
+
+def line_chunks(text: str, min_words: int, mask: int = -1) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Rolling hash (its bits in ``mask``), first line, last line and digest of every chunk of a text.
 
     A chunk is the shortest run of lines from or up to some line that has at
-    least ``min_words`` words. Chunks with a line hash in ``clashes`` are left out.
+    least ``min_words`` words.
     """
     lines = text.split("\n")
     words = np.concatenate([[0], np.cumsum([len(line.split()) for line in lines])])
@@ -45,16 +65,13 @@ def line_chunks(text: str, min_words: int, mask: int = -1, clashes: frozenset[in
     first = np.concatenate([at[down < len(lines)], up[up >= 0]])
     last = np.concatenate([down[down < len(lines)], at[up >= 0]])
     if not len(first):
-        return first.astype(np.int64), first, last
+        return first.astype(np.int64), first, last, []
     first, last = np.unique(np.stack([first, last]), axis=1)
-    hashes = np.fromiter(map(xxh64_intdigest, map(str.encode, lines), repeat(42)), np.uint64) & np.uint64(mask % (1 << 64))
-    if clashes:
-        bad = np.concatenate([[0], np.cumsum(np.isin(hashes.view(np.int64), list(clashes)))])
-        clean = bad[last + 1] == bad[first]
-        first, last = first[clean], last[clean]
+    encoded = [line.encode() for line in lines]
+    hashes = np.fromiter(map(xxh64_intdigest, encoded, repeat(42)), np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((hashes + np.uint64(1)) * _powers(_BASE, len(lines)), dtype=np.uint64)])
     rolled = (sums[last + 1] - sums[first]) * _powers(_INVERSE, len(lines))[first]
-    return (rolled ^ (last - first).astype(np.uint64)).view(np.int64), first, last
+    return (rolled & np.uint64(mask % (1 << 64))).view(np.int64), first, last, _digests(encoded, first, last)
 
 
 def _clean(text: str, first: np.ndarray, last: np.ndarray) -> tuple[str, int]:
@@ -76,30 +93,26 @@ def remove_repeated_passages(
     uppermost. Returns all columns of ``docs`` with ``text_col`` cleaned, and
     ``removed_lines``. Shorter repeated lines stay. A text that consists of
     repeated passages becomes empty, null stays null. Ids must not repeat;
-    rows with a null id are returned unchanged. Line hashes count only where
-    the lines' bytes agree: hashes (cut to ``hash_bits``) that different lines
-    share take part in no chunk.
+    rows with a null id are returned unchanged. Chunks repeat if their rolling
+    hashes (cut to ``hash_bits``) and the digests of their bytes agree.
     """
     mask = (1 << hash_bits) - 1
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = rows.select(F.explode(F.split("text", "\n")).alias("line"))
-    short = F.xxhash64("line").bitwiseAND(F.lit(mask if hash_bits < 64 else -1))
-    clashes = lines.select(short.alias("hash"), "line").distinct().groupBy("hash").count().where("count > 1")
-    # With 64 bits there is about one such hash among six billion different lines.
-    clashing = frozenset(row.hash for row in clashes.select("hash").toLocalIterator())
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [line_chunks(text, min_words, mask, clashing) for text in batch["text"].to_pylist()]
+            found = [line_chunks(text, min_words, mask) for text in batch["text"].to_pylist()]
             index = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)]
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(index)), *map(pa.array, columns)], ["id", "hash", "first", "last"])
+            *numbers, digests = zip(*found)
+            columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in numbers]
+            columns = [batch["id"].take(pa.array(index)), *columns, pa.array(list(chain(*digests)), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "first", "last", "digest"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    places = rows.mapInArrow(chunks, f"id {kind}, hash long, first long, last long")
-    repeated = places.groupBy("hash").agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    places = rows.mapInArrow(chunks, f"id {kind}, hash long, first long, last long, digest binary")
+    repeated = places.groupBy("hash", "digest").agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
     surplus = (
-        places.join(repeated, "hash").where(F.struct("id", "first") != F.col("origin"))
+        places.join(repeated, ["hash", "digest"]).where(F.struct("id", "first") != F.col("origin"))
         .groupBy("id").agg(F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
         .withColumnRenamed("id", "_id")
     )

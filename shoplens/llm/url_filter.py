@@ -39,7 +39,7 @@ class RuleTrie:
             *segments, last = path.split("/")
             for segment in segments:
                 node = node.setdefault(segment, {})
-            ends = node.setdefault(None, {})  # beginnings of the next segment
+            ends = node.setdefault(None, {}).setdefault(len(last), {})  # beginnings of the next segment, by length
             if ends.get(last, ("", ""))[1] != "block":
                 ends[last] = (host + path, verdict)
 
@@ -55,8 +55,7 @@ class RuleTrie:
             for segment in path.split("/"):
                 if paths is None:
                     break
-                ends = paths.get(None, {})
-                fitting += [ends[segment[:n]] for n in range(len(segment) + 1) if segment[:n] in ends]
+                fitting += [ends[segment[:n]] for n, ends in paths.get(None, {}).items() if segment[:n] in ends]
                 paths = paths.get(segment)
         return max(fitting, key=lambda rule: (len(rule[0]), rule[1] == "block"), default=(None, "allow"))
 

@@ -1,9 +1,10 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.line_dedup import remove_repeated_passages
+from shoplens.llm.line_dedup import _digests, line_chunks, remove_repeated_passages
 
 
 def plain(docs, min_words):
@@ -49,9 +50,22 @@ def test_shifted_passages_and_odd_rows(spark, odd_docs):
     assert remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
 
-def test_lines_whose_hashes_collide_are_compared_by_their_bytes(spark):
-    """Hashes cut to two bits for the test: nearly all lines share one."""
+def test_chunks_whose_hashes_collide_are_compared_by_their_bytes(spark):
+    """Hashes cut to two bits for the test: most chunks share one."""
     docs = spark.createDataFrame([(i, f"some words that only text {i} has\nand some more words {i}") for i in range(40)], "doc_id long, text string")
     assert remove_repeated_passages(docs, min_words=5, hash_bits=2).where("removed_lines > 0").count() == 0
     same = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("the very same five words").alias("text"))
     assert remove_repeated_passages(same, min_words=5, hash_bits=2).where("removed_lines > 0").count() == 2
+
+
+def test_runs_of_lines_have_equal_digests_only_if_equal():
+    lines = [b"a", b"", b"", b"b", b"a", b"", b"", b"b", b"ab", b""]
+    runs = [(i, j) for i in range(len(lines)) for j in range(i, len(lines))]
+    digests = _digests(lines, *np.array(runs).T)
+    texts = [tuple(lines[i : j + 1]) for i, j in runs]
+    assert len(set(zip(digests, texts))) == len(set(digests)) == len(set(texts))
+
+
+def test_many_empty_lines_are_no_burden():
+    text = "\n" * 200_000 + " ".join(map(str, range(60)))
+    assert len(line_chunks(text, 50)[3]) == 200_001

@@ -25,6 +25,7 @@ def test_url_verdicts_match_brute_force(spark, sf_dir):
     for r in found:
         assert (r.host, r.path, r.rule, r.verdict) == plain_verdict(r.url, rules)
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+    assert url_filter.RuleTrie(rules).find("example.org", "/" + "x" * 5_000_000) == ("org/", "allow")
     with pytest.raises(ValueError):
         url_filter.judge_urls(pages, rules, max_rules=3)
 
@@ -54,6 +55,34 @@ def test_long_conversations_come_in_parts(spark):
     assert found.where("assistant = 'late' and size(mask) > 0").count() == 1
 
 
+def plain_views(turns, per_part, before):
+    """Dialogue and learned texts of every view, turn by turn, for turns with a speaker and unique numbers."""
+    found = {}
+    for conv in {t[0] for t in turns}:
+        said = sorted(t[1:] for t in turns if t[0] == conv)
+        opening = next((t for t in said if t[1] == "system"), None)
+        for name in {t[1] for t in said} - {"system"}:
+            for part in {t[0] // per_part for t in said}:
+                start = part * per_part
+                shown = [t for t in said if start - before <= t[0] < start + per_part]
+                shown = [opening, *shown] if opening and opening[0] < start - before else shown
+                heads = {name: "assistant", "system": "system"}
+                dialogue = "".join(f"<|im_start|>{heads.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for _, who, text in shown)
+                found[conv, name, part] = (dialogue, [f"{text}<|im_end|>" for n, who, text in shown if who == name and n >= start])
+    return found
+
+
+@pytest.mark.parametrize("per_part,before", [(256, 8), (10, 3), (10, 0), (5, 5)])
+def test_parts_of_long_conversations_open_with_what_came_before(spark, per_part, before):
+    """Made-up conversations: a short one, long ones with the scene set early, late and never, and one with missing numbers."""
+    names = ["ann", "bob", "cid"]
+    chats = [(1, range(4), 0), (2, range(600), 0), (3, range(35), 18), (4, range(25), None), (5, [0, 1, 2, 30, 31, 47], 1)]
+    turns = [(conv, n, "system" if n == scene else names[n % 3], f"text {n}") for conv, numbers, scene in chats for n in numbers]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_per_part=per_part, turns_before=before)
+    found = {(r.conv_id, r.assistant, r.part): (r.dialogue, [r.dialogue[m.start : m.end] for m in r["mask"]]) for r in rows.collect()}
+    assert found == plain_views(turns, per_part, before)
+
+
 def test_every_turn_is_learned_once(spark, odd_dir):
     turns = spark.read.parquet(os.path.join(odd_dir, "conversations.parquet"))
     found = chat.rotate_perspectives(turns)
