@@ -47,7 +47,7 @@ def box_statistics(purchases: DataFrame, approximate: bool = False) -> DataFrame
     if approximate:
         quart = approx_quantiles(values, "v", probs, names, by=["sales_channel"])
     else:
-        quart = exact_quantiles(counts, "v", probs, names, by=["sales_channel"], materialize=False, weight="c")
+        quart = exact_quantiles(counts, "v", probs, names, by=["sales_channel"], weight="c")
     fences = quart.select(
         "*",
         (F.col("q3") - F.col("q1")).alias("iqr"),
@@ -108,7 +108,7 @@ def describe(long: DataFrame, approximate: bool = False) -> DataFrame:
     if approximate:
         quart = approx_quantiles(long.where(F.col("value").isNotNull()), "value", probs, names, by=["feature"])
     else:
-        quart = exact_quantiles(counts, "value", probs, names, by=["feature"], materialize=False, weight="c")
+        quart = exact_quantiles(counts, "value", probs, names, by=["feature"], weight="c")
     return basic.join(spread, "feature").join(quart, "feature").select(*SUMMARY_COLUMNS)
 
 
@@ -164,7 +164,7 @@ def histogram(long: DataFrame, bins: int | None = None) -> DataFrame:
     """
     values = value_counts(long)
     basic = values.groupBy("feature").agg(F.sum("c").alias("n"), F.min("value").alias("a"), F.max("value").alias("b"))
-    quart = exact_quantiles(values, "value", (0.25, 0.75), ["_q1", "_q3"], by=["feature"], materialize=False, weight="c")
+    quart = exact_quantiles(values, "value", (0.25, 0.75), ["_q1", "_q3"], by=["feature"], weight="c")
     spec = basic.join(quart, "feature")
     span = F.col("b") - F.col("a")
     fd = F.lit(2.0) * (F.col("_q3") - F.col("_q1")) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))

@@ -6,21 +6,20 @@ all distinct values in a single executor. ``exact_quantiles`` avoids that:
 
 1. Rows are counted per distinct value (map-side combined, so a value that
    holds a third of all rows becomes one row).
-2. Approximate split points over the distinct values cut each group into
-   buckets of similar size; each value is placed in its bucket.
-3. Bucket totals (a few hundred rows) give each bucket's rank offset.
+2. The distinct values are range-partitioned in order of group and value, so
+   each partition is a bucket that one task can sort.
+3. Bucket totals (one row per group and bucket) give each bucket's rank offset.
 4. Only the buckets that contain a wanted rank are ranked, with a window
    partitioned by group and bucket, so the sort is spread over tasks.
 5. The values at ranks floor(p(n-1)) and ceil(p(n-1)) are interpolated
    linearly, as NumPy and SQL ``quantile_cont`` do.
 
 Every step is a DataFrame operation; nothing is collected to the driver.
-Without grouping columns the split points and rank targets are a few rows and
-are broadcast; with groups their size follows the number of groups, so the
-planner's size check decides. The table of distinct values is
-read by several branches of the plan, so it is checkpointed once to the
-session's checkpoint folder: the input pipeline runs a single time and a lost
-executor does not force it to run again.
+Without grouping columns the rank targets are a few rows and are broadcast;
+with groups their size follows the number of groups, so the planner's size
+check decides. The partitioned values are checkpointed to the session's
+checkpoint folder: each value's bucket is then fixed, the input pipeline runs a
+single time, and a lost executor does not force it to run again.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from pyspark.sql import functions as F
 
 from shoplens.session import checkpoint_root
 
-VALUES_PER_BUCKET = 1_000_000
-
 
 def _window(by: list[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
@@ -46,7 +43,6 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
     buckets: int | None = None,
-    materialize: bool = True,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
@@ -54,8 +50,8 @@ def exact_quantiles(
     Returns one row per group with a double column per probability (named by
     ``names``, default ``q0, q1, ...``). Nulls are ignored; without grouping
     columns the single row has nulls when there are no values. With ``weight``
-    each row stands for that many. ``buckets`` defaults to one per
-    ``VALUES_PER_BUCKET`` distinct values, so a bucket stays sortable in one task.
+    each row stands for that many. Without ``buckets`` their number follows the
+    session's shuffle settings.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
@@ -66,25 +62,10 @@ def exact_quantiles(
         .groupBy(*by, "_v")
         .agg(F.sum("_w").alias("_cnt"))
     )
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        counts = counts.checkpoint(eager=True)
-    if buckets is None:
-        buckets = max(64, -(-counts.count() // VALUES_PER_BUCKET))
-    split_probs = [i / buckets for i in range(1, buckets)]
-    splits = counts.groupBy(*by).agg(
-        F.percentile_approx(F.col("_v").cast("double"), split_probs, 10 * buckets).alias("_splits")
-    )
-    if by:
-        bucketed = counts.join(splits, by)
-    else:
-        bucketed = counts.withColumn("_splits", splits.select("_splits").scalar())
-    bucketed = bucketed.select(
-        *by,
-        "_v",
-        "_cnt",
-        F.size(F.filter("_splits", lambda s: s < F.col("_v").cast("double"))).alias("_b"),
-    )
+    checkpoint_root(df.sparkSession)
+    order = [*by, "_v"]
+    ranges = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    bucketed = ranges.withColumn("_b", F.spark_partition_id()).checkpoint()
 
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("_cnt").alias("_bcnt"))
     before = _window(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

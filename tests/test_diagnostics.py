@@ -106,3 +106,17 @@ def test_tables_without_rows_give_an_empty_tree(spark, small_dir, tmp_path):
     assert [f(spark, empty).count() for f in (reports.run_return_tree_importances, reports.run_return_tree_rules, reports.run_return_tree_predictions)] == [0, 0, 0]
     assert all(r.support == 0 for r in reports.run_return_classification_report(spark, empty).collect())
     assert run_silhouette_scores(spark, empty).count() == 0
+
+
+def test_reports_on_the_same_files_share_one_tree(spark, small_dir, tmp_path, monkeypatch):
+    fits = []
+    fit = dg.fit_tree
+    monkeypatch.setattr(dg, "fit_tree", lambda rows: fits.append(1) or fit(rows))
+    for table in ("customers", "purchases", "product_returns"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    rules = jobs.run_return_tree_rules(spark, str(tmp_path)).collect()
+    assert jobs.run_return_tree_rules(spark, str(tmp_path)).collect() == rules and jobs.run_return_tree_importances(spark, str(tmp_path)).count() > 0
+    assert len(fits) == 1
+    spark.read.parquet(f"{small_dir}/purchases.parquet").limit(400).write.mode("append").parquet(f"{tmp_path}/purchases.parquet")
+    jobs.run_return_tree_rules(spark, str(tmp_path))
+    assert len(fits) == 2
