@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shoplens.llm.tables import kept
+
 #: Base of the rolling hash and its inverse; odd, so that both exist modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -109,7 +111,7 @@ def remove_repeated_passages(
             yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "first", "last", "digest"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    places = rows.mapInArrow(chunks, f"id {kind}, hash long, first long, last long, digest binary")
+    places = kept(rows.mapInArrow(chunks, f"id {kind}, hash long, first long, last long, digest binary"))
     repeated = places.groupBy("hash", "digest").agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
     surplus = (
         places.join(repeated, ["hash", "digest"]).where(F.struct("id", "first") != F.col("origin"))
