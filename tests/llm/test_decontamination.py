@@ -67,3 +67,16 @@ def test_near_matches_and_empty_tables(spark):
     assert deco.contamination(deco.find_passages(frame, bench.limit(0))).where("n_hit = 0 and not contaminated").count() == 4
     assert deco.find_passages(frame.limit(0), bench).count() == 0
     assert rows[1]["spans"][0] == (0, 13) and deco.find_passages(frame.withColumn("text_hash", F.lit(1)), bench).count() == 4
+
+
+def test_a_stored_index_serves_many_benchmarks_without_the_texts(spark, tmp_path):
+    """Made-up texts with null and repeated ids; phrases must not match across two texts."""
+    docs = [(1, "a b c"), (1, "d a b"), (None, "c d"), (2, None), (3, ""), (4, "b c d é")]
+    path = str(tmp_path / "index")
+    deco.index_texts(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), path=path)
+    index = spark.read.parquet(path)
+    assert "text" not in index.columns and index.count() == 1
+    for phrase, expected in {"a b": [(1, 2), (1, 2)], "c d": [(None, 2), (4, 2)], "c d a": [], "D é": [(4, 2)], "b a": []}.items():
+        found = deco.contamination(deco.search_index(index, spark.createDataFrame([("q", phrase)], "item_id string, text string"), slop=0))
+        assert found.count() == len(docs)
+        assert sorted(((r.doc_id, r.n_hit) for r in found.where("n_hit > 0").collect()), key=str) == sorted(expected, key=str)
