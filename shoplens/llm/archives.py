@@ -14,15 +14,24 @@ import io
 import struct
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import hadoop_fs
+
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/records.idx"
 #: A read function takes an offset and a length and returns those bytes.
 Read = Callable[[int, int], bytes]
 RECORD_SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string"
+#: Stores whose files Python tasks can open themselves, by the scheme of their paths.
+RANGED_STORES = ("file", "gs", "s3", "s3a")
+#: Bytes of an index that are read at a time, and of archives that one task reads.
+INDEX_BLOCK, TASK_BYTES = 1 << 20, 128 << 20
 
 
 def stored_members(read: Read, size: int) -> dict[str, tuple[int, int]]:
@@ -130,8 +139,9 @@ def write_archives(
     Of rows with equal payloads of at least ``revisit_bytes``, the one with the
     smallest id carries the payload and the others revisit it; rows that repeat
     that id carry it, too. A null payload is empty. Rows with a null id are
-    written without one, and always with their payload. The files are written by Spark's own sink, so a lost executor or
-    a repeated task leaves no half-written archive, on any file system.
+    written without one, and always with their payload. The files are written
+    by Spark's own sink, so a lost executor or a repeated task leaves no
+    half-written archive, on any file system.
     """
     payload = F.coalesce(html_col, F.lit(""))
     rows = pages.select(
@@ -166,30 +176,81 @@ def write_archives(
     archives.write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
+def open_stored(path: str) -> pa.NativeFile:
+    """A stored file, named as Spark lists it, opened for reads at any offset."""
+    scheme, _, place = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem().open_input_file("/" + place.lstrip("/"))
+    store, name = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(place)}")
+    return store.open_input_file(name)
+
+
+def record_ranges(read: Read, size: int, range_bytes: int) -> Iterator[tuple[int, list[int]]]:
+    """Where the records of an archive lie: the start of each range of neighbours, and their lengths.
+
+    A range has about ``range_bytes``, or one longer record. The index is read in blocks.
+    """
+    members = stored_members(read, size)
+    (first, _), (at, length) = members[RECORDS], members[INDEX]
+    start, lengths, rest = first, [], b""
+    for block in range(at, at + length, INDEX_BLOCK):
+        *lines, rest = (rest + read(block, min(INDEX_BLOCK, at + length - block))).split(b"\n")
+        for place, n in (map(int, line.split(b" ", 2)[:2]) for line in lines):
+            if lengths and first + place + n - start > range_bytes:
+                yield start, lengths
+                lengths = []
+            start = start if lengths else first + place
+            lengths.append(n)
+    if lengths:
+        yield start, lengths
+
+
+def read_archives(spark: SparkSession, path: str, payloads: bool = False, range_bytes: int = 4 << 20) -> DataFrame:
     """One row per WARC record in the ZIP files under ``path``, with its ``payload`` if wanted.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also
-    for revisits. A payload that differs from its digest fails the job. Spark
-    hands each file to one task as a whole, which limits files to 2 GB.
+    for revisits. A payload that differs from its digest fails the job. Tasks
+    read each archive's directory and index by offset, and then share out its
+    records in ranges of about ``range_bytes``: no archive is loaded whole, and
+    one large archive keeps many tasks busy. Stores that only Spark can open
+    (those not in ``RANGED_STORES``) hand each archive to one task as a whole,
+    which limits their files to 2 GB.
     """
     schema = RECORD_SCHEMA + (", payload binary" if payloads else "")
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def records(read: Read, start: int, lengths: list[int]) -> Iterator[pa.RecordBatch]:
+        data, ends = read(start, sum(lengths)), list(accumulate(lengths, initial=0))
+        for i in range(0, len(lengths), 256):
+            found = [read_record(data[a:b]) for a, b in pairwise(ends[i : i + 257])]
+            kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], kinds.get(n, pa.string())) for n in names], names)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in schema.split(", ")]
         for batch in batches:
             for archive in batch["content"]:
                 data = archive.as_buffer()
                 read = lambda at, length: data.slice(at, length).to_pybytes()
-                members = stored_members(read, data.size)
-                start, _ = members[RECORDS]
-                lines = read(*members[INDEX]).decode().splitlines()
-                for i in range(0, len(lines), 256):
-                    places = (map(int, line.split(" ", 2)[:2]) for line in lines[i : i + 256])
-                    found = [read_record(read(start + at, length)) for at, length in places]
-                    columns = [[row[name] for row in found] for name in names]
-                    kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
-                    yield pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.string())) for n, c in zip(names, columns)], names)
-
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
-    return files.mapInArrow(unpack, schema)
+                for place in record_ranges(read, data.size, range_bytes):
+                    yield from records(read, *place)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, size in zip(batch["path"].to_pylist(), batch["length"].to_pylist()):
+                with open_stored(name) as file:
+                    for start, lengths in record_ranges(lambda at, n: file.read_at(n, at), size, range_bytes):
+                        yield pa.RecordBatch.from_pylist([{"path": name, "start": start, "lengths": lengths}])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in batch.to_pylist():
+                with open_stored(place["path"]) as file:
+                    yield from records(lambda at, n: file.read_at(n, at), place["start"], place["lengths"])
+
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    if hadoop_fs(spark, path)[0].getUri().getScheme() not in RANGED_STORES:
+        return files.select("content").mapInArrow(unpack, schema)
+    stored = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, stored // TASK_BYTES)
+    ranges = files.select("path", "length").mapInArrow(locate, "path string, start long, lengths array<long>")
+    return ranges.repartition(tasks).mapInArrow(fetch, schema)

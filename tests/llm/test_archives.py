@@ -67,6 +67,34 @@ def test_directories_are_read_by_range():
         archives.stored_members(lambda at, n: b"z" * n, 100)
 
 
+def test_records_are_read_without_loading_their_archive(monkeypatch):
+    """One record in the middle costs the directory, the index and its own bytes."""
+    monkeypatch.setattr(archives, "INDEX_BLOCK", 64)
+    rows = [{"record_id": str(i), "target_uri": "u", "refers_to": None, "payload": os.urandom(20_000), "payload_digest": ""} for i in range(40)]
+    for row in rows:
+        row["payload_digest"] = hashlib.sha256(row["payload"]).hexdigest()
+    data, asked = archives._zip([(row["record_id"], archives._record(row)) for row in rows]) + b"\n", []
+
+    def read(at, n):
+        asked.append(n)
+        return data[at : at + n]
+
+    ranges = list(archives.record_ranges(read, len(data), 50_000))
+    assert [len(lengths) for _, lengths in ranges] == [2] * 20
+    start, lengths = ranges[10]
+    assert archives.read_record(read(start, lengths[0]))["payload"] == rows[20]["payload"]
+    assert sum(asked) < len(data) / 5
+
+
+def test_stores_that_only_spark_opens_give_the_same_records(spark, odd_dir, tmp_path, monkeypatch):
+    pages = spark.read.parquet(os.path.join(odd_dir, "pages.parquet"))
+    path = str(tmp_path / "with space")
+    archives.write_archives(pages, path, archive_bytes=50_000)
+    ranged = archives.read_archives(spark, path, range_bytes=10_000)
+    monkeypatch.setattr(archives, "RANGED_STORES", ())
+    assert sorted(map(str, ranged.collect())) == sorted(map(str, archives.read_archives(spark, path).collect()))
+
+
 def test_no_pages(spark, odd_dir, tmp_path):
     pages = spark.read.parquet(os.path.join(odd_dir, "pages.parquet"))
     archives.write_archives(pages.limit(0), str(tmp_path / "a"))
