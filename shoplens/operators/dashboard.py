@@ -107,6 +107,11 @@ def dashboard_fact(purchases: DataFrame, returns: DataFrame, segmented: DataFram
     return fact.join(customers, "customer_id", "left").select(*FACT_COLUMNS)
 
 
+def with_month(fact: DataFrame) -> DataFrame:
+    """The fact with ``transaction_month``, the first day of each purchase's month, to be stored by."""
+    return fact.withColumn("transaction_month", F.trunc(F.col("transaction_date").cast("date"), "month"))
+
+
 def filter_domains(fact: DataFrame) -> DataFrame:
     """Filter options: date bounds and the channels and segments present in the fact.
 
@@ -182,7 +187,16 @@ def filtered_fact(fact: DataFrame, flt: DashboardFilter = DashboardFilter()) ->
 
 
 def labelled_fact(fact: DataFrame, flt: DashboardFilter = DashboardFilter()) -> DataFrame:
-    """Fact rows inside the filter's channels, segments and, where given, dates."""
+    """Fact rows inside the filter's channels, segments and, where given, dates.
+
+    From a fact stored by month only the months between the dates are read.
+    """
+    if "transaction_month" in fact.columns:
+        month = F.col("transaction_month")
+        if flt.start is not None:
+            fact = fact.where(month >= F.lit(flt.start.replace(day=1)))
+        if flt.end is not None:
+            fact = fact.where(month <= F.lit(flt.end.replace(day=1)))
     rows = fact.where(_in_list("acquisition_channel", flt.channels) & _in_list("customer_segment", flt.segments))
     for column, start, end in (("transaction_date", flt.start, flt.end), ("return_date", flt.return_start, flt.return_end)):
         if start is not None or end is not None:
@@ -511,6 +525,7 @@ FACT_CTES: tuple[str, ...] = _TIER_CTES + (
 )
 
 DASHBOARD_FACT_SQL = compose_sql(FACT_CTES, "SELECT * FROM fact")
+MONTHLY_FACT_SQL = compose_sql(FACT_CTES, "SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month FROM fact")
 FILTERED_FACT_SQL = compose_sql(FACT_CTES, "SELECT * FROM filtered")
 
 FILTER_DOMAINS_SQL = compose_sql(

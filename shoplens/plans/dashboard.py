@@ -56,6 +56,24 @@ def run_dashboard_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return compute_dashboard_fact(spark, source_dir)
 
 
+def run_monthly_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the dashboard fact in one folder per month of purchase, and return it as read from there.
+
+    Rows are dealt to the writing tasks by time of purchase, so that a busy
+    month is shared by many tasks and each task writes to few folders.
+    """
+    fact = d.with_month(compute_dashboard_fact(spark, source_dir))
+    path = table_path(spark, "monthly_fact", output_dir)
+    fact.repartitionByRange("transaction_date", "transaction_id").write.mode("overwrite").partitionBy("transaction_month").parquet(path)
+    return spark.read.schema(fact.schema).parquet(path)
+
+
+def stored_selection(spark: SparkSession, output_dir: str | None = None, **filter_args) -> DataFrame:
+    """Fact rows under the dashboard's global filter, from the months it needs of the fact written last."""
+    fact = spark.read.parquet(table_path(spark, "monthly_fact", output_dir))
+    return d.filtered_fact(fact, d.DashboardFilter(**filter_args)).drop("transaction_month")
+
+
 def run_dashboard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's figures per day and label, in the order of days, and return them."""
     cube = c.dashboard_cube(compute_dashboard_fact(spark, source_dir))

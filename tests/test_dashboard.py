@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import dashboard as d
 from shoplens.plans import dashboard as jobs
@@ -10,6 +11,7 @@ from .sql_check import assert_matches_sql
 CASES = [
     (jobs.run_value_tiers, d.VALUE_TIERS_SQL),
     (jobs.run_dashboard_fact, d.DASHBOARD_FACT_SQL),
+    (jobs.run_monthly_fact, d.MONTHLY_FACT_SQL),
     (jobs.run_filter_domains, d.FILTER_DOMAINS_SQL),
     (jobs.run_filtered_fact, d.FILTERED_FACT_SQL),
     (jobs.run_revenue_kpis, d.REVENUE_KPIS_SQL),
@@ -82,3 +84,14 @@ def test_approximate_tiers_stay_within_rank_bound(spark, sf_dir):
         v = float(r["net_monetary"])
         want = "Low Value" if v <= q33 else "Medium Value" if v <= q66 else "High Value"
         assert r["customer_segment"] == want
+
+
+def test_filter_reads_only_its_months_of_the_stored_fact(spark, small_dir, tmp_path):
+    fact = jobs.run_monthly_fact(spark, small_dir, str(tmp_path))
+    assert len(list((tmp_path / "monthly_fact").glob("transaction_month=*"))) > 12
+    days = {"start": dt.date(2024, 5, 10), "end": dt.date(2024, 5, 31)}
+    rows = jobs.stored_selection(spark, str(tmp_path), **days)
+    assert {f.split("transaction_month=")[1][:10] for f in rows.select("*", F.input_file_name().alias("file")).toPandas()["file"]} == {"2024-05-01"}
+    assert "PartitionFilters: [isnotnull(transaction_month" in rows._jdf.queryExecution().toString()
+    expected = d.filtered_fact(fact.drop("transaction_month"), d.DashboardFilter(**days))
+    assert rows.count() > 0 and rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
