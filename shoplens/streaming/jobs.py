@@ -38,15 +38,17 @@ def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the raw rows of ``table`` from Parquet files arriving in ``folder``.
 
-    Files are taken in arrival order; ``file_glob`` limits the file names
-    (by default, files named after the table in a folder that holds several).
+    Files are taken in arrival order; ``file_glob`` limits the file names. By
+    default, files named after the table are read, and all files in folders
+    named after it, as Spark writes a table.
     """
-    glob = file_glob or f"{table}*.parquet"
-    sample = spark.read.option("pathGlobFilter", glob).parquet(folder)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", glob)
+    path = folder if file_glob else f"{folder.rstrip('/')}/{table}*.parquet"
+    options = {"pathGlobFilter": file_glob} if file_glob else {}
+    sample = spark.read.options(**options).parquet(path)
+    reader = spark.readStream.schema(sample.schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def ingest_stream(

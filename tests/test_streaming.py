@@ -98,3 +98,15 @@ def test_a_later_batch_adds_to_a_long_account(spark, tmp_path):
     arrive("product_returns", spark.range(4999, 5000), 1)
     row = jobs.customer_metrics_stream(spark, str(src), customers, output_dir=out, max_files_per_trigger=5).first()
     assert (row["frequency"], row["gross_monetary"], row["total_refunded"], row["returns_count"]) == (5001, 10002, 11, 11)
+
+
+def _as_folder(spark, src_dir, tables, target):
+    """Write tables as folders of part files, as Spark leaves them."""
+    for table in tables:
+        spark.read.parquet(f"{src_dir}/{table}.parquet").repartition(3).write.parquet(f"{target}/{table}.parquet")
+    return str(target)
+
+
+def test_channel_spend_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    folder = _as_folder(spark, small_dir, ["marketing_spend"], tmp_path)
+    assert _rows(jobs.run_channel_spend_stream(spark, folder)) == _rows(jobs.run_channel_spend_stream(spark, small_dir))
