@@ -120,3 +120,8 @@ def test_customer_metrics_stream_reads_a_folder_of_part_files(spark, small_dir,
 def test_refund_trend_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
     folder = _as_folder(spark, small_dir, ["product_returns"], tmp_path)
     assert _rows(jobs.run_refund_trend_stream(spark, folder)) == _rows(jobs.run_refund_trend_stream(spark, small_dir))
+
+
+def test_purchases_stream_ingest_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    folder = _as_folder(spark, small_dir, ["purchases"], tmp_path)
+    assert _rows(jobs.run_purchases_stream_ingest(spark, folder)) == _rows(jobs.run_purchases_stream_ingest(spark, small_dir))
