@@ -125,3 +125,8 @@ def test_refund_trend_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_
 def test_purchases_stream_ingest_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
     folder = _as_folder(spark, small_dir, ["purchases"], tmp_path)
     assert _rows(jobs.run_purchases_stream_ingest(spark, folder)) == _rows(jobs.run_purchases_stream_ingest(spark, small_dir))
+
+
+def test_returns_stream_ingest_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    folder = _as_folder(spark, small_dir, ["product_returns"], tmp_path)
+    assert _rows(jobs.run_returns_stream_ingest(spark, folder)) == _rows(jobs.run_returns_stream_ingest(spark, small_dir))
