@@ -128,3 +128,24 @@ def test_jobs_share_one_model(spark, small_dir, tmp_path):
     dimension = jobs.run_customer_dimension(spark, small_dir, output_dir=str(tmp_path))
     known = {r["segment"] for r in dimension.select("segment").distinct().collect()} if "segment" in dimension.columns else None
     assert dimension.count() > 0 and (known is None or known <= {*s.SEGMENT_NAMES, "Inactive"})
+
+
+def test_a_kmeans_step_is_one_job_for_all_partitions(spark):
+    df = spark.range(400).select(*[(F.xxhash64("id", F.lit(j)) % 1000 / 100.0).alias(f) for j, f in enumerate(s.FEATURES)])
+    weighted = df.withColumn("w", F.lit(1)).repartition(16).checkpoint()
+    spark.sparkContext.setJobGroup("kmeans-step", "one cluster")
+    try:
+        s.converge(weighted, [np.zeros((1, 3))])
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans-step")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 3
+
+
+def test_starts_that_converge_on_cells_first_end_at_a_fixed_point_of_all_points(spark):
+    df = spark.range(3000).select(*[(F.randn(j) + F.col("id") % 4 * (3 + j)).alias(f) for j, f in enumerate(s.FEATURES)]).checkpoint()
+    error, centers = s.best_models(df, [4], many=100)[4]
+    assert error == pytest.approx(s.best_models(df, [4])[4][0])
+    x = df.toPandas().to_numpy()
+    label = ((x[:, None] - np.array(centers)) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([x[label == c].mean(axis=0) for c in range(4)], centers)
