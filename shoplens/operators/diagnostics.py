@@ -118,10 +118,16 @@ def returns_by_discount_band(purchases: DataFrame, returns: DataFrame) -> DataFr
 
 
 def model_rows(purchases: DataFrame, returns: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per purchase and matching customers row, with the channel and the returned label."""
+    """One row per purchase and matching customers row, with the channel and the returned label.
+
+    Transactions are joined last: they spread evenly over partitions, even if
+    one customer made many of the purchases.
+    """
     channels = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "acquisition_channel")
-    flagged = returned_flag(purchases, returns).withColumn("label", F.col("is_returned").cast("int"))
-    return flagged.join(channels, "customer_id", "left").drop("is_returned")
+    flagged = returned_flag(purchases.join(channels, "customer_id", "left"), returns)
+    keys = ["customer_id", "transaction_id"]
+    others = [c for c in purchases.columns if c not in keys]
+    return flagged.select(*keys, *others, F.col("is_returned").cast("int").alias("label"), "acquisition_channel")
 
 
 def test_allocation(counts: dict[int, int], fraction: float) -> dict[int, int]:

@@ -120,3 +120,24 @@ def test_reports_on_the_same_files_share_one_tree(spark, small_dir, tmp_path, mo
     spark.read.parquet(f"{small_dir}/purchases.parquet").limit(400).write.mode("append").parquet(f"{tmp_path}/purchases.parquet")
     jobs.run_return_tree_rules(spark, str(tmp_path))
     assert len(fits) == 2
+
+
+def test_model_rows_of_a_large_account_are_spread_over_partitions(spark):
+    """A made-up account with nine tenths of all purchases."""
+    owner = F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise("HOUSE")
+    purchases = spark.range(8000).select(F.format_string("T%05d", "id").alias("transaction_id"), owner.alias("customer_id"))
+    returns = purchases.limit(100).select("transaction_id")
+    customers = purchases.select("customer_id", F.lit("Email").alias("acquisition_channel")).distinct()
+    # Small tables would be broadcast and their partitions merged; large ones are not.
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = dg.model_rows(purchases, returns, customers).checkpoint()
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 4
