@@ -162,3 +162,10 @@ def test_absent_columns_take_their_declared_defaults(spark, small_dir):
             found = ingest(raw.drop(column), name, with_defaults=True)
             assert found.select(column).distinct().count() == 1 and found.columns == table.column_names
     assert any(table.defaults for table in TABLES.values())
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    from shoplens.sources.csv_io import write_csv
+
+    write_csv(spark.range(100).coalesce(1), str(tmp_path / "numbers"), rows_per_file=30)
+    assert len(list((tmp_path / "numbers").glob("part-*.csv"))) == 4
