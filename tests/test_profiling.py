@@ -93,3 +93,18 @@ def test_box_joins_no_purchases_on_the_channel(spark, sf_dir, odd_dir):
         assert (r["n"], r["outliers"]) == (len(v), len(v) - len(inside))
         assert (r["lower_whisker"], r["upper_whisker"]) == (inside.min(), inside.max())
         assert abs(np.mean(v <= r["median"]) - 0.5) < 0.01
+
+
+def test_approximate_summary_computes_its_values_once(spark):
+    from shoplens.operators.profiling import describe
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            computed.add(len(pdf))
+            yield pdf
+
+    long = spark.range(500).selectExpr("'recency' AS feature", "CAST(id AS DOUBLE) AS value")
+    row = describe(long.mapInPandas(count, long.schema), approximate=True).first()
+    assert (row["count"], row["min"], row["max"], computed.value) == (500, 0, 499, 500)
