@@ -170,9 +170,14 @@ def duplicate_emails(customers: DataFrame) -> DataFrame:
 
 
 def orphan_rows(customers: DataFrame, purchases: DataFrame, returns: DataFrame) -> DataFrame:
-    """Purchases of unknown customers and returns of unknown purchases; null references pass."""
-    known_customers = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    known_purchases = purchases.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+    """Purchases of unknown customers and returns of unknown purchases; null references pass.
+
+    The known keys are joined with their repeats: Spark shares out the
+    purchases of one large customer over tasks only if no step lies between
+    the shuffles and the join.
+    """
+    known_customers = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
+    known_purchases = purchases.select("transaction_id").where(F.col("transaction_id").isNotNull())
     lost_purchases = purchases.where(F.col("customer_id").isNotNull()).join(known_customers, "customer_id", "left_anti")
     lost_returns = returns.where(F.col("transaction_id").isNotNull()).join(known_purchases, "transaction_id", "left_anti")
     return lost_purchases.select(

@@ -62,3 +62,35 @@ def test_cascade_delete_removes_children(spark, small_dir, tmp_path):
     kept = spark.read.parquet(str(tmp_path / "purchases"))
     assert kept.where(kept.customer_id.isin(some)).count() == 0
     assert out["purchases"]["rows_before"] == out["purchases"]["rows_deleted"] + out["purchases"]["rows_after"]
+
+
+@pytest.fixture
+def one_large_customer(spark):
+    """Made-up tables in which one customer made most purchases, and settings by which Spark takes that for skew."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    customers = spark.range(200).selectExpr("concat('c', id) AS customer_id")
+    purchases = spark.range(0, 40000, 1, 8).selectExpr(
+        "concat('t', id) AS transaction_id", "concat('c', if(id % 10 > 0, 7, id % 200)) AS customer_id"
+    )
+    returns = spark.range(50).selectExpr("concat('r', id) AS return_id", "concat('t', id * 10) AS transaction_id")
+    yield customers, purchases, returns
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def _is_shared_out(df):
+    df.collect()
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orphans_of_a_large_customer_are_sought_by_several_tasks(one_large_customer):
+    customers, purchases, returns = one_large_customer
+    orphans = q.orphan_rows(customers.where("customer_id <> 'c7'"), purchases, returns)
+    assert _is_shared_out(orphans) and orphans.count() == 36000
