@@ -200,11 +200,13 @@ def cascade_delete(
 
     ``deleted_ids`` has one column, ``customer_id``. Every removal is an anti
     join, so the set of deleted customers may be as large as the table itself.
+    Repeated ids stay in the joins: Spark shares out the purchases of one large
+    customer over tasks only if no step lies between the shuffles and the join.
     """
-    ids = deleted_ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    ids = deleted_ids.select("customer_id").where(F.col("customer_id").isNotNull())
     kept_customers = customers.join(ids, "customer_id", "left_anti")
     kept_purchases = purchases.join(ids, "customer_id", "left_anti")
-    removed_tx = purchases.join(ids, "customer_id", "left_semi").select("transaction_id").distinct()
+    removed_tx = purchases.join(ids, "customer_id", "left_semi").select("transaction_id")
     kept_returns = returns.join(removed_tx, "transaction_id", "left_anti")
     return kept_customers, kept_purchases, kept_returns
 

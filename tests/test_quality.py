@@ -94,3 +94,9 @@ def test_orphans_of_a_large_customer_are_sought_by_several_tasks(one_large_custo
     customers, purchases, returns = one_large_customer
     orphans = q.orphan_rows(customers.where("customer_id <> 'c7'"), purchases, returns)
     assert _is_shared_out(orphans) and orphans.count() == 36000
+
+
+def test_purchases_of_a_large_customer_are_deleted_by_several_tasks(one_large_customer):
+    customers, purchases, returns = one_large_customer
+    _, kept, _ = q.cascade_delete(customers, purchases, returns, customers.where("customer_id <> 'c7'"))
+    assert _is_shared_out(kept) and kept.count() == 36000
