@@ -149,3 +149,15 @@ def test_starts_that_converge_on_cells_first_end_at_a_fixed_point_of_all_points(
     x = df.toPandas().to_numpy()
     label = ((x[:, None] - np.array(centers)) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose([x[label == c].mean(axis=0) for c in range(4)], centers)
+
+
+def test_few_passes_read_all_points_when_there_are_many(spark, monkeypatch):
+    df = spark.range(0, 20000, 1, 2).select(*[(F.randn(j) / 4 + F.col("id") % 4 / (2 + j)).alias(f) for j, f in enumerate(s.FEATURES)]).checkpoint()
+    kind, passes = type(df), []
+    run = kind.mapInPandas
+    monkeypatch.setattr(kind, "mapInPandas", lambda self, *args, **kw: passes.append(self.count()) or run(self, *args, **kw))
+    _, centers = s.best_models(df, [4], n_init=1, many=1000)[4]
+    assert sum(n > 18000 for n in passes) <= 14
+    x = df.toPandas().to_numpy()
+    label = ((x[:, None] - np.array(centers)) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([x[label == c].mean(axis=0) for c in range(4)], centers)
