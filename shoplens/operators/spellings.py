@@ -17,6 +17,9 @@ VOCABULARIES = {
     "marketing_spend": {"channel": "channel"},
 }
 
+#: Number of spellings of a vocabulary, those on most rows, that every task gets.
+COMMON = 1000
+
 
 def label_of(spelling: Column) -> Column:
     """What equal labels share: no outer white space, single inner spaces, lower case."""
@@ -46,12 +49,25 @@ def preferred_spellings(tables: dict[str, DataFrame]) -> DataFrame:
 def respell(table: DataFrame, name: str, spellings: DataFrame) -> DataFrame:
     """``table`` with preferred spellings; all rows and columns stay.
 
-    Only spellings that change are joined, so the planner sees a small table.
+    The ``COMMON`` spellings on most rows are looked up in every task. The
+    others are joined, and rows already looked up are dealt out by their key,
+    so that no task gets all rows of a frequent label.
     """
-    changed = spellings.where("spelling != preferred")
+    row_key = table.columns[0]
     for column, vocabulary in VOCABULARIES[name].items():
-        new = changed.where(F.col("vocabulary") == vocabulary).select(F.col("spelling").alias("_old"), F.col("preferred").alias("_new"))
-        table = table.join(new, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+        known = spellings.where(F.col("vocabulary") == vocabulary)
+        common = known.orderBy(F.desc("occurrences"), "spelling").limit(COMMON).select(
+            F.col("spelling").alias("_common"), F.col("preferred").alias("_preferred")
+        )
+        changed = known.where("spelling != preferred").select(
+            F.col("spelling").alias("_old"), F.col("preferred").alias("_new"), F.xxhash64("spelling").alias("_place")
+        )
+        table = table.join(F.broadcast(common), F.col(column) == F.col("_common"), "left")
+        looked_up = F.col(column).isNull() | F.col("_common").isNotNull()
+        place = F.when(looked_up, F.xxhash64(row_key)).otherwise(F.xxhash64(column))
+        table = table.join(changed, (place == F.col("_place")) & (F.col(column) == F.col("_old")), "left").withColumn(
+            column, F.coalesce("_preferred", "_new", column)
+        ).drop("_common", "_preferred", "_old", "_new", "_place")
     return table
 
 

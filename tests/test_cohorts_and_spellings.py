@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,3 +40,29 @@ def test_spellings_match_sql_and_apply(spark, sf_dir, odd_dir, tmp_path):
             liked = again.where(F.col("vocabulary") == vocabulary).select("preferred").distinct()
             assert after.where(F.col(column).isNotNull()).join(liked, F.col(column) == F.col("preferred"), "left_anti").count() == 0
             assert after.where(F.col(column).isNull()).count() == before.where(F.col(column).isNull()).count()
+
+
+def test_rows_of_a_frequent_label_are_respelled_by_several_tasks(spark, monkeypatch):
+    from shoplens.operators import spellings as sp
+
+    monkeypatch.setattr(sp, "COMMON", 2)
+    # Made-up labels: nearly all rows have one of two spellings, a few have rare ones or none.
+    table = spark.range(0, 8000, 1, 4).selectExpr(
+        "concat('r', id) AS return_id", "CASE WHEN id < 20 THEN concat('Rare ', id) WHEN id < 40 THEN concat('rare ', id - 20)"
+        " WHEN id < 50 THEN NULL WHEN id % 3 = 0 THEN 'too big' ELSE 'Too big' END AS return_reason"
+    )
+    counts = table.where("return_reason IS NOT NULL").groupBy(F.col("return_reason").alias("spelling")).count()
+    spellings = counts.selectExpr(
+        "'return_reason' AS vocabulary", "spelling", "concat(upper(left(spelling, 1)), substr(spelling, 2)) AS preferred", "count AS occurrences"
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        out = sp.respell(table, "product_returns", spellings).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert Counter(r["return_reason"] for r in out) == {"Too big": 7950, None: 10, **{f"Rare {i}": 2 for i in range(20)}}
+    assert max(Counter(r["task"] for r in out).values()) < 2000
