@@ -23,6 +23,8 @@ from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 CATEGORICAL = ("product_category", "size_tier", "acquisition_channel")
 ROWS_PER_BUCKET = 1_000_000
+# Feature values of training rows that one task holds while a tree is fitted.
+VALUES_PER_TASK = 1 << 24
 
 
 def returned_flag(purchases: DataFrame, returns: DataFrame) -> DataFrame:
@@ -230,7 +232,11 @@ def encode_features(split_rows: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
-    """Fit a class-balanced Gini decision tree on the training rows; returns the model, None without such rows."""
+    """Fit a class-balanced Gini decision tree on the training rows; returns the model, None without such rows.
+
+    Encoded rows are many times larger than in their files, so many of them
+    are dealt out anew, about ``VALUES_PER_TASK`` feature values to a task.
+    """
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.functions import array_to_vector
 
@@ -248,6 +254,9 @@ def fit_tree(encoded: DataFrame, max_depth: int = 4, seed: int = 42):
     tree = DecisionTreeClassifier(
         maxDepth=max_depth, impurity="gini", seed=seed, labelCol="label", featuresCol="vec", weightCol="weight"
     )
+    size = train.agg((F.count(F.lit(1)) * F.max(F.size("features"))).alias("values")).first()["values"]
+    if size > VALUES_PER_TASK:
+        data = data.repartition(math.ceil(size / VALUES_PER_TASK))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return tree.fit(data)

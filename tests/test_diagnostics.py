@@ -141,3 +141,13 @@ def test_model_rows_of_a_large_account_are_spread_over_partitions(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 4
+
+
+def test_training_rows_are_dealt_out_by_their_feature_values(spark, monkeypatch):
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    monkeypatch.setattr(dg, "VALUES_PER_TASK", 500)
+    parts, fit = [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda self, data: parts.append(data.rdd.getNumPartitions()) or fit(self, data))
+    encoded = spark.range(0, 1000, 1, 1).selectExpr("'train' AS split", "cast(id % 2 AS int) AS label", "array(id % 2 * 1.0D, 0.5D) AS features")
+    assert dg.fit_tree(encoded).depth == 1 and parts == [4]
