@@ -10,14 +10,15 @@ from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 
 def _outermost(bought: DataFrame) -> DataFrame:
-    """Per customer, category and day the two transactions that come first and the two that come last."""
+    """Per customer, category and day the two transactions that come first and the two that come last, as ``others``."""
     of_day = ("customer_id", "day", "category")
     spans = bought.groupBy(*of_day, "transaction_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     ends = []
     for at, order in (("first", F.asc), ("last", F.desc)):
         place = F.row_number().over(Window.partitionBy(*of_day).orderBy(order(at), "transaction_id"))
-        ends.append(spans.withColumn("place", place).where("place <= 2").select(*of_day, "transaction_id", F.col(at).alias("at")))
-    return ends[0].unionByName(ends[1])
+        spans = spans.withColumn(f"{at}_place", place)
+        ends.append(F.collect_list(F.when(F.col(f"{at}_place") <= 2, F.struct(F.col(at).alias("at"), "transaction_id"))))
+    return spans.groupBy(*of_day).agg(F.array_union(*ends).alias("others"))
 
 
 def basket_affinity(purchases: DataFrame, days: int = 30) -> DataFrame:
@@ -40,21 +41,37 @@ def basket_affinity(purchases: DataFrame, days: int = 30) -> DataFrame:
         .select("transaction_id", "customer_id", F.col("transaction_date").alias("at"), F.col("product_category").alias("category"))
         .distinct().withColumn("day", F.unix_date(F.to_date("at"))).checkpoint()
     )
-    period = F.floor(F.col("day") / days)
-    shopped = bought.select("customer_id", "day").distinct().withColumn("period", period)
-    ends = _outermost(bought).select(
-        "customer_id", F.col("category").alias("also_bought"), F.col("day").alias("other_day"),
-        F.struct("at", "transaction_id").alias("other"), F.explode(F.array(period - 1, period, period + 1)).alias("period"),
+    # Dealt out by customer and day once, for the ends of each day and for the last join.
+    bought_on = bought.repartition("customer_id", "day")
+    length = max(4 * days, 1)
+    period = lambda day: F.floor(day / length)
+    shopped = bought.groupBy("customer_id", "day").agg(F.min("transaction_id").alias("least"), F.max("transaction_id").alias("greatest"))
+    ends = _outermost(bought_on).select(
+        "customer_id", F.col("category").alias("also_bought"), F.col("day").alias("other_day"), "others",
+        F.explode(F.array_distinct(F.array(period(F.col("day") - days), period(F.col("day") + days)))).alias("period"),
     )
     apart = F.abs(F.col("day") - F.col("other_day"))
-    within = F.when(apart < days, F.col("other.transaction_id"))
-    nearby = shopped.join(ends, ["customer_id", "period"]).where(apart <= days).groupBy("customer_id", "day", "also_bought").agg(
-        F.min(within).alias("one"), F.max(within).alias("another"), F.collect_list(F.when(apart == days, F.col("other"))).alias("outermost")
+    within = F.when(apart < days, F.col("others.transaction_id"))
+    # The period follows from the day; with it, the groups are where the join left them.
+    nearby = shopped.withColumn("period", period(F.col("day"))).join(ends, ["customer_id", "period"]).where(apart <= days).groupBy(
+        "customer_id", "period", "day", "also_bought"
+    ).agg(
+        F.min(F.array_min(within)).alias("one"), F.max(F.array_max(within)).alias("another"),
+        F.flatten(F.collect_list(F.when(apart == days, F.col("others")))).alias("outermost"),
+        F.first("least").alias("least"), F.first("greatest").alias("greatest"),
+    )
+    # A day's only transaction has nothing nearby if it found itself alone.
+    alone = (F.size("outermost") == 0) & (F.least("one", "least") == F.greatest("another", "greatest"))
+    # Two transactions, or one of another day, are nearby whichever purchase of the day asks.
+    sure = F.coalesce((F.col("one") != F.col("another")) | (F.col("one") < F.col("least")) | (F.col("one") > F.col("greatest")), F.lit(False))
+    nearby = nearby.where(~F.coalesce(alone, F.lit(False))).select(
+        "customer_id", "day", "also_bought", sure.alias("sure"),
+        F.when(~sure, F.col("one")).alias("one"), F.when(~sure, F.col("outermost")).alias("outermost"),
     )
     span = F.expr(f"INTERVAL {int(days)} DAYS")
     in_time = F.exists("outermost", lambda o: (o["transaction_id"] != F.col("transaction_id")) & o["at"].between(F.col("at") - span, F.col("at") + span))
-    found = bought.join(nearby, ["customer_id", "day"]).where(
-        (F.col("one") != F.col("transaction_id")) | (F.col("another") != F.col("transaction_id")) | in_time
+    found = bought_on.join(nearby, ["customer_id", "day"]).where(
+        F.col("sure") | (F.col("one") != F.col("transaction_id")) | in_time
     )
     cells = found.groupBy("category", "also_bought").agg(F.count("*").alias("purchases"))
     sizes = bought.groupBy("category").agg(F.count("*").alias("size"))
