@@ -157,7 +157,7 @@ def test_few_passes_read_all_points_when_there_are_many(spark, monkeypatch):
     run = kind.mapInPandas
     monkeypatch.setattr(kind, "mapInPandas", lambda self, *args, **kw: passes.append(self.count()) or run(self, *args, **kw))
     _, centers = s.best_models(df, [4], n_init=1, many=1000)[4]
-    assert sum(n > 18000 for n in passes) <= 14
+    assert sum(n > 18000 for n in passes) <= 10
     x = df.toPandas().to_numpy()
     label = ((x[:, None] - np.array(centers)) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose([x[label == c].mean(axis=0) for c in range(4)], centers)
