@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import scalars
 from shoplens.operators.ranking import rank_by
-from shoplens.session import checkpoint_root
+from shoplens.session import checkpoint_root, table_path
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 
 CATEGORICAL = ("product_category", "size_tier", "acquisition_channel")
+# What the return model and its reports read of a row.
+MODEL_COLUMNS = ("transaction_id", "label", "discount_percent", *CATEGORICAL)
 ROWS_PER_BUCKET = 1_000_000
 # Feature values of training rows that one task holds while a tree is fitted.
 VALUES_PER_TASK = 1 << 24
@@ -145,19 +149,28 @@ def test_allocation(counts: dict[int, int], fraction: float) -> dict[int, int]:
 
 
 def stratified_split(
-    rows: DataFrame, label: str = "label", fraction: float = 0.2, seed: int = 42, bucket_bits: int | None = None
+    rows: DataFrame,
+    label: str = "label",
+    fraction: float = 0.2,
+    seed: int = 42,
+    bucket_bits: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test'): an exact, seeded, label-stratified split.
 
     The hashes fall into ``2 ** bucket_bits`` buckets, by default enough that
     one holds about ``ROWS_PER_BUCKET`` rows; the result is the same for any number.
+    All columns decide on a row's part; those in ``keep``, the label among
+    them, are returned (default: all).
     """
-    cols = [c for c in rows.columns]
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    spark, cols = rows.sparkSession, list(keep or rows.columns)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
     # The hashed rows feed the bucket counts and both halves of the split, so
-    # they are computed once and checkpointed to the shared folder.
-    checkpoint_root(rows.sparkSession)
-    keyed = rows.withColumn("_h", h).checkpoint(eager=True)
+    # they are computed once and stored in the shared folder. Parquet takes a
+    # fraction of the space of a checkpoint.
+    stored = table_path(spark, f"split_hashes/{uuid.uuid4()}")
+    rows.select(*cols, h.alias("_h")).write.parquet(stored)
+    keyed = spark.read.parquet(stored)
     if bucket_bits is None:
         bucket_bits = max(8, math.ceil(math.log2(max(1, keyed.count()) / ROWS_PER_BUCKET)))
     keyed = keyed.withColumn("_b", F.shiftright("_h", 64 - bucket_bits))

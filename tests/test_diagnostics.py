@@ -151,3 +151,13 @@ def test_training_rows_are_dealt_out_by_their_feature_values(spark, monkeypatch)
     monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda self, data: parts.append(data.rdd.getNumPartitions()) or fit(self, data))
     encoded = spark.range(0, 1000, 1, 1).selectExpr("'train' AS split", "cast(id % 2 AS int) AS label", "array(id % 2 * 1.0D, 0.5D) AS features")
     assert dg.fit_tree(encoded).depth == 1 and parts == [4]
+
+
+def test_only_columns_of_the_model_are_stored_and_all_decide_on_the_split(spark, small_dir):
+    from shoplens.plans.metrics import metrics_inputs
+
+    customers, purchases, returns = metrics_inputs(spark, small_dir)
+    whole = dg.stratified_split(dg.model_rows(purchases, returns, customers))
+    stored = jobs._split_rows(spark, small_dir)
+    assert stored.columns == [*dg.MODEL_COLUMNS, "split"]
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, whole.select(stored.columns).collect()))
