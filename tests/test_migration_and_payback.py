@@ -1,4 +1,5 @@
 import datetime as dt
+import threading
 from decimal import Decimal
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.cohorts import CAC_PAYBACK_SQL, cac_payback
 from shoplens.operators.migration import TIER_MIGRATION_SQL
+from shoplens.plans import segmentation as jobs
 from shoplens.plans.metrics import run_cac_payback
 from shoplens.plans.segmentation import run_segment_migration
 
@@ -42,3 +44,10 @@ def test_migration_matches_sql_and_keeps_every_customer(spark, small_dir, odd_di
             assert all(r["share"] == pytest.approx(1) for r in shares)
         count = lambda table: sorted(map(tuple, table.groupBy("from_date").agg(F.sum("customers")).collect()))
         assert count(tiers) == count(fitted)
+
+
+def test_migration_labels_its_dates_at_the_same_time(spark, small_dir, tmp_path, monkeypatch):
+    both, tiers = threading.Barrier(2, timeout=120), jobs.value_tiers
+    monkeypatch.setattr(jobs, "value_tiers", lambda metrics: both.wait() >= 0 and tiers(metrics))
+    moved = run_segment_migration(spark, small_dir, [dt.date(2025, 1, 1), dt.date(2026, 1, 1)], str(tmp_path))
+    assert {(r["from_date"], r["to_date"]) for r in moved.collect()} == {(dt.date(2025, 1, 1), dt.date(2026, 1, 1))}
