@@ -161,3 +161,9 @@ def test_few_passes_read_all_points_when_there_are_many(spark, monkeypatch):
     x = df.toPandas().to_numpy()
     label = ((x[:, None] - np.array(centers)) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose([x[label == c].mean(axis=0) for c in range(4)], centers)
+
+
+def test_scaling_reads_stored_metrics(spark, small_dir, monkeypatch):
+    read, scaled = [], jobs.p.rfm_scaled
+    monkeypatch.setattr(jobs.p, "rfm_scaled", lambda rfm, keep: read.extend(rfm.inputFiles()) or scaled(rfm, keep))
+    assert jobs.scaled_points(spark, small_dir).count() > 0 and read == []
