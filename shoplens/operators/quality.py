@@ -10,13 +10,15 @@ explicit cascading delete.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import table_path
 from shoplens.sources.ingest import INGESTED_CTES, compose_sql
 from shoplens.sources.schemas import RANGE_RULES, TABLES, spec
 
@@ -240,7 +242,10 @@ def judge_rows(df: DataFrame, table: str, accepted_parents: DataFrame | None = N
     key or email that stands on several distinct rows counts against all of
     them, whatever else they break. Nulls break only ``not_null``.
     """
-    rows = distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Whole rows are shuffled once, by key: equal rows meet there as well as those that share a key.
+    key, spark = spec(table).key, df.sparkSession
+    distinct = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = distinct.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
 
     def broken(checks: list[tuple[str, str, Column]]) -> Column:
         return reduce(or_, [F.coalesce(condition, F.lit(False)) for *_, condition in checks], F.lit(False))
@@ -248,11 +253,15 @@ def judge_rows(df: DataFrame, table: str, accepted_parents: DataFrame | None = N
     rules = {"max_length": broken(_length_checks(table)), "not_null": broken(_null_checks(table)), "range": broken(_range_checks(table))}
     if table in REFERENCES:
         column, parent = REFERENCES[table]
-        known = accepted_parents.select(F.col(spec(parent).key).alias(column), F.lit(True).alias("_known"))
-        rows = rows.join(known, column, "left")
-        rules["reference"] = F.col(column).isNotNull() & F.col("_known").isNull()
-    shared = []
-    for column in UNIQUE_COLUMNS[table]:
+        known = accepted_parents.select(F.col(spec(parent).key).alias(column))
+        unknown = df.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+        # Read back from its files, the list is known to be short and the rows stay where they are.
+        stored = table_path(spark, f"lookups/unknown_{parent}-{uuid.uuid4()}")
+        unknown.write.parquet(stored)
+        rows = rows.join(spark.read.parquet(stored).withColumn("_unknown", F.lit(True)), column, "left")
+        rules["reference"] = F.col("_unknown").isNotNull()
+    shared = [("unique", key, F.col(key).isNotNull() & (F.col("_key_rows") > 1))]
+    for column in UNIQUE_COLUMNS[table][1:]:
         values = distinct.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(f"_{column}_rows"))
         rows = rows.join(values.where(F.col(f"_{column}_rows") > 1), column, "left")
         shared.append(("unique", column, F.col(f"_{column}_rows").isNotNull()))

@@ -30,3 +30,10 @@ def test_rules_by_hand(spark):
     found = quarantined(judge_rows(returns, "product_returns", spark.createDataFrame([("t1",)], "transaction_id string")))
     assert sorted((r["return_id"] or "", r["refund_amount"], r["rules"]) for r in found.collect()) == [
         ("", 0, ["max_length", "not_null"]), ("r1", -1, ["range", "reference", "unique"]), ("r1", 1, ["unique"]), ("r2", 2, ["repeat"])]
+
+
+def test_whole_rows_are_shuffled_once(spark, small_dir):
+    customers = load_table(spark, small_dir, "customers").select("customer_id")
+    judged = judge_rows(load_table(spark, small_dir, "purchases"), "purchases", customers)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
