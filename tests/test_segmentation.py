@@ -167,3 +167,11 @@ def test_scaling_reads_stored_metrics(spark, small_dir, monkeypatch):
     read, scaled = [], jobs.p.rfm_scaled
     monkeypatch.setattr(jobs.p, "rfm_scaled", lambda rfm, keep: read.extend(rfm.inputFiles()) or scaled(rfm, keep))
     assert jobs.scaled_points(spark, small_dir).count() > 0 and read == []
+
+
+def test_distances_of_close_points_far_from_the_origin():
+    x = 1000 + np.arange(12.0).reshape(4, 3) ** 2 / 1e6
+    y = np.vstack([x, np.zeros((60, 3))])
+    factors = [np.column_stack([-2 * x, (x * x).sum(axis=1), np.ones(4)]), np.column_stack([y, np.ones(64), (y * y).sum(axis=1)])]
+    found = s._distances(x, y, *factors, np.empty((4, 64)))
+    np.testing.assert_allclose(found, np.linalg.norm(x[:, None] - y, axis=2), rtol=1e-12)
